@@ -45,13 +45,18 @@ def parse_result_pages(pages: DataFrame) -> DataFrame:
 
 
 def resolve_pages(pages: DataFrame) -> DataFrame:
-    """Resolve each query's latest usable page; a page without votable rows is a miss.
+    """Resolve each query's latest usable page; a page without votable rows is a miss."""
+    return resolve_chosen_pages(latest_usable_pages(pages))
 
-    Rows are extracted from the chosen page only, voted as listing rows
+
+def resolve_chosen_pages(chosen: DataFrame) -> DataFrame:
+    """Resolution rows of chosen pages, one page per query.
+
+    ``chosen`` holds ``page_id``, the normalized ``clli_query`` and
+    ``html``.  Rows are extracted from each page, voted as listing rows
     (ties after the prefix test go to the smaller row number), and every
     query whose page has no row that can vote gets one ``no_results`` row.
     """
-    chosen = latest_usable_pages(pages)
     rows = parse_pages(chosen)
     votable = rows.filter(~is_placeholder(strip_ws("rate_center")) & F.col("clli").isNotNull())
     resolved = resolve_rate_centers(votable.withColumnRenamed("row_no", "row_key"), order_col="row_key")

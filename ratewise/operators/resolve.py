@@ -43,22 +43,44 @@ def clean_prefix_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def vote_pools(rows: DataFrame, order_col: str = "row_id") -> DataFrame:
-    """Candidate localities of each pair's voting pool.
+CANDIDATE_KEY = ["clli_query", "clli", "rate_center", "in_code_state"]
 
-    One row per (clli_query, clli, rate_center) in the pool with
-    ``votes``, ``pool_size``, ``in_state`` (pool restricted to the code
-    state), ``top`` votes, tie flags and ``best_row`` (smallest prefix
-    key, then ``order_col``) for the tie-break.
+
+def candidate_votes(rows: DataFrame, order_col: str = "row_id") -> DataFrame:
+    """Votes per (pair, locality, in code state), the mergeable core of a resolution.
+
+    ``votes`` counts rows and ``best_row`` is the smallest (prefix key,
+    ``order_col``) among them.  Both merge by ``sum`` and ``min``, so
+    candidate tables of separate batches combine into the candidate table
+    of their union (see ``merge_candidates``).
     """
     clean = clean_prefix_rows(rows).filter(F.col("clli").isNotNull())
-    cand = clean.groupBy("clli_query", "clli", "rate_center", "in_code_state").agg(
+    return clean.groupBy(*CANDIDATE_KEY).agg(
         F.count(F.lit(1)).alias("votes"),
         F.min(F.struct(npa_key("npa_nxx").alias("npa"), F.col(order_col).alias("ord"))).alias("best_row"),
     )
+
+
+def merge_candidates(*tables: DataFrame) -> DataFrame:
+    """Combine candidate tables of disjoint row sets into one."""
+    union = tables[0]
+    for t in tables[1:]:
+        union = union.unionByName(t)
+    return union.groupBy(*CANDIDATE_KEY).agg(
+        F.sum("votes").cast("bigint").alias("votes"), F.min("best_row").alias("best_row")
+    )
+
+
+def pools_from_candidates(cand: DataFrame) -> DataFrame:
+    """Candidate localities of each pair's voting pool.
+
+    One row per (clli_query, clli, rate_center) in the pool with
+    ``votes``, ``pool_size``, ``in_state`` (pool restricted to the code
+    state), ``top`` votes, tie flags and ``best_row`` for the tie-break.
+    """
     pair = Window.partitionBy("clli_query", "clli")
     prefix = F.upper(F.substring("clli", 1, 3))
-    pool = (
+    return (
         cand.withColumn("in_state", F.max("in_code_state").over(pair))
         .filter(F.col("in_code_state") == F.col("in_state"))
         .drop("in_code_state")
@@ -69,7 +91,11 @@ def vote_pools(rows: DataFrame, order_col: str = "row_id") -> DataFrame:
         .withColumn("n_tied", F.sum(F.col("is_tied").cast("int")).over(pair))
         .withColumn("n_prefix_tied", F.sum((F.col("is_tied") & F.col("is_prefix")).cast("int")).over(pair))
     )
-    return pool
+
+
+def vote_pools(rows: DataFrame, order_col: str = "row_id") -> DataFrame:
+    """Voting pools of listing rows (``pools_from_candidates`` of ``candidate_votes``)."""
+    return pools_from_candidates(candidate_votes(rows, order_col))
 
 
 def rate_center_votes(rows: DataFrame) -> DataFrame:
@@ -88,7 +114,12 @@ def resolve_rate_centers(rows: DataFrame, confidence_digits: int = 3, order_col:
 
     ``order_col`` breaks the last ties (smallest value wins).
     """
-    pool = vote_pools(rows, order_col)
+    return resolve_candidates(candidate_votes(rows, order_col), confidence_digits)
+
+
+def resolve_candidates(cand: DataFrame, confidence_digits: int = 3) -> DataFrame:
+    """One voted locality per pair from a candidate table (``candidate_votes``)."""
+    pool = pools_from_candidates(cand)
     eligible = F.col("is_tied") & ((F.col("n_prefix_tied") == 0) | F.col("is_prefix"))
     fd_entries = F.array_sort(
         F.collect_list(F.struct((-F.col("votes")).alias("k"), F.col("rate_center").alias("rc"), "votes")),

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -32,11 +34,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep state write below this folder, which
-    every executor can reach.  It must be set by the deployment.
+    every executor can reach.  A cluster deployment must set it; only a
+    ``local`` session without it gets a fresh folder of its own.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        # A single-machine session has no shared storage to name: use a
+        # fresh folder of this machine and record it in the session.
+        path = tempfile.mkdtemp(prefix="ratewise-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
@@ -44,3 +52,8 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder."""
     return os.path.join(shared_dir(spark), *parts)
+
+
+def run_path(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` below the shared checkpoint folder."""
+    return scratch_path(spark, job, uuid.uuid4().hex)

@@ -1,0 +1,61 @@
+"""Versioned tables written once per micro-batch, for replay-safe upserts.
+
+A streaming job that keeps a result table current rewrites it from the
+previous committed version and the new batch.  Each batch writes its
+tables under ``<root>/<name>/v=<batch_id>`` with overwrite, then appends
+its id to a commit log.  A replayed batch (after a failure between the
+write and the commit, or a restart) reads the same previous version and
+overwrites its own folders, so nothing is appended twice; readers only
+ever see committed versions.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+class BatchStore:
+    """Committed table versions of one streaming job below ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def path(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/v={version}"
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.root}/_commits")
+        except AnalysisException:
+            return None
+
+    def last_committed(self, before: int | None = None) -> int | None:
+        """Largest committed batch id (below ``before`` when given), or None."""
+        log = self._commits()
+        if log is None:
+            return None
+        if before is not None:
+            log = log.filter(F.col("batch_id") < before)
+        return log.agg(F.max("batch_id")).first()[0]
+
+    def read(self, name: str, version: int | None, schema: StructType | str) -> DataFrame:
+        """Table ``name`` at ``version``; an empty table of ``schema`` before the first."""
+        if version is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(self.path(name, version))
+
+    def write(self, name: str, version: int, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(self.path(name, version))
+
+    def commit(self, version: int) -> None:
+        self.spark.createDataFrame([(version,)], "batch_id long").write.mode("append").parquet(
+            f"{self.root}/_commits"
+        )
+
+    def latest(self, name: str, schema: StructType | str) -> DataFrame:
+        """The newest committed version of ``name``."""
+        return self.read(name, self.last_committed(), schema)
