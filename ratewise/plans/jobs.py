@@ -22,8 +22,12 @@ from ..operators import places as pl
 from ..operators import relational as rel
 from ..operators import resolve as res
 from ..operators import survey as sv
+from ..operators import lookups
+from ..plans import pipeline
+from ..session import run_path
 from ..sources.job_dates import scan_job_dates
-from ..sources.tables import Landing
+from ..sources.tables import Landing, table_path
+from ..streaming import resolution as stream
 
 CORE = vocab.SURVEY_PRESETS["core"]
 SURVEY_YEAR = 2023
@@ -567,3 +571,41 @@ def county_analysis_frame(spark: SparkSession, base: str) -> DataFrame:
     j = gaz.join(cty, (gaz["state"] == cty["_cs"]) & (gaz["county_geoid"] == cty["_cg"]), "left")
     return j.select(*rel.KEY, "county_geoid", "population", "county_population", "county_land_area_sqkm",
                     "county_pop_density_sqkm")
+
+
+def relational_split(spark: SparkSession, base: str, out_dir: str | None = None, prefix: str = "") -> DataFrame:
+    """Write the keyed tables of the enriched result; one row per table written."""
+    return pipeline.relational_split(spark, base, out_dir, prefix)
+
+
+def layered_enrichment(spark: SparkSession, base: str, **layers) -> DataFrame:
+    """The whole enrichment run over the landed tables; returns the enriched wide table."""
+    return pipeline.layered_enrichment(spark, base, **layers)
+
+
+# ---------------------------------------------------------------------------
+# Incremental runs
+# ---------------------------------------------------------------------------
+
+def incremental_point_lookup(spark: SparkSession, base: str, clear_errors: bool = False) -> DataFrame:
+    """One stored answer per service and key, as an incremental lookup table holds it."""
+    out = lookups.first_answers(Landing(spark, base).point_responses, clear_errors)
+    return out.select(*lookups.LOOKUP_COLUMNS)
+
+
+def resolve_prefix_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the listing rows into a resolved table; returns the table after the stream drains."""
+    folder = run_path(spark, "resolve_prefix_stream")
+    q = stream.start_prefix_resolution(spark, table_path(base, "prefix_rows"), f"{folder}/out",
+                                       f"{folder}/checkpoint", max_files_per_trigger)
+    q.awaitTermination()
+    return stream.resolved_table(spark, f"{folder}/out")
+
+
+def resolve_page_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the landed pages into a resolved table with miss rows; returns it after the stream drains."""
+    folder = run_path(spark, "resolve_page_stream")
+    q = stream.start_page_resolution(spark, table_path(base, "result_pages"), f"{folder}/out",
+                                     f"{folder}/checkpoint", max_files_per_trigger)
+    q.awaitTermination()
+    return stream.resolved_table(spark, f"{folder}/out")

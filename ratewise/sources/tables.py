@@ -6,6 +6,7 @@ lazy; Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 TABLE_NAMES = (
@@ -31,7 +32,26 @@ class Landing:
         self.spark = spark
         self.base = base
 
+    def exists(self, name: str) -> bool:
+        """True when the table is landed (its schema can be read)."""
+        try:
+            read_table(self.spark, self.base, name).schema
+            return True
+        except AnalysisException:
+            return False
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLE_NAMES:
             return read_table(self.spark, self.base, name)
         raise AttributeError(name)
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and read it back.
+
+    Used for frames that several outputs share: they are computed once,
+    and the lineage of what follows starts at the written table, so a
+    lost executor recomputes from there rather than from the raw input.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
