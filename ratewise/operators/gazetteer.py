@@ -8,39 +8,28 @@ from pyspark.sql import functions as F
 from ..functions.columns import expand_abbrev, normalize_place, strip_ws
 
 
-def available_years(places: DataFrame) -> list[int]:
-    """Distinct vintages present (a handful of values)."""
-    return sorted(r[0] for r in places.select("year").distinct().collect() if r[0] is not None)
-
-
-def choose_vintage(years: list[int], requested: int = 2025, oldest: int = 2020) -> int:
-    """The requested year if landed, else the newest landed year in [oldest, requested]."""
-    if requested in years:
-        return requested
-    older = [y for y in years if oldest <= y <= requested]
-    if not older:
-        raise ValueError(
-            f"no gazetteer vintage between {oldest} and {requested} is landed (have {years})"
-        )
-    return max(older)
-
-
-def select_vintage(places: DataFrame, requested: int = 2025) -> DataFrame:
+def select_vintage(places: DataFrame, requested: int = 2025, oldest: int = 2020) -> DataFrame:
     """Places rows of the chosen vintage, all columns unchanged.
 
-    Reads only the distinct years to decide, then filters; the filter
-    prunes partitions when the table is partitioned by year.
+    The choice is a one-row aggregate joined back as a filter, so the plan
+    stays lazy; when no vintage in range is landed the job fails with an
+    error instead of returning rows.  With a year-partitioned table the
+    filter prunes partitions.
     """
-    year = choose_vintage(available_years(places), requested)
-    return places.filter(F.col("year") == year)
+    y = F.col("year")
+    chosen = places.agg(F.coalesce(
+        F.max(F.when(y == requested, y)), F.max(F.when(y.between(oldest, requested), y))
+    ).alias("_chosen"))
+    checked = chosen.select(F.when(F.col("_chosen").isNull(), F.raise_error(F.lit(
+        f"no gazetteer vintage between {oldest} and {requested} is landed"
+    )).cast("int")).otherwise(F.col("_chosen")).alias("_chosen"))
+    return places.join(F.broadcast(checked), places["year"] == checked["_chosen"], "left_semi")
 
 
 def newest_vintage(places: DataFrame) -> DataFrame:
-    """Places rows of the newest landed vintage."""
-    years = available_years(places)
-    if not years:
-        return places.limit(0)
-    return places.filter(F.col("year") == max(years))
+    """Places rows of the newest landed vintage (a semi-join to the one-row maximum)."""
+    newest = places.agg(F.max("year").alias("_newest"))
+    return places.join(F.broadcast(newest), places["year"] == newest["_newest"], "left_semi")
 
 
 def place_name_keys(places: DataFrame) -> DataFrame:

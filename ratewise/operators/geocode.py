@@ -93,21 +93,35 @@ def geocode_exact(centers: DataFrame, gaz: DataFrame) -> DataFrame:
 def fuzzy_candidates(leftovers: DataFrame, gaz: DataFrame, scorer=weighted_ratio_col) -> DataFrame:
     """Best in-state candidate for each leftover (state, expanded) key.
 
-    The probe side is the distinct leftover keys; each is paired with the
-    distinct normalized names of its own state only (a block of reference
-    data whose size does not grow with the listings), scored in Arrow
-    batches, and reduced to the top candidate: highest score, then the
-    first name by geoid.
+    Each distinct leftover key meets the first-by-geoid row of every
+    distinct normalized name of its own state, is scored in Arrow
+    batches, and is reduced to the top candidate: highest score, then the
+    smallest geoid.
     """
     names = leftovers.select("state", "expanded").distinct()
-    cands = _first_by_key(gaz, "norm").select(
-        F.col("state").alias("c_state"), F.col("k").alias("cand_norm"), "hit"
-    )
-    pairs = names.join(cands, names["state"] == cands["c_state"], "inner").drop("c_state")
-    scored = pairs.withColumn("score", scorer(F.col("expanded"), F.col("cand_norm")))
+    pairs = _pairs(names, gaz, F.lit(True))
+    scored = pairs.withColumn("score", scorer(F.col("expanded"), F.col("f_hit.norm")))
     return scored.groupBy("state", "expanded").agg(
-        F.min_by(F.struct("hit", "score"), F.struct((-F.col("score")).alias("s"), F.col("hit.geoid").alias("g"))).alias("best")
-    ).select("state", "expanded", F.col("best.hit").alias("f_hit"), F.col("best.score").alias("f_score"))
+        F.min_by(F.struct("f_hit", "score"), F.struct((-F.col("score")).alias("s"), F.col("f_hit.geoid").alias("g")))
+        .alias("best")
+    ).select("state", "expanded", F.col("best.f_hit").alias("f_hit"), F.col("best.score").alias("f_score"))
+
+
+def _pairs(rows: DataFrame, gaz: DataFrame, wanted) -> DataFrame:
+    """Rows paired with every candidate name of their state where ``wanted`` holds.
+
+    The candidate side is the gazetteer, one row per (state, name): a
+    national place list of a few tens of thousands of rows whatever the
+    size of the listings, so it is broadcast.  Rows where ``wanted`` is
+    false keep one row with a null ``f_hit``.  Scoring costs far more per
+    pair than producing it, and the rows usually arrive in a few
+    partitions after the small shuffle that made them distinct, so the
+    pairs are spread round-robin over the shuffle partitions first.
+    """
+    cands = F.broadcast(_first_by_key(gaz, "norm").select(F.col("state").alias("c_state"), F.col("hit").alias("f_hit")))
+    pairs = rows.join(cands, (rows["state"] == cands["c_state"]) & wanted, "left").drop("c_state")
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pairs.repartition(n)
 
 
 def geocode(centers: DataFrame, gaz: DataFrame, min_score: float = 85.0, scorer=weighted_ratio_col) -> DataFrame:
@@ -115,14 +129,22 @@ def geocode(centers: DataFrame, gaz: DataFrame, min_score: float = 85.0, scorer=
 
     A fuzzy score at or above ``min_score`` is a ``fuzzy`` match (score
     rounded to 1 decimal); below it the locality is ``unmatched`` and keeps
-    the rejected candidate and its score for review.
+    the rejected candidate and its score for review.  The cascade runs
+    once: leftovers are paired with their state's names in the same
+    plan and every locality is reduced to its best row by one
+    aggregation on the locality key.
     """
     c = exact_cascade(centers, gaz)
-    left = c.filter(F.col("geo_match_method") == "needs_fuzzy")
-    best = fuzzy_candidates(left, gaz, scorer)
-    j = c.join(best.withColumnRenamed("state", "b_state").withColumnRenamed("expanded", "b_exp"),
-               (F.col("geo_match_method") == "needs_fuzzy") & (F.col("state") == F.col("b_state"))
-               & (F.col("expanded") == F.col("b_exp")), "left")
+    needs = F.col("geo_match_method") == "needs_fuzzy"
+    pairs = _pairs(c, gaz, needs)
+    scored = pairs.withColumn(
+        "f_score", F.when(F.col("f_hit").isNotNull(), scorer(F.col("expanded"), F.col("f_hit.norm")))
+    )
+    order = F.struct((-F.coalesce(F.col("f_score"), F.lit(0.0))).alias("s"),
+                     F.coalesce(F.col("f_hit.geoid"), F.lit("")).alias("g"))
+    best = scored.groupBy("state", "rate_center").agg(
+        F.min_by(F.struct("geo_match_method", "hit", "f_hit", "f_score"), order).alias("b")
+    ).select("state", "rate_center", "b.*")
     fuzzy_ok = F.col("f_score") >= F.lit(min_score)
     method = (
         F.when(F.col("geo_match_method") != "needs_fuzzy", F.col("geo_match_method"))
@@ -135,8 +157,8 @@ def geocode(centers: DataFrame, gaz: DataFrame, min_score: float = 85.0, scorer=
         .when(F.col("geo_match_method") == "needs_fuzzy", rnd(F.col("f_score"), 1))
     )
     candidate = F.when(F.col("hit").isNotNull(), F.col("hit.norm")).otherwise(F.col("f_hit.norm"))
-    return j.select(
-        "state", "rate_center", "geo_match_method", "hit", "f_hit", "f_score",
+    return best.select(
+        "state", "rate_center",
         method.alias("method"), hit.alias("final_hit"), score.alias("score"), candidate.alias("candidate"),
     ).select(
         "state", "rate_center",

@@ -211,3 +211,12 @@ def test_clli_resolution_keeps_misses_by_query(spark):
         "resolution_method", F.lit("x")).withColumn("confidence", F.lit(1.0)).withColumn("n_prefixes", F.lit(1))
     out = sorted((r.clli or "", r.clli_query) for r in rel.clli_resolution(resolved).collect())
     assert out == [("", "Q3"), ("", "Q4"), ("C1", "Q1")]
+
+
+def test_vintage_choice(spark):
+    places = spark.createDataFrame([("1", 2023), ("1", 2025), ("2", 2025), ("3", 2018)], "geoid string, year int")
+    assert sorted(r.geoid for r in gz.select_vintage(places, 2025).collect()) == ["1", "2"]
+    assert [r.year for r in gz.select_vintage(places, 2024).collect()] == [2023]
+    assert sorted(r.year for r in gz.newest_vintage(places).collect()) == [2025, 2025]
+    with pytest.raises(Exception, match="no gazetteer vintage"):
+        gz.select_vintage(places.filter("year = 2018"), 2025).collect()
