@@ -116,7 +116,8 @@ def parse_daymet_responses(responses: DataFrame) -> DataFrame:
     y, d, v = to_double(p.getItem(0)), to_double(p.getItem(1)), to_double(p.getItem(2))
     rows = lines.filter((F.size(p) >= 3) & y.isNotNull() & d.isNotNull() & v.isNotNull()).select(
         "lat", "lon", "ln_no", "request_key",
-        F.date_add(F.make_date(y.cast("int"), F.lit(1), F.lit(1)), d.cast("int") - 1).alias("day"),
+        F.when((y >= 1) & (y < 10000) & (F.abs(d) < 4000000),
+               F.date_add(F.make_date(y.cast("int"), F.lit(1), F.lit(1)), d.cast("int") - 1)).alias("day"),
         v.alias("prcp"),
     ).filter(F.col("day").isNotNull())
     return rows.groupBy("lat", "lon", "day").agg(
