@@ -60,13 +60,18 @@ def parse_soil_responses(responses: DataFrame, digits: int = 2) -> DataFrame:
     """
     u = usable_responses(responses, "soil")
     table = F.from_json("body", "struct<Table: array<array<string>>>")["Table"]
-    comps = F.transform("t", lambda r: F.struct(
-        F.when(r[1].isNull() | (r[1] == ""), F.lit(0.0)).otherwise(to_double(r[1])).alias("pct"),
-        F.when(r[3].isNull() | (r[3] == ""), F.lit(None).cast("double")).otherwise(to_double(r[3])).alias("depth"),
-        r[2].alias("drainage"),
-        (((r[1].isNotNull() & (r[1] != "")) & to_double(r[1]).isNull())
-         | ((r[3].isNotNull() & (r[3] != "")) & to_double(r[3]).isNull())).alias("bad"),
-    ))
+    def component(row):
+        pct, drainage, depth = F.get(row, 1), F.get(row, 2), F.get(row, 3)
+        blank_pct = pct.isNull() | (pct == "")
+        blank_depth = depth.isNull() | (depth == "")
+        return F.struct(
+            F.when(blank_pct, F.lit(0.0)).otherwise(to_double(pct)).alias("pct"),
+            F.when(blank_depth, F.lit(None).cast("double")).otherwise(to_double(depth)).alias("depth"),
+            drainage.alias("drainage"),
+            ((~blank_pct & to_double(pct).isNull()) | (~blank_depth & to_double(depth).isNull())).alias("bad"),
+        )
+
+    comps = F.transform("t", component)
     parsed = u.select("request_key", F.when(F.col("body").isNotNull(), table).alias("t")).withColumn(
         "c", F.when(F.col("t").isNotNull(), comps)
     ).drop("t")
