@@ -147,15 +147,16 @@ def point_covariates(rows: DataFrame, flood: DataFrame, soil: DataFrame, prism:
     columns and rows without coordinates stay.
     """
     def keyed(df: DataFrame, digits: int, cols: list[str], name: str) -> DataFrame:
-        k = df.select(point_key("lat", "lon", digits).alias(name), *cols).filter(
+        k = df.select(point_key("lat", "lon", digits).alias(name), "request_key", *cols).filter(
             F.col(f"{name}.klat").isNotNull() & F.col(f"{name}.klon").isNotNull()
         )
-        return k.groupBy(name).agg(*[F.first(c).alias(c) for c in cols])
+        # Two landed keys can round to one point: take the smallest key's answer.
+        return k.groupBy(name).agg(F.min_by(F.struct(*cols), F.col("request_key")).alias("_v")).select(name, "_v.*")
 
     flood_cols = ["fld_zone", "fld_zone_subty", "sfha_tf", "flood_risk_ord"]
     soil_cols = ["wtdepannmin_dom", "wtdepannmin_wavg", "drainage_class_dom", "n_soil_components"]
-    soil_k = soil.select(*_key_lat_lon(), *soil_cols)
-    prism_k = prism.select(*_key_lat_lon(), "prism_ppt_annual_mm")
+    soil_k = soil.select("request_key", *_key_lat_lon(), *soil_cols)
+    prism_k = prism.select("request_key", *_key_lat_lon(), "prism_ppt_annual_mm")
     out = rows.withColumn("_k5", point_key("lat", "lon", 5)).withColumn("_k4", point_key("lat", "lon", 4))
     out = out.join(keyed(flood, 5, flood_cols, "_f5"), F.col("_k5") == F.col("_f5"), "left").drop("_f5")
     out = out.join(keyed(soil_k, 5, soil_cols, "_s5"), F.col("_k5") == F.col("_s5"), "left").drop("_s5")
@@ -314,8 +315,8 @@ def trailing_precip(dated: DataFrame, daily: DataFrame, key: str = "entry_id", l
     ).withColumn("_day", F.date_sub(F.col("job_day"), F.col("_back")))
     if same_year_only:
         days = days.filter(F.year("_day") == F.year("job_day"))
-    series = daily.select(point_key("lat", "lon", 4).alias("_dk"), F.col("day").alias("_dd"), "prcp")
-    series = series.groupBy("_dk", "_dd").agg(F.first("prcp").alias("prcp"))
+    series = daily.select(point_key("lat", "lon", 4).alias("_dk"), F.col("day").alias("_dd"), "lat", "lon", "prcp")
+    series = series.groupBy("_dk", "_dd").agg(F.max_by("prcp", F.struct("lat", "lon")).alias("prcp"))
     j = days.filter(F.col("job_day").isNotNull()).join(
         series, (F.col("_k") == F.col("_dk")) & (F.col("_day") == F.col("_dd")), "inner")
     sums = j.groupBy("_rid").agg(
