@@ -262,8 +262,11 @@ def raster_sample(points: DataFrame, tiles: DataFrame, cells: DataFrame | None =
     bounds = tiles.select("tile_ord", "left", "bottom", "right", "top", "cell_size", "n_rows", "n_cols")
     cells = raster_cells(tiles) if cells is None else cells
     pts = points.select("lat", "lon").filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).distinct()
+    # Tile bounds are one row per tile (a raster release has a bounded
+    # number of tiles, without their cells), so the range join broadcasts
+    # them and never shuffles the points.
     cand = pts.join(
-        bounds,
+        F.broadcast(bounds),
         (pts["lon"] >= bounds["left"]) & (pts["lon"] <= bounds["right"])
         & (pts["lat"] >= bounds["bottom"]) & (pts["lat"] <= bounds["top"]),
         "inner",

@@ -64,7 +64,11 @@ def nearest_county(rows: DataFrame, counties: DataFrame) -> DataFrame:
     points = rows.select("state", "lat", "lon").filter(
         F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("state").isNotNull()
     ).distinct()
-    pairs = points.join(cty, points["state"] == cty["c_state"], "inner")
+    # Counties are a national reference list (about 3,200 rows whatever the
+    # size of the listings); broadcasting them keeps the join off the
+    # 50-odd state keys, which would otherwise concentrate a large state's
+    # points in one task.
+    pairs = points.join(F.broadcast(cty), points["state"] == cty["c_state"], "inner")
     dx = (F.col("clon") - F.col("lon")) * F.cos(F.radians((F.col("lat") + F.col("clat")) / 2))
     dy = F.col("clat") - F.col("lat")
     d2 = dx * dx + dy * dy
