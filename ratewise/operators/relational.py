@@ -86,7 +86,11 @@ def job_date_fanout(wide: DataFrame, job_dates: DataFrame, order_cols: list[str]
 
     Other rows stay single with a null date; ungeocoded rows never get
     dates.  The first row is found with an aggregation (``min`` of the
-    wide order among geocoded rows), not a sort of the whole frame.
+    wide order among geocoded rows), not a sort of the whole frame.  The
+    dates meet those first rows (one per locality) in an inner join with
+    the dates as the large side, so a locality holding a large share of
+    all job dates is split across tasks by adaptive skew handling instead
+    of landing in one task.
     """
     geocoded = wide.filter(F.col("lat").isNotNull() & F.col("state").isNotNull() & F.col("rate_center").isNotNull())
     first = geocoded.groupBy(*KEY).agg(F.min(F.struct(*order_cols)).alias("_first")).select(
@@ -96,11 +100,16 @@ def job_date_fanout(wide: DataFrame, job_dates: DataFrame, order_cols: list[str]
         first, (wide["state"] == first["_fs"]) & (wide["rate_center"] == first["_fr"])
         & (F.struct(*[wide[c] for c in order_cols]) == first["_first"]) & wide["lat"].isNotNull(), "left"
     ).withColumn("_is_first", F.col("_first").isNotNull()).drop("_fs", "_fr", "_first")
-    jd = job_dates.select(F.col("state").alias("_js"), F.col("rate_center").alias("_jr"),
-                          *[F.col(c) for c in job_dates.columns if c not in ("state", "rate_center")])
-    return marked.join(
-        jd, F.col("_is_first") & (F.col("state") == F.col("_js")) & (F.col("rate_center") == F.col("_jr")), "left"
-    ).drop("_js", "_jr", "_is_first")
+    date_cols = [c for c in job_dates.columns if c not in KEY]
+    no_dates = [F.lit(None).cast(job_dates.schema[c].dataType).alias(c) for c in date_cols]
+    firsts = marked.filter(F.col("_is_first")).drop("_is_first")
+    others = marked.filter(~F.col("_is_first")).drop("_is_first").select("*", *no_dates)
+    jd = job_dates.select(F.col("state").alias("_js"), F.col("rate_center").alias("_jr"), *date_cols)
+    dated = jd.join(firsts, (jd["_js"] == firsts["state"]) & (jd["_jr"] == firsts["rate_center"]), "inner").select(
+        *firsts.columns, *date_cols)
+    date_keys = job_dates.select(*KEY).distinct()
+    undated = firsts.join(date_keys, KEY, "left_anti").select(*firsts.columns, *no_dates)
+    return dated.unionByName(undated).unionByName(others)
 
 
 def weather_table(dated: DataFrame, rep_keys: DataFrame, normals: DataFrame) -> DataFrame:

@@ -552,7 +552,14 @@ def analysis_frame(spark: SparkSession, base: str) -> DataFrame:
     gaz = _gazetteer_table(t).select(*rel.KEY, "lat", "lon", "geo_level", "population")
     soil = _soil_table(t).select(*rel.KEY, "flood_risk_ord", "drainage_class_dom")
     wx = _weather_table(t).select(*rel.KEY, "job_date", f"precip_{LAG_DAYS}d_sum_mm")
-    return dim.join(gaz, rel.KEY, "left").join(soil, rel.KEY, "left").join(wx, rel.KEY, "left").select(
+    # The weather rows are the large, possibly skewed side (one locality can
+    # hold many job dates), so they lead the joins; localities without a
+    # weather row are added back once.
+    with_wx = wx.join(dim, rel.KEY, "inner").unionByName(
+        dim.join(wx.select(*rel.KEY).distinct(), rel.KEY, "left_anti").select(
+            *rel.KEY, F.lit(None).cast("string").alias("job_date"),
+            F.lit(None).cast("double").alias(f"precip_{LAG_DAYS}d_sum_mm"), "n_clli"))
+    return with_wx.join(gaz, rel.KEY, "left").join(soil, rel.KEY, "left").select(
         *rel.KEY, "n_clli", "lat", "lon", "geo_level", "population", "flood_risk_ord", "drainage_class_dom",
         "job_date", f"precip_{LAG_DAYS}d_sum_mm",
     )
