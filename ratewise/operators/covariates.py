@@ -318,8 +318,10 @@ def trailing_precip(dated: DataFrame, daily: DataFrame, key: str = "entry_id", l
     ).withColumn("_day", F.date_sub(F.col("job_day"), F.col("_back")))
     if same_year_only:
         days = days.filter(F.year("_day") == F.year("job_day"))
-    series = daily.select(point_key("lat", "lon", 4).alias("_dk"), F.col("day").alias("_dd"), "lat", "lon", "prcp")
-    series = series.groupBy("_dk", "_dd").agg(F.max_by("prcp", F.struct("lat", "lon")).alias("prcp"))
+    series = daily.select(point_key("lat", "lon", 4).alias("_dk"), F.col("day").alias("_dd"), "prcp")
+    # Two series points rounding to one key would give two values for a
+    # day; the larger is kept (an aggregate that hashes, unlike max_by).
+    series = series.groupBy("_dk", "_dd").agg(F.max("prcp").alias("prcp"))
     j = days.filter(F.col("job_day").isNotNull()).join(
         series, (F.col("_k") == F.col("_dk")) & (F.col("_day") == F.col("_dd")), "inner")
     sums = j.groupBy("_rid").agg(

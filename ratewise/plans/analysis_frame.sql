@@ -500,7 +500,7 @@ centers AS (
   FROM g GROUP BY lat, lon, day
 ), series AS (
   SELECT round_even(lat * 10000, 0) AS klat, round_even(lon * 10000, 0) AS klon, day,
-         arg_max(prcp, (lat, lon)) AS prcp
+         max(prcp) AS prcp
   FROM daily GROUP BY 1, 2, 3
 ), dated AS (
   SELECT j.entry_id, j.state, j.rate_center, j.job_date, j.job_day, g.lat, g.lon
