@@ -220,3 +220,34 @@ def test_vintage_choice(spark):
     assert sorted(r.year for r in gz.newest_vintage(places).collect()) == [2025, 2025]
     with pytest.raises(Exception, match="no gazetteer vintage"):
         gz.select_vintage(places.filter("year = 2018"), 2025).collect()
+
+
+def test_approximate_distinct_counts_within_bound(spark, sf0001):
+    rows = spark.read.parquet(f"{sf0001}/prefix_rows.parquet")
+    got = {r.code_state: r for r in res.codes_per_state_approx(rows).collect()}
+    listed = rows.filter(F.col("clli").isNotNull()).withColumn(
+        "cs", F.when(F.length("clli") >= 6, F.upper(F.substring("clli", 5, 2))))
+    exact = {r.cs: r for r in listed.groupBy("cs").agg(
+        F.count_distinct("clli").alias("c"), F.count_distinct("clli_query").alias("q"), F.count("*").alias("n")).collect()}
+    assert set(got) == set(exact)
+    for k, e in exact.items():
+        assert abs(got[k].approx_clli - e.c) <= 0.05 * e.c
+        assert abs(got[k].approx_queries - e.q) <= 0.05 * e.q
+        assert got[k].rows == e.n
+
+
+def test_approximate_median_rank_bound(spark, sf0001):
+    clean = sv.clean_survey_measures(sv.parse_survey_responses(
+        spark.read.parquet(f"{sf0001}/survey_responses.parquet")))
+    values: dict[tuple, list[float]] = {}
+    for r in clean.filter(F.col("estimate").isNotNull()).select("tier", "measure", "estimate").collect():
+        values.setdefault((r.tier, r.measure), []).append(r.estimate)
+    for r in sv.measure_median_approx(clean).collect():
+        vals = sorted(values.get((r.tier, r.measure), []))
+        assert r.filled == len(vals)
+        if not vals:
+            assert r.approx_median is None
+            continue
+        ideal = -(-len(vals) // 2)
+        ranks = [i + 1 for i, v in enumerate(vals) if v == r.approx_median]
+        assert ranks and min(abs(k - ideal) for k in ranks) <= 0.01 * len(vals)
