@@ -110,10 +110,29 @@ def scan_target_lines(lines: DataFrame, line_col: str = "line", order_col: str =
 
 
 def read_target_file(spark, path: str) -> DataFrame:
-    """Read a newline-separated code list file; ``line_no`` counts lines from 1."""
-    raw = spark.read.text(path, wholetext=True)
-    lines = raw.select(F.posexplode(F.split("value", r"\r\n|\n|\r")).alias("pos", "line"))
-    return scan_target_lines(lines.withColumn("line_no", (F.col("pos") + 1).cast("long")))
+    """Codes of newline-separated code list files, each kept at its first line.
+
+    Lines are read by the text source, which splits large files across
+    tasks.  Line order is recovered without a global sort: a line's
+    position is (file, start of its file split, its row id within the
+    task), and rows of one split keep their order inside a task.  The
+    result has ``code`` and ``first_seen``, a struct that orders codes as
+    their first lines appear.
+    """
+    lines = spark.read.text(path).select(
+        F.col("value").alias("line"),
+        F.struct(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("row"),
+        ).alias("pos"),
+    )
+    code = F.upper(strip_ws("line"))
+    return (
+        lines.select(code.alias("code"), "pos")
+        .filter(F.col("code").isNotNull() & (F.col("code") != "") & ~F.col("code").startswith("#"))
+        .groupBy("code").agg(F.min("pos").alias("first_seen"))
+    )
 
 
 def done_queries(prefix_rows: DataFrame, pages: DataFrame) -> DataFrame:
@@ -128,6 +147,6 @@ def pending_targets(targets: DataFrame, done: DataFrame) -> DataFrame:
     return targets.join(done, "code", "left_anti")
 
 
-def dry_run(pending: DataFrame, n: int = 20) -> DataFrame:
-    """First ``n`` pending codes by line number (a distributed top-k)."""
-    return pending.orderBy("line_no").limit(n)
+def dry_run(pending: DataFrame, n: int = 20, order_col: str = "line_no") -> DataFrame:
+    """First ``n`` pending codes in list order (a distributed top-k)."""
+    return pending.orderBy(order_col).limit(n)

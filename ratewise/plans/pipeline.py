@@ -160,6 +160,17 @@ def write_tables(tables: dict[str, DataFrame], out_dir: str, prefix: str = "") -
     return out
 
 
+def reprocess(spark: SparkSession, base: str, out_path: str, weak_below: float = 0.5) -> DataFrame:
+    """Rebuild the resolved table from every listing row and overwrite ``out_path``.
+
+    Returns the run report (rows written, rows below ``weak_below``
+    confidence) computed from the written table.
+    """
+    resolved = res.resolve_rate_centers(Landing(spark, base).prefix_rows)
+    written = materialize(resolved, out_path)
+    return res.resolution_run_profile(written, weak_below)
+
+
 def relational_split(spark: SparkSession, base: str, out_dir: str | None = None, prefix: str = "") -> DataFrame:
     """Normalize the enriched result into keyed tables under ``out_dir``.
 

@@ -120,3 +120,30 @@ def test_relational_split_writes_each_table(spark, sf0001, scratch):
     # A second run overwrites the outputs instead of adding to them.
     again = {r.name: r.rows for r in pipeline.relational_split(spark, sf0001, f"{scratch}/t", "clli_").collect()}
     assert again == counts
+
+
+def test_reprocess_overwrites_and_reports(spark, sf0001, scratch):
+    first = pipeline.reprocess(spark, sf0001, f"{scratch}/resolved").first()
+    again = pipeline.reprocess(spark, sf0001, f"{scratch}/resolved").first()
+    written = spark.read.parquet(f"{scratch}/resolved")
+    assert first.output_rows == again.output_rows == written.count()
+    assert first.low_confidence_rows == written.filter("confidence < 0.5").count()
+
+
+def test_csv_tables_round_trip(spark, sf0001, scratch):
+    from ratewise.sources import csv_tables
+    resolved = resolve_rate_centers(spark.read.parquet(f"{sf0001}/prefix_rows.parquet"))
+    resolved.withColumn("rate_center_fd", F.to_json("rate_center_fd")).write.option("header", True) \
+        .option("escape", '"').csv(f"{scratch}/resolved_csv")
+    back = csv_tables.read_resolved(spark, f"{scratch}/resolved_csv")
+    # CSV cannot tell an empty string from a missing value: both read back as null.
+    resolved = resolved.withColumn("clli", F.when(F.col("clli") != "", F.col("clli")))
+    _same(back, resolved, RESOLVED)
+    assert _fd(back) == _fd(resolved)
+    raw = spark.read.parquet(f"{sf0001}/prefix_rows.parquet").drop("row_id", "scraped_at")
+    raw.write.option("header", True).option("escape", '"').csv(f"{scratch}/raw_csv")
+    rows = csv_tables.read_raw_prefixes(spark, f"{scratch}/raw_csv")
+    got = resolve_rate_centers(rows, order_col="row_pos")
+    nulled = spark.read.parquet(f"{sf0001}/prefix_rows.parquet").select(
+        "row_id", *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in raw.columns])
+    _same(got, resolve_rate_centers(nulled), RESOLVED)

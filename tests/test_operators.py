@@ -251,3 +251,24 @@ def test_approximate_median_rank_bound(spark, sf0001):
         ideal = -(-len(vals) // 2)
         ranks = [i + 1 for i, v in enumerate(vals) if v == r.approx_median]
         assert ranks and min(abs(k - ideal) for k in ranks) <= 0.01 * len(vals)
+
+
+def test_code_list_file_keeps_first_line_order(spark, scratch):
+    from ratewise.operators.pages import dry_run, read_target_file
+    # Invented code list: comments, blanks, padding, repeats and mixed case.
+    lines = ["# codes", "", " dllstxaa ", "FTWOTXBB\r", "dllstxaa", "\t#x", "ELPSTXCC"] * 1
+    lines += [f"C{i:07d}" for i in range(5000)] + ["ftwotxbb", "ZZZZTXZZ"]
+    path = f"{scratch}/codes.txt"
+    with open(path, "w") as f:
+        f.write("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")  # many splits of one file
+    try:
+        codes = read_target_file(spark, path)
+        assert codes.count() == 5004
+        first = [r.code for r in dry_run(codes, 5, "first_seen").collect()]
+        last = codes.orderBy(F.desc("first_seen")).first().code
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert first == ["DLLSTXAA", "FTWOTXBB", "ELPSTXCC", "C0000000", "C0000001"]
+    assert last == "ZZZZTXZZ"
