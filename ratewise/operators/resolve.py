@@ -185,3 +185,35 @@ def codes_per_state_approx(rows: DataFrame, rsd: float = 0.02) -> DataFrame:
         F.approx_count_distinct("clli_query", rsd).alias("approx_queries"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+def latest_scrape_rows(rows: DataFrame, time_col: str = "scraped_at") -> DataFrame:
+    """Rows of each searched code's latest scrape (its largest ``time_col``).
+
+    A semi-join to the per-code maximum; the maximum is a combinable
+    aggregate, and adaptive execution splits a hot code's rows across
+    tasks in the semi-join.
+    """
+    latest = rows.groupBy("clli_query").agg(F.max(time_col).alias("_latest")).withColumnRenamed(
+        "clli_query", "_q")
+    return rows.join(latest, (rows["clli_query"] == latest["_q"]) & (rows[time_col] == latest["_latest"]),
+                     "left_semi")
+
+
+def resolution_drift(rows: DataFrame, time_col: str = "scraped_at") -> DataFrame:
+    """Pairs whose voted locality differs between all rows and the latest scrape alone.
+
+    Re-scraped codes keep their earlier pages in the listing rows; when
+    the latest page alone would vote differently, the resolution rests on
+    stale listings and is worth a review.  A pair present on one side only
+    counts as changed.
+    """
+    pair = ["clli_query", "clli"]
+    full = resolve_rate_centers(rows).select(
+        *pair, F.col("rate_center").alias("all_rate_center"), F.col("confidence").alias("all_confidence"),
+        F.col("n_prefixes").alias("all_n_prefixes"))
+    last = resolve_rate_centers(latest_scrape_rows(rows, time_col)).select(
+        *pair, F.col("rate_center").alias("latest_rate_center"), F.col("confidence").alias("latest_confidence"),
+        F.col("n_prefixes").alias("latest_n_prefixes"))
+    j = full.join(last, pair, "full_outer")
+    return j.filter(~F.col("all_rate_center").eqNullSafe(F.col("latest_rate_center")))

@@ -178,6 +178,11 @@ def codes_per_state_approx(spark: SparkSession, base: str) -> DataFrame:
     return res.codes_per_state_approx(Landing(spark, base).prefix_rows)
 
 
+def resolution_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs whose locality would change if only each code's latest scrape voted."""
+    return res.resolution_drift(Landing(spark, base).prefix_rows)
+
+
 def clli_resolution_table(spark: SparkSession, base: str) -> DataFrame:
     """One audit row per listed switch code."""
     return rel.clli_resolution(_resolved(Landing(spark, base))).select(

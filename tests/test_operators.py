@@ -272,3 +272,17 @@ def test_code_list_file_keeps_first_line_order(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert first == ["DLLSTXAA", "FTWOTXBB", "ELPSTXCC", "C0000000", "C0000001"]
     assert last == "ZZZZTXZZ"
+
+
+def test_resolution_drift_flags_stale_votes(spark):
+    # Made-up scrapes: code A re-scraped with a new winner, code B re-scraped unchanged.
+    rows = spark.createDataFrame([
+        (1, "DLLSTXAA", "DLLSTXAA", "214-200", "TX", "OLD", "2026-01-01 00:00:00"),
+        (2, "DLLSTXAA", "DLLSTXAA", "214-201", "TX", "OLD", "2026-01-01 00:00:00"),
+        (3, "DLLSTXAA", "DLLSTXAA", "214-202", "TX", "NEW", "2026-03-01 00:00:00"),
+        (4, "PLNOTXBB", "PLNOTXBB", "972-200", "TX", "PLANO", "2026-01-01 00:00:00"),
+        (5, "PLNOTXBB", "PLNOTXBB", "972-200", "TX", "PLANO", "2026-02-01 00:00:00"),
+    ], "row_id long, clli_query string, clli string, npa_nxx string, state string, rate_center string, "
+       "scraped_at string").withColumn("scraped_at", F.to_timestamp("scraped_at"))
+    got = [(r.clli_query, r.all_rate_center, r.latest_rate_center) for r in res.resolution_drift(rows).collect()]
+    assert got == [("DLLSTXAA", "OLD", "NEW")]
