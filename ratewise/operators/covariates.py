@@ -20,13 +20,13 @@ def usable_responses(responses: DataFrame, source: str) -> DataFrame:
     """Per request_key of ``source``: the key and its latest usable response.
 
     Usable: null error, a body, and for JSON sources a body that parses
-    as a JSON object.  Keys with no usable response keep a row with a
-    null ``body``.
+    as JSON (a truncated body does not).  Keys with no usable response
+    keep a row with a null ``body``.
     """
     r = responses.filter(F.col("source") == source)
     ok = F.col("error").isNull() & F.col("body").isNotNull()
     if source in JSON_SOURCES:
-        ok = ok & F.json_object_keys("body").isNotNull()
+        ok = ok & F.try_parse_json("body").isNotNull()
     order = F.struct(F.col("fetched_at"), F.col("response_id"))
     return r.groupBy("request_key").agg(
         F.max_by(F.when(ok, F.col("body")), F.when(ok, order)).alias("body")

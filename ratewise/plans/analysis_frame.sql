@@ -365,7 +365,7 @@ centers AS (
   WITH r AS (
     SELECT request_key, response_id, fetched_at, body,
            error IS NULL AND body IS NOT NULL
-           AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS ok
+           AND json_valid(body) AS ok
     FROM point_responses WHERE source = 'flood'
   ), k AS (
     SELECT request_key, arg_max(body, (fetched_at, response_id)) FILTER (WHERE ok) AS body
@@ -393,7 +393,7 @@ centers AS (
   WITH r AS (
     SELECT request_key, response_id, fetched_at, body,
            error IS NULL AND body IS NOT NULL
-           AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS ok
+           AND json_valid(body) AS ok
     FROM point_responses WHERE source = 'soil'
   ), k AS (
     SELECT request_key, arg_max(body, (fetched_at, response_id)) FILTER (WHERE ok) AS body
