@@ -30,13 +30,17 @@ def latest_page_per_query(pages: DataFrame) -> DataFrame:
 
 
 def latest_usable_pages(pages: DataFrame) -> DataFrame:
-    """The pages chosen by ``latest_page_per_query`` with their html."""
-    chosen = latest_page_per_query(pages).filter(F.col("page_id").isNotNull()).select(
-        F.col("page_id").alias("chosen_id"), F.col("clli_query").alias("q")
-    )
-    return pages.join(chosen, pages["page_id"] == chosen["chosen_id"], "inner").select(
-        "page_id", F.col("q").alias("clli_query"), "fetched_at", "html"
+    """The page chosen per query (latest usable fetch) with its html, in one pass.
+
+    ``max_by`` keeps only the best page of each query within every task
+    before the shuffle, so the html travels once for the chosen pages
+    instead of joining all pages back to the chosen ids.
+    """
+    best = pages.filter(usable_page()).groupBy(query_key().alias("clli_query")).agg(
+        F.max_by(F.struct("page_id", "fetched_at", "html"), F.struct("fetched_at", "page_id")).alias("p")
     )
+    return best.select(F.col("p.page_id").alias("page_id"), "clli_query",
+                       F.col("p.fetched_at").alias("fetched_at"), F.col("p.html").alias("html"))
 
 
 def parse_result_pages(pages: DataFrame) -> DataFrame:
