@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import flood_rank, rnd, to_double
+from ..functions.joins import broadcast_if_small
 
 JSON_SOURCES = ("flood", "soil")
 
@@ -250,7 +251,8 @@ def raster_cells(tiles: DataFrame) -> DataFrame:
     ).select("tile_ord", "idx", "value")
 
 
-def raster_sample(points: DataFrame, tiles: DataFrame, cells: DataFrame | None = None) -> DataFrame:
+def raster_sample(points: DataFrame, tiles: DataFrame, cells: DataFrame | None = None,
+                  max_tiles: int = 100_000) -> DataFrame:
     """Map-unit key under each point from overlapping key tiles.
 
     Tiles are tried by ascending ``tile_ord``; bounds are inclusive, the
@@ -263,10 +265,10 @@ def raster_sample(points: DataFrame, tiles: DataFrame, cells: DataFrame | None =
     cells = raster_cells(tiles) if cells is None else cells
     pts = points.select("lat", "lon").filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).distinct()
     # Tile bounds are one row per tile (a raster release has a bounded
-    # number of tiles, without their cells), so the range join broadcasts
-    # them and never shuffles the points.
+    # number of tiles, without their cells), so once their size is checked
+    # the range join broadcasts them and never shuffles the points.
     cand = pts.join(
-        F.broadcast(bounds),
+        broadcast_if_small(bounds, max_tiles),
         (pts["lon"] >= bounds["left"]) & (pts["lon"] <= bounds["right"])
         & (pts["lat"] >= bounds["bottom"]) & (pts["lat"] <= bounds["top"]),
         "inner",

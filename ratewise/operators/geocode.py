@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import non_place, rnd, strip_ws
 from ..functions.fuzzy import weighted_ratio_col
+from ..functions.joins import broadcast_if_small
 from .gazetteer import with_match_keys
 
 GEO_COLUMNS = ["lat", "lon", "place_name", "geoid", "land_area_sqkm"]
@@ -107,18 +108,22 @@ def fuzzy_candidates(leftovers: DataFrame, gaz: DataFrame, scorer=weighted_ratio
     ).select("state", "expanded", F.col("best.f_hit").alias("f_hit"), F.col("best.score").alias("f_score"))
 
 
-def _pairs(rows: DataFrame, gaz: DataFrame, wanted) -> DataFrame:
+def _pairs(rows: DataFrame, gaz: DataFrame, wanted, max_candidates: int = 200_000) -> DataFrame:
     """Rows paired with every candidate name of their state where ``wanted`` holds.
 
     The candidate side is the gazetteer, one row per (state, name): a
     national place list of a few tens of thousands of rows whatever the
-    size of the listings, so it is broadcast.  Rows where ``wanted`` is
+    size of the listings, so it is broadcast once its size is checked
+    (up to ``max_candidates`` rows).  Rows where ``wanted`` is
     false keep one row with a null ``f_hit``.  Scoring costs far more per
     pair than producing it, and the rows usually arrive in a few
     partitions after the small shuffle that made them distinct, so the
     pairs are spread round-robin over the shuffle partitions first.
     """
-    cands = F.broadcast(_first_by_key(gaz, "norm").select(F.col("state").alias("c_state"), F.col("hit").alias("f_hit")))
+    cands = broadcast_if_small(
+        _first_by_key(gaz, "norm").select(F.col("state").alias("c_state"), F.col("hit").alias("f_hit")),
+        max_candidates,
+    )
     pairs = rows.join(cands, (rows["state"] == cands["c_state"]) & wanted, "left").drop("c_state")
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return pairs.repartition(n)
