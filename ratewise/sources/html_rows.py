@@ -55,6 +55,9 @@ class _TableExtractor(HTMLParser):
         return set()
 
     def _close_cell(self) -> None:
+        if self.link_text is not None and not self.link_done:
+            # A link left open ends with its cell, as in a browser.
+            self.cell_link = "".join(self.link_text)
         if self.cell is not None and self.row is not None:
             self.row.append("".join(self.cell))
             self._row_links.append(self.cell_link)

@@ -73,3 +73,10 @@ def test_pages_without_results_are_misses(spark):
     latest = {r.clli_query: (r.page_id, r.attempts, r.failed) for r in pg.latest_page_per_query(pages).collect()}
     assert latest["DLLSTXAA"] == (1, 2, 0)
     assert latest["FRSCTXAB"] == (None, 1, 1)
+
+
+def test_unclosed_link_ends_with_its_cell():
+    cells = list(CELLS)
+    cells[7] = 'see <a href="/z">GRLDTXAA'
+    r = extract_rows(f"<table class=resultstable>{HEAD}{_row(cells)}</table>")[0]
+    assert r[7] == "GRLDTXAA"
