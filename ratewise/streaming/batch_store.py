@@ -42,6 +42,13 @@ class BatchStore:
             log = log.filter(F.col("batch_id") < before)
         return log.agg(F.max("batch_id")).first()[0]
 
+    def committed(self) -> list[int]:
+        """Committed batch ids, ascending (one small row per batch)."""
+        log = self._commits()
+        if log is None:
+            return []
+        return [r[0] for r in log.select("batch_id").distinct().orderBy("batch_id").collect()]
+
     def read(self, name: str, version: int | None, schema: StructType | str) -> DataFrame:
         """Table ``name`` at ``version``; an empty table of ``schema`` before the first."""
         if version is None:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.pages import query_key, resolve_chosen_pages, usable_page
+from ..sources.html_rows import PARSED_SCHEMA, parse_pages
 from ..operators.resolve import candidate_votes, merge_candidates, resolve_candidates
 from .batch_store import BatchStore
 
@@ -98,8 +99,12 @@ def start_prefix_resolution(spark: SparkSession, source_path: str, out_root: str
                   checkpoint, available_now, interval)
 
 
-def page_batch_upsert(store: BatchStore):
-    """foreachBatch handler: re-resolve queries that received a newer usable page."""
+def page_batch_upsert(store: BatchStore, keep_raw: bool = False):
+    """foreachBatch handler: re-resolve queries that received a newer usable page.
+
+    With ``keep_raw`` the listing rows extracted from those pages are
+    also written, once per batch, for ``raw_rows`` to read.
+    """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         prev = store.last_committed(before=batch_id)
@@ -118,6 +123,8 @@ def page_batch_upsert(store: BatchStore):
         store.write("chosen", batch_id, chosen_prev.join(newer.select("clli_query"), "clli_query", "left_anti")
                     .unionByName(newer))
         pages = usable.join(newer.select("page_id"), "page_id", "left_semi")
+        if keep_raw:
+            store.write("raw", batch_id, parse_pages(pages))
         fresh = resolve_chosen_pages(pages)
         res_prev = store.read("resolved", prev, RESOLVED_SCHEMA)
         store.write("resolved", batch_id, res_prev.join(newer.select("clli_query"), "clli_query", "left_anti")
@@ -130,13 +137,22 @@ def page_batch_upsert(store: BatchStore):
 
 def start_page_resolution(spark: SparkSession, source_path: str, out_root: str, checkpoint: str,
                           max_files_per_trigger: int | None = None, available_now: bool = True,
-                          interval: str = "1 minute") -> StreamingQuery:
+                          interval: str = "1 minute", keep_raw: bool = False) -> StreamingQuery:
     """Stream landed pages from ``source_path`` into a resolved table with miss rows."""
     store = BatchStore(spark, out_root)
-    return _start(_source(spark, source_path, max_files_per_trigger), page_batch_upsert(store),
+    return _start(_source(spark, source_path, max_files_per_trigger), page_batch_upsert(store, keep_raw),
                   checkpoint, available_now, interval)
 
 
+def raw_rows(spark: SparkSession, out_root: str) -> DataFrame:
+    """Listing rows extracted by every committed batch of a page stream run with ``keep_raw``."""
+    store = BatchStore(spark, out_root)
+    committed = store.committed()
+    if not committed:
+        return spark.createDataFrame([], PARSED_SCHEMA)
+    return spark.read.parquet(*[store.path("raw", v) for v in committed])
+
+
 def resolved_table(spark: SparkSession, out_root: str) -> DataFrame:
     """The latest committed resolved table of a streaming resolution."""
     return BatchStore(spark, out_root).latest("resolved", RESOLVED_SCHEMA)

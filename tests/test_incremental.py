@@ -13,7 +13,9 @@ from ratewise.operators.pages import resolve_pages
 from ratewise.operators.resolve import resolve_rate_centers
 from ratewise.plans import pipeline
 from ratewise.sources.gazetteer_files import read_gazetteer_files, typed_gazetteer
-from ratewise.streaming.resolution import resolved_table, start_page_resolution, start_prefix_resolution
+from ratewise.operators.pages import latest_usable_pages
+from ratewise.sources.html_rows import parse_pages
+from ratewise.streaming.resolution import raw_rows, resolved_table, start_page_resolution, start_prefix_resolution
 
 RESOLVED = ["clli_query", "clli", "state", "rate_center", "resolution_method", "confidence", "n_prefixes"]
 
@@ -57,8 +59,12 @@ def test_page_stream_late_pages_equal_batch(spark, sf0001, scratch):
     older = pages.filter(F.col("page_id") % 2 == 1)
     newest.write.parquet(f"{src}/landed=1")
     older.repartition(3).write.parquet(f"{src}/landed=2")
-    start_page_resolution(spark, src, out, ck, max_files_per_trigger=1).awaitTermination()
+    start_page_resolution(spark, src, out, ck, max_files_per_trigger=1, keep_raw=True).awaitTermination()
     _same(resolved_table(spark, out), resolve_pages(pages), RESOLVED)
+    # Raw rows hold every row of each query's final page (and of pages it replaced).
+    kept = raw_rows(spark, out).select("page_id", "row_no")
+    final = parse_pages(latest_usable_pages(pages)).select("page_id", "row_no")
+    assert final.exceptAll(kept).count() == 0
 
 
 def test_lookup_table_appends_only_unseen_keys(spark, sf0001):
