@@ -178,6 +178,28 @@ def geocode(centers: DataFrame, gaz: DataFrame, min_score: float = 85.0, scorer=
     )
 
 
+def fuzzy_candidates_topk(centers: DataFrame, gaz: DataFrame, k: int = 3, scorer=weighted_ratio_col) -> DataFrame:
+    """The ``k`` best in-state candidates of every locality left after the exact cascade.
+
+    One row per (locality, rank): candidate name key, place, geoid and
+    score (1 decimal), best first, equal scores by smallest geoid.  The
+    ranking is a window per locality limited to ``k`` rows, which Spark
+    applies within each task before the shuffle; a group holds one
+    state's candidate names, reference data of bounded size.
+    """
+    c = exact_cascade(centers, gaz).filter(F.col("geo_match_method") == "needs_fuzzy")
+    pairs = _pairs(c.select("state", "rate_center", "expanded"), gaz, F.lit(True))
+    scored = pairs.filter(F.col("f_hit").isNotNull()).withColumn(
+        "score", scorer(F.col("expanded"), F.col("f_hit.norm")))
+    w = Window.partitionBy("state", "rate_center").orderBy(F.desc("score"), F.col("f_hit.geoid"))
+    ranked = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return ranked.select(
+        "state", "rate_center", "expanded", F.col("rank").cast("int").alias("rank"),
+        F.col("f_hit.norm").alias("candidate"), F.col("f_hit.place_name").alias("place_name"),
+        F.col("f_hit.geoid").alias("geoid"), rnd(F.col("score"), 1).alias("score"),
+    )
+
+
 def method_profile(geocoded: DataFrame, col: str = "geo_match_method") -> DataFrame:
     """Count and share of rows per value of ``col`` (match method, tier...).
 

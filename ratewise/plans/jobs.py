@@ -267,6 +267,12 @@ def fuzzy_place_match(spark: SparkSession, base: str) -> DataFrame:
     return g.filter(F.col("geo_match_method").isin("fuzzy", "unmatched"))
 
 
+def geocode_candidates_topk(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+    """The k best in-state candidates of every locality the exact cascade left over."""
+    t = Landing(spark, base)
+    return geo.fuzzy_candidates_topk(_resolved(t).select("state", "rate_center"), _gazetteer(t), k)
+
+
 def fuzzy_review_queue(spark: SparkSession, base: str) -> DataFrame:
     """Weakest accepted fuzzy matches and first unmatched localities."""
     return geo.fuzzy_review_queue(geocode_rate_centers(spark, base))

@@ -43,3 +43,24 @@ def test_fuzzy_matches_brute_force(spark, sf0001):
             assert g.geoid == geoid
         else:
             assert g.geoid is None and g.geo_match_candidate is not None
+
+
+def test_topk_candidates_match_brute_force(spark, sf0001):
+    rows = spark.read.parquet(f"{sf0001}/prefix_rows.parquet")
+    centers = resolve_rate_centers(rows).select("state", "rate_center")
+    gaz = gz.prepare_gazetteer(spark.read.parquet(f"{sf0001}/places.parquet"))
+    leftovers = geo.exact_cascade(centers, gaz).filter(F.col("geo_match_method") == "needs_fuzzy") \
+        .select("state", "rate_center", "expanded").collect()
+    candidates: dict[str, dict[str, str]] = {}
+    for r in gaz.select("state", "norm", "geoid").collect():
+        by_norm = candidates.setdefault(r.state, {})
+        if r.norm not in by_norm or r.geoid < by_norm[r.norm]:
+            by_norm[r.norm] = r.geoid
+    want = {}
+    for r in leftovers:
+        scored = sorted((-weighted_ratio(r.expanded, n), g) for n, g in candidates.get(r.state, {}).items())
+        for rank, (neg, g) in enumerate(scored[:3], start=1):
+            want[(r.state, r.rate_center, rank)] = (g, _rnd1(-neg))
+    got = {(r.state, r.rate_center, r.rank): (r.geoid, r.score)
+           for r in geo.fuzzy_candidates_topk(centers, gaz, 3).collect()}
+    assert got == want
