@@ -27,7 +27,6 @@ from ..session import run_path
 from ..sources.job_dates import scan_job_dates
 from ..sources.tables import Landing, materialize
 
-CORE = vocab.SURVEY_PRESETS["core"]
 SURVEY_YEAR = 2023
 LAG_DAYS = 3
 
@@ -52,17 +51,21 @@ class Stages:
     dated: DataFrame | None      # trailing precipitation per job-date entry
     has_survey: bool
     has_covariates: bool
+    measures: list[str]
 
 
 def build_stages(t: Landing, folder: str, reprocess: bool = True, resolved: DataFrame | None = None,
                  fuzzy: bool = False, min_score: float = 85.0, population: bool = False,
-                 counties: bool = True, survey: bool = True, covariates: bool = True) -> Stages:
+                 counties: bool = True, survey: bool = True, covariates: bool = True,
+                 measures: list[str] | None = None) -> Stages:
     """Resolve (or take ``resolved``), geocode and enrich every locality once.
 
     Layers after the match are optional; a layer whose landed input is
     missing is skipped.  Survey fallback to county and state needs the
-    county layer.
+    county layer.  ``measures`` names survey measures or presets (the
+    core preset by default).
     """
+    measures = vocab.resolve_measures(measures)
     if reprocess or resolved is None:
         resolved = res.resolve_rate_centers(t.prefix_rows)
     resolved = materialize(resolved, f"{folder}/resolved")
@@ -78,7 +81,7 @@ def build_stages(t: Landing, folder: str, reprocess: bool = True, resolved: Data
     has_survey = survey and t.exists("survey_responses")
     if has_survey:
         clean = sv.clean_survey_measures(sv.parse_survey_responses(t.survey_responses))
-        loc = sv.attach_survey_tiers(loc, clean, CORE, SURVEY_YEAR, county_fallback=counties)
+        loc = sv.attach_survey_tiers(loc, clean, measures, SURVEY_YEAR, county_fallback=counties)
     has_cov = covariates and t.exists("point_responses")
     dated = None
     if has_cov:
@@ -99,7 +102,7 @@ def build_stages(t: Landing, folder: str, reprocess: bool = True, resolved: Data
                                     key="entry_id", lag=LAG_DAYS)
         dated = materialize(dated.select("entry_id", "state", "rate_center", "job_date", "lat", "lon",
                                          "precip_jobday_mm", f"precip_{LAG_DAYS}d_sum_mm"), f"{folder}/dated")
-    return Stages(resolved, loc, dated, has_survey, has_cov)
+    return Stages(resolved, loc, dated, has_survey, has_cov, measures)
 
 
 def wide_frame(stages: Stages) -> DataFrame:
@@ -113,7 +116,7 @@ def split_from(stages: Stages, folder: str, counties: DataFrame | None,
                survey_responses: DataFrame | None) -> dict[str, DataFrame]:
     """The keyed tables of one run, from representatives computed once."""
     wide = wide_frame(stages)
-    measure_cols = sv.measure_columns(CORE) if stages.has_survey else []
+    measure_cols = sv.measure_columns(stages.measures) if stages.has_survey else []
     rep_cols = rel.present(wide, _unique(DIMENSION_COLUMNS + GEOGRAPHY_COLUMNS + measure_cols
                                          + (SOIL_COLUMNS if stages.has_covariates else [])))
     reps = materialize(rel.representatives(wide, rep_cols), f"{folder}/representatives")
@@ -137,7 +140,7 @@ def split_from(stages: Stages, folder: str, counties: DataFrame | None,
     if counties is not None and survey_responses is not None:
         clean = sv.clean_survey_measures(sv.parse_survey_responses(survey_responses))
         present_states = stages.resolved.select(state_fips("state").alias("state_geoid"))
-        cm = sv.county_measures(clean, present_states, CORE, SURVEY_YEAR)
+        cm = sv.county_measures(clean, present_states, stages.measures, SURVEY_YEAR)
         tables["enrich_county"] = sv.county_dimension(sv.county_land_area(cm, counties))
     return tables
 
@@ -192,7 +195,7 @@ def layered_enrichment(spark: SparkSession, base: str, out_dir: str | None = Non
                        population: bool = True, counties: bool = True, survey: bool = True,
                        covariates: bool = True, split: bool = True, reprocess: bool = True,
                        resolved_path: str | None = None, min_score: float = 85.0,
-                       prefix: str = "") -> DataFrame:
+                       prefix: str = "", measures: list[str] | None = None) -> DataFrame:
     """The enrichment run: match, then optional population, county, survey,
     covariate and split layers, returning the enriched wide table.
 
@@ -208,7 +211,7 @@ def layered_enrichment(spark: SparkSession, base: str, out_dir: str | None = Non
     given = None if reprocess else spark.read.parquet(resolved_path)
     stages = build_stages(t, f"{folder}/stages", reprocess=reprocess, resolved=given, fuzzy=True,
                           min_score=min_score, population=population, counties=counties,
-                          survey=survey, covariates=covariates)
+                          survey=survey, covariates=covariates, measures=measures)
     if reprocess:
         stages.resolved.write.mode("overwrite").parquet(f"{out_dir}/resolved")
     wide = wide_frame(stages)

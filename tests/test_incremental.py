@@ -153,3 +153,13 @@ def test_csv_tables_round_trip(spark, sf0001, scratch):
     nulled = spark.read.parquet(f"{sf0001}/prefix_rows.parquet").select(
         "row_id", *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in raw.columns])
     _same(got, resolve_rate_centers(nulled), RESOLVED)
+
+
+def test_layered_enrichment_with_chosen_measures(spark, sf0001, scratch):
+    wide = pipeline.layered_enrichment(spark, sf0001, out_dir=f"{scratch}/out", covariates=False,
+                                       split=False, measures=["housing", "population"])
+    for col in ("median_home_value", "median_gross_rent_moe_ratio", "geo_level", "county_geoid"):
+        assert col in wide.columns
+    assert "pct_broadband" not in wide.columns
+    resolved = spark.read.parquet(f"{scratch}/out/resolved")
+    assert wide.count() == resolved.count()
