@@ -407,6 +407,23 @@ def flood_point_in_polygon(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def flood_source_agreement(spark: SparkSession, base: str) -> DataFrame:
+    """Localities per (polygon hazard rank, landed service hazard rank) pair.
+
+    Both ranks describe the same geocoded point: one from the mapped
+    hazard polygons, one from the landed flood-service answers.  The
+    diagonal is agreement; the rest shows where the two sources differ.
+    """
+    t = Landing(spark, base)
+    g = _geocoded_exact(t)
+    pts = _points(g).select("state", "rate_center", "lat", "lon")
+    poly = cov.flood_polygon_join(pts, t.flood_polygons).select(
+        "state", "rate_center", F.col("flood_risk_ord").alias("polygon_rank"))
+    svc = _point_covariates(t, g).select("state", "rate_center", F.col("flood_risk_ord").alias("service_rank"))
+    both = poly.join(svc, ["state", "rate_center"], "left")
+    return both.groupBy("polygon_rank", "service_rank").agg(F.count(F.lit(1)).alias("localities"))
+
+
 def soil_raster_sample(spark: SparkSession, base: str) -> DataFrame:
     """Map-unit key under each geocoded point."""
     t = Landing(spark, base)
