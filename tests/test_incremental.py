@@ -163,3 +163,16 @@ def test_layered_enrichment_with_chosen_measures(spark, sf0001, scratch):
     assert "pct_broadband" not in wide.columns
     resolved = spark.read.parquet(f"{scratch}/out/resolved")
     assert wide.count() == resolved.count()
+
+
+def test_replayed_batch_overwrites_its_own_version(spark, sf0001, scratch):
+    from ratewise.streaming.batch_store import BatchStore
+    from ratewise.streaming.resolution import prefix_batch_upsert
+    rows = spark.read.parquet(f"{sf0001}/prefix_rows.parquet")
+    store = BatchStore(spark, f"{scratch}/out")
+    upsert = prefix_batch_upsert(store)
+    first, second = rows.filter("row_id % 2 = 0"), rows.filter("row_id % 2 = 1")
+    upsert(first, 0)
+    upsert(second, 1)
+    upsert(second, 1)  # the same batch delivered again after a failure
+    _same(resolved_table(spark, f"{scratch}/out"), resolve_rate_centers(rows), RESOLVED)
