@@ -176,3 +176,15 @@ def test_replayed_batch_overwrites_its_own_version(spark, sf0001, scratch):
     upsert(second, 1)
     upsert(second, 1)  # the same batch delivered again after a failure
     _same(resolved_table(spark, f"{scratch}/out"), resolve_rate_centers(rows), RESOLVED)
+
+
+def test_plain_gazetteer_text_with_sniffed_delimiter(spark, scratch):
+    from ratewise.sources.gazetteer_files import read_gazetteer_text, typed_gazetteer
+    # Invented places; Latin-1 bytes for the accented name.
+    path = f"{scratch}/gaz.txt"
+    with open(path, "wb") as f:
+        f.write("GEOID\tUSPS\tNAME\tALAND\tINTPTLAT\tINTPTLONG \n0100124\tAL\tAbbeville city\t40.5\t31.5\t-85.2\n"
+                "7200001\tPR\tAñasco\t\t18.2\t-67.1\n".encode("latin-1"))
+    got = {r.geoid: r for r in typed_gazetteer(read_gazetteer_text(spark, path)).collect()}
+    assert got["0100124"].intptlong == -85.2 and got["0100124"].aland == 40.5
+    assert got["7200001"].name == "Añasco" and got["7200001"].aland is None
