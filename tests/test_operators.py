@@ -286,3 +286,18 @@ def test_resolution_drift_flags_stale_votes(spark):
        "scraped_at string").withColumn("scraped_at", F.to_timestamp("scraped_at"))
     got = [(r.clli_query, r.all_rate_center, r.latest_rate_center) for r in res.resolution_drift(rows).collect()]
     assert got == [("DLLSTXAA", "OLD", "NEW")]
+
+
+def test_job_date_csv_requires_columns_and_parses_strictly(spark, scratch):
+    from ratewise.sources.job_dates import read_job_dates_csv, scan_job_dates
+    good, bad = f"{scratch}/jobs.csv", f"{scratch}/nojobs.csv"
+    with open(good, "w") as f:
+        f.write("state,rate_center,job_date\ntx,DALLAS,2024-02-29\nTX,DALLAS,2023-02-29\nTX,PLANO,2024-6-2\nTX,PLANO,2024-06-02\n")
+    with open(bad, "w") as f:
+        f.write("state,rate_center\nTX,DALLAS\n")
+    rows = scan_job_dates(read_job_dates_csv(spark, good)).orderBy("job_date").collect()
+    assert [r.state for r in rows] == ["TX"] * 4
+    assert [str(r.job_day) if r.job_day else None for r in rows] == [None, "2024-02-29", "2024-06-02", None]
+    assert len({r.entry_id for r in rows}) == 4
+    with pytest.raises(ValueError, match="job_date"):
+        read_job_dates_csv(spark, bad)
