@@ -105,6 +105,8 @@ def document_personal_data(spark: SparkSession, base: str) -> DataFrame:
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     strict = F.filter("spans", lambda s: s["strict"])
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["strict"] & (s["kind"] == k))).cast("long").alias(f"n_{kind}")
-              for kind in personal_data.KINDS]
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["strict"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
+    counts = [number(kind) for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(written(strict), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
