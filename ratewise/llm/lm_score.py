@@ -19,12 +19,15 @@ are scored as one document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import run_path
+from ..sources.tables import materialize
 from .words import WORD, text_of, word_array
 
 BACKOFF = 0.4
@@ -38,18 +41,22 @@ _SHIFT = 32
 
 def vocabulary(docs: DataFrame, text_col: str = "text") -> tuple[dict[str, int], np.ndarray]:
     """Ids of the most frequent words, from 1 in order of frequency, and the count of each id; 0 is any other word."""
-    counts = docs.select(F.explode(word_array(text_of(text_col))).alias("word")).groupBy("word").count()
-    ranked = F.struct((-F.col("count")).alias("order"), "word")
-    found = counts.agg(F.sum("count").alias("total")).first()["total"] or 0
-    top = counts.where(F.length("word") <= LONGEST).orderBy(ranked).limit(VOCABULARY).collect()
+    words = docs.select(F.explode(word_array(text_of(text_col))).alias("word")).groupBy("word").count()
+    counts = materialize(words, run_path(docs.sparkSession, "word-counts"))
+    # Bands of similar counts tell from which count on the vocabulary is full, so tasks return few other words.
+    bands = counts.groupBy(F.floor(8 * F.log2("count")).alias("band")).agg(
+        F.count_if(F.length("word") <= LONGEST).alias("words"), F.sum("count").alias("total"), F.min("count").alias("least")).orderBy(F.desc("band")).collect()
+    reached = np.cumsum([r["words"] for r in bands])
+    least = next((r["least"] for r, n in zip(bands, reached) if n >= VOCABULARY), 1)
+    top = counts.where((F.length("word") <= LONGEST) & (F.col("count") >= least)).orderBy(F.desc("count"), "word").limit(VOCABULARY).collect()
     each = np.array([0, *[r["count"] for r in top]], dtype=np.int64)
-    each[0] = found - each.sum()
+    each[0] = sum(r["total"] for r in bands) - each.sum()
     return {r["word"]: i for i, r in enumerate(top, 1)}, each
 
 
 def word_ids(text: str, ids: dict[str, int]) -> np.ndarray:
     words = WORD.findall(text)
-    return np.fromiter((ids.get(w, 0) for w in words), dtype=np.int64, count=len(words))
+    return np.fromiter(map(ids.get, words, repeat(0)), dtype=np.int64, count=len(words))
 
 
 def common_pairs(docs: DataFrame, shared, text_col: str = "text") -> np.ndarray:
