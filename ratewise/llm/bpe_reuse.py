@@ -14,6 +14,7 @@ independent: repeated ids give repeated rows.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 
@@ -29,6 +30,9 @@ WINDOW, MEAN_CHUNK = 16, 512
 #: Entries at which a worker's caches start anew.
 CHUNK_ENTRIES, UNIT_ENTRIES = 20_000, 300_000
 
+#: Rows whose ids and decoded texts are held in memory together.
+ROWS_AT_ONCE = 500
+
 #: The units that the tokenizer encodes one by one, as its own split pattern finds them in lower-case Latin-1 text.
 _LETTER, _NUMBER = "a-zªµºß-öø-ÿ", "0-9²³¹¼-¾"
 UNIT = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTER}]+|[{_NUMBER}]|[^ \t\n\x0b\x0c\r{_LETTER}{_NUMBER}]+")
@@ -70,7 +74,12 @@ class ReusingEncoder:
     """Ids (little-endian unsigned 32-bit) and decoded text of whole texts."""
 
     def __init__(self, tokenizer):
+        from tokenizers.pre_tokenizers import ByteLevel
+
         self.tokenizer, self.model = tokenizer, tokenizer.model
+        # The characters that stand for the bytes of each Latin-1 character in the vocabulary.
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.alphabet = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(256)}
         self.units: dict[str, tuple[bytes, str]] = {}
         self.chunks: dict[str, tuple[bytes, str]] = {}
 
@@ -82,12 +91,10 @@ class ReusingEncoder:
             if len(cache) + len(new) > UNIT_ENTRIES:
                 cache.clear()
                 new = list(set(parts))
-            # Final units in ASCII need no normalising or splitting, only the merges.
-            short = [u for u in new if final and u.isascii()]
-            rest = [u for u in new if not (final and u.isascii())]
-            new = short + rest
-            ids = [[t.id for t in self.model.tokenize(u)] for u in short]
-            ids += [e.ids for e in self.tokenizer.encode_batch(rest, add_special_tokens=False)] if rest else []
+            if final:  # these need no normalising or splitting, only the merges
+                ids = [[t.id for t in self.model.tokenize(u.translate(self.alphabet))] for u in new]
+            else:
+                ids = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
             decoded = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
             cache.update((u, (np.array(i, "<u4").tobytes(), t + " " if i else "")) for u, i, t in zip(new, ids, decoded))
         found = [cache[u] for u in parts]
@@ -130,12 +137,15 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         tokenizer = Tokenizer.from_str(shared.value)
         tokenizer.no_padding()
         tokenizer.no_truncation()
         encoder = ReusingEncoder(tokenizer)
         for texts in batches:
-            yield pd.DataFrame([encoder.encode(t) for t in texts], columns=["ids", "decoded"])
+            for first in range(0, len(texts), ROWS_AT_ONCE):
+                part = texts.iloc[first : first + ROWS_AT_ONCE]
+                yield pd.DataFrame([encoder.encode(t) for t in part], columns=["ids", "decoded"])
 
     encoded = F.pandas_udf(encode, "ids binary, decoded string")
     return docs.select(F.col(id_col).alias("doc_id"), encoded(text_of(text_col)).alias("e")).select("doc_id", "e.ids", "e.decoded")
