@@ -88,7 +88,7 @@ class LanguageModels:
     def __init__(self, texts: dict[str, list[str]]):
         self.languages = sorted(texts)
         self.limits = np.full(len(self.languages), np.inf)
-        seen = [self._positions(texts[language]) for language in self.languages]
+        seen = [self._counted(texts[language]) for language in self.languages]
         self.floor = -np.log(1 + len(np.unique(np.concatenate([s[1][0] for s in seen]))))
         self.levels: list[Level] = []
         below = None
@@ -97,12 +97,23 @@ class LanguageModels:
             self.levels.append(below)
 
     @staticmethod
-    def _positions(texts: list[str]) -> list[np.ndarray]:
-        """Per order: (n-gram, context, n-gram without its first character) of every position, as rows."""
-        coded = [letter_codes(t) for t in texts]
-        grams = [np.concatenate(x) for x in zip(*[_hashes(c) for c in coded])]
-        contexts = [np.concatenate(x) for x in zip(*[_contexts(c) for c in coded])]
-        return [np.stack([grams[k], contexts[k], grams[max(k - 1, 0)]]) for k in range(ORDER + 1)]
+    def _counted(texts: list[str]) -> list[np.ndarray]:
+        """Per order: columns (n-gram, context, n-gram without its first character, occurrences)."""
+        parts: list[list[np.ndarray]] = [[] for _ in range(ORDER + 1)]
+        for text in texts:
+            codes = letter_codes(text)
+            grams, contexts = _hashes(codes), _contexts(codes)
+            for k in range(1, ORDER + 1):
+                found, first, n = np.unique(grams[k], return_index=True, return_counts=True)
+                parts[k].append(np.stack([found, contexts[k][first], grams[k - 1][first], n.astype(np.uint64)]))
+        out = [np.zeros((4, 0), np.uint64)]
+        for part in parts[1:]:
+            every = np.concatenate(part, axis=1)
+            _, first, at = np.unique(every[0], return_index=True, return_inverse=True)
+            merged = every[:, first]
+            merged[3] = np.bincount(at, every[3].astype(float)).astype(np.uint64)
+            out.append(merged)
+        return out
 
     def _level(self, k: int, seen: list[list[np.ndarray]], below: Level | None) -> Level:
         every = np.concatenate([s[k] for s in seen], axis=1)
@@ -113,10 +124,9 @@ class LanguageModels:
         log_p, log_backoff = np.empty((len(grams), len(seen))), np.empty((len(contexts), len(seen)))
         for column, s in enumerate(seen):
             if k == ORDER:
-                found, n = np.unique(s[k][0], return_counts=True)
+                found, n = s[k][0], s[k][3]
             else:  # in how many different longer n-grams it occurs
-                _, one = np.unique(s[k + 1][0], return_index=True)
-                found, n = np.unique(s[k + 1][2][one], return_counts=True)
+                found, n = np.unique(s[k + 1][2], return_counts=True)
             counts = np.zeros(len(grams))
             counts[np.searchsorted(grams, found)] = n
             total = np.bincount(at, counts, len(contexts))
