@@ -141,8 +141,9 @@ class SourceMix:
 
     def taken(self) -> DataFrame:
         """Per document: doc_id, source, size, source_size, target, taken (words in the mix, repeats counted)."""
+        # The slots grow out of a small table, so their size must not be guessed from it: merge, not broadcast.
         times = self.slots.groupBy("key", "block").agg(F.count("*").alias("times"))
-        words = (_pieces(self.sized, self.plan.block_words).join(times, ["key", "block"])
+        words = (_pieces(self.sized, self.plan.block_words).join(times.hint("merge"), ["key", "block"])
                  .groupBy("key", "doc_id").agg(F.sum(F.col("words") * F.col("times")).alias("taken")))
         none = F.lit(0).cast("long")
         both = self.sized.select("key", "doc_id", "size", none.alias("taken")).unionByName(
