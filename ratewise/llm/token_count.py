@@ -26,9 +26,10 @@ from .words import text_of
 PRE_TOKEN = re.compile(r"\n[^ \n]*| +[^ \n]*")
 SPACE_SIGN = "▁"
 
-#: Pre-tokens in the broadcast table, and those that its sketches track; both bound memory only, never results.
-FREQUENT, TRACKED = 20_000, 100_000
-#: Longer words are left to the worker caches, so the table stays below FREQUENT * (LONGEST + overhead) bytes.
+#: Words are dealt into groups; each has so many words in the broadcast table, and its sketches track so many.
+#: Both bound memory only, never results.
+GROUPS, FREQUENT, TRACKED = 64, 200, 1000
+#: Longer words are left to the worker caches, so the table stays below GROUPS * FREQUENT * (LONGEST + overhead) bytes.
 LONGEST = 40
 #: Entries at which a worker's cache starts anew.
 CACHE_ENTRIES = 300_000
@@ -55,7 +56,8 @@ def frequent_words(docs: DataFrame, text_col: str = "text") -> list[str]:
     """The most frequent words between spaces, from sketches that tasks build and merge."""
     words = docs.select(F.explode(F.split(text_of(text_col), "[ \n]")).alias("word")).where(
         F.length("word").between(1, LONGEST))
-    top = words.agg(F.expr(f"approx_top_k(word, {FREQUENT}, {TRACKED})").alias("top")).select(F.explode("top.item").alias("word"))
+    top = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(GROUPS)).alias("group")).agg(
+        F.expr(f"approx_top_k(word, {FREQUENT}, {TRACKED})").alias("top")).select(F.explode("top.item").alias("word"))
     return [r.word for r in top.collect()]
 
 
