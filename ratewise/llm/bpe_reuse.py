@@ -28,7 +28,7 @@ from .words import text_of
 #: Characters that a cut depends on, and the mean length of chunks (a power of two).
 WINDOW, MEAN_CHUNK = 16, 512
 #: Entries at which a worker's caches start anew.
-CHUNK_ENTRIES, UNIT_ENTRIES = 20_000, 300_000
+CHUNK_ENTRIES, UNIT_ENTRIES = 10_000, 200_000
 
 #: Rows whose ids and decoded texts are held in memory together.
 ROWS_AT_ONCE = 500
