@@ -21,7 +21,7 @@ from ratewise.sources.tables import materialize, read_table
 def identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones show; text that fits none of them goes."""
     models = language_id.fit_languages(docs)
-    found = docs.withColumn("_language", language_id.language_of(docs, models, F.col("text")))
+    found = docs.withColumn("_language", language_id.language_of(models, F.col("text")))
     return found.where(~F.col("_language.rejected")).select(*docs.columns)
 
 

@@ -86,7 +86,7 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     models = language_id.fit_languages(docs.where(~held_out))
-    found = docs.select("doc_id", held_out.alias("held_out"), language_id.language_of(docs, models, F.col("text")).alias("l"))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_id.language_of(models, F.col("text")).alias("l"))
     return found.select("doc_id", "held_out", F.col("l.lang").alias("lang_pred"), "l.score", "l.rejected")
 
 

@@ -197,16 +197,15 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return models
 
 
-def language_of(docs: DataFrame, models: LanguageModels | None, text: Column) -> Column:
+def language_of(models: LanguageModels | None, text: Column) -> Column:
     """A struct (lang, score, rejected) for each text."""
     nothing = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
     if models is None:
         return nothing
-    shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([shared.value.predict(t) if t else (UNDETERMINED, 0.0, True) for t in texts],
+            yield pd.DataFrame([models.predict(t) if t else (UNDETERMINED, 0.0, True) for t in texts],
                                columns=["lang", "score", "rejected"])
 
     predicted = F.pandas_udf(predict, "lang string, score double, rejected boolean")

@@ -204,8 +204,11 @@ def fit_trees(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
 
     spark: SparkSession = docs.sparkSession
     text = F.col(text_col)
-    drawn = docs.where(text.rlike("[0-9@]") & (F.octet_length(text) <= SAMPLE_BYTES)).select(
-        F.xxhash64(F.col(id_col)).alias("draw"), text.alias("text")).orderBy("draw", "text").limit(SAMPLE_DOCS)
+    rows = docs.where(text.rlike("[0-9@]") & (F.octet_length(text) <= SAMPLE_BYTES)).select(
+        F.xxhash64(F.col(id_col)).alias("draw"), text.alias("text"))
+    # The draw is decided on the hashes alone, so that tasks return no texts beyond the sample.
+    last = rows.select("draw").orderBy("draw").limit(SAMPLE_DOCS).agg(F.max("draw")).first()[0]
+    drawn = rows.where(F.col("draw") <= F.lit(last)).orderBy("draw", "text").limit(SAMPLE_DOCS)
     rows, labels = examples([r["text"] for r in drawn.collect()])
     held = np.arange(len(labels)) % 4 == 0
     if len(set(labels[~held])) < 2:
@@ -233,11 +236,7 @@ def added_spans(text: str, strict: list[Span], trees: Trees) -> list[Span]:
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", trees: Trees | None = None) -> DataFrame:
     """doc_id and spans: array of (kind, start, end, strict) in code points, by kind and position."""
-    shared = docs.sparkSession.sparkContext.broadcast(trees)
-
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        trees = shared.value
-
         def one(text: str) -> list[dict]:
             strict = strict_spans(text)
             every = [(s, True) for s in strict] + [(s, False) for s in (added_spans(text, strict, trees) if trees else [])]

@@ -60,7 +60,7 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
+def fingerprints(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     def each(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
@@ -105,7 +105,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """doc_id, fingerprint (signed long) and component_id (smallest id reachable over links) of every row."""
     folder = run_path(docs.sparkSession, "simhash")
-    prints = materialize(docs.select(F.col(id_col).alias("doc_id"), fingerprints(docs, text_of(text_col), shingle_words).alias("fp")),
+    prints = materialize(docs.select(F.col(id_col).alias("doc_id"), fingerprints(text_of(text_col), shingle_words).alias("fp")),
                          f"{folder}/fingerprints")
     entries = materialize(prints.groupBy("fp").agg(F.min("doc_id").alias("id")), f"{folder}/entries")
     reached = connected_components(near_fingerprints(entries.where("id IS NOT NULL"), max_bits), "a", "b")
