@@ -38,15 +38,26 @@ def rnd(c: str | Column, digits: int) -> Column:
     return F.rint(col_of(c) * F.lit(scale)) / F.lit(scale)
 
 
+_NUMBER = r"(?i)^\s*[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?\s*$|^\s*[+-]?inf(inity)?\s*$"
+
+
 def to_double(c: str | Column) -> Column:
-    """Lenient numeric parse: non-numbers and NaN become null."""
-    v = col_of(c).try_cast("double")
-    return F.when(F.isnan(v), F.lit(None).cast("double")).otherwise(v)
+    """Lenient numeric parse of decimal notation: anything else becomes null.
+
+    The cast alone would also take type suffixes (``30f``) and hexadecimal
+    notation for numbers.
+    """
+    v = col_of(c)
+    return F.when(v.cast("string").rlike(_NUMBER), v.try_cast("double"))
+
 
+def is_json(c: str | Column) -> Column:
+    """True when the whole text is one JSON value.
 
-def is_number(c: str | Column) -> Column:
-    """True when the string parses as a finite or infinite number (not NaN)."""
-    return to_double(c).isNotNull()
+    The parser ignores what follows a complete value; as a member of an
+    object the value must be followed by the object's end.
+    """
+    return F.try_parse_json(F.concat(F.lit('{"value":'), col_of(c), F.lit("}"))).isNotNull()
 
 
 def clean_survey_value(c: str | Column) -> Column:
@@ -70,12 +81,15 @@ def code_state(clli: str | Column) -> Column:
 def npa_key(npa_nxx: str | Column) -> Column:
     """Numeric sort key of a prefix: its digit runs as integers; none -> [9999].
 
-    Spark orders arrays element by element with a prefix first, so
-    ``214-200`` sorts before ``214-200-0XXX``.
+    An integer of any length is its number of digits and the digits, without
+    leading zeros.  Spark orders arrays element by element with a prefix
+    first, so ``214-200`` sorts before ``214-200-0XXX``.
     """
+    def integer(digits: Column) -> Column:
+        return F.struct(F.length(digits).alias("length"), digits.alias("digits"))
     runs = F.regexp_extract_all(F.coalesce(col_of(npa_nxx), F.lit("")), F.lit(r"(\d+)"), 1)
-    nums = F.transform(runs, lambda x: x.cast("decimal(38,0)"))
-    return F.when(F.size(nums) > 0, nums).otherwise(F.array(F.lit(9999).cast("decimal(38,0)")))
+    nums = F.transform(runs, lambda x: integer(F.regexp_replace(x, "^0+(?=.)", "")))
+    return F.when(F.size(nums) > 0, nums).otherwise(F.array(integer(F.lit("9999"))))
 
 
 _SUFFIX_RE = r" +(" + "|".join(re.escape(s) for s in vocab.PLACE_SUFFIXES) + r")$"

@@ -101,12 +101,14 @@ def token_set_ratio(a: str, b: str) -> float:
     if common and (not only_a or not only_b):
         return 100.0
     diff_a, diff_b = " ".join(only_a), " ".join(only_b)
-    result = ratio(diff_a, diff_b)
     if not common:
-        return result
+        return ratio(diff_a, diff_b)
     sect = len(" ".join(common))
     with_a = sect + 1 + len(diff_a)
     with_b = sect + 1 + len(diff_b)
+    # The words that differ are compared within both whole strings, shared words included.
+    edits = len(diff_a) + len(diff_b) - 2 * lcs_length(diff_a, diff_b)
+    result = 100.0 * (1 - edits / (with_a + with_b))
     r_a = 100.0 * (1 - (1 + len(diff_a)) / (sect + with_a))
     r_b = 100.0 * (1 - (1 + len(diff_b)) / (sect + with_b))
     return max(result, r_a, r_b)

@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Parts into which the rows of one key are dealt.
+SALTS = 16
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for
-    the reference tables it is meant for.  A larger table gets no hint
-    and joins by shuffle, with adaptive execution splitting skewed keys.
+def join_reference(rows: DataFrame, reference: DataFrame, key: str, reference_key: str, spread_by: Column,
+                   salts: int = SALTS) -> DataFrame:
+    """``rows`` with every reference row of the same key, for keys as few as the states.
+
+    A join on such a key alone would put all rows of a large state into one
+    task.  The rows of a key are dealt into ``salts`` parts by
+    ``spread_by`` and the reference rows are repeated for each part, so the
+    same plan holds at any size of either side.  The rows are few but
+    expensive to pair, so they are dealt over all tasks first.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int")).repartition(tasks)
+    repeated = reference.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return dealt.join(repeated, (dealt[key] == repeated[reference_key]) & (dealt["_salt"] == repeated["_part"])).drop(
+        "_salt", "_part")

@@ -8,11 +8,10 @@ functions on the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import flood_rank, rnd, to_double
-from ..functions.joins import broadcast_if_small
+from ..functions.columns import flood_rank, is_json, rnd, to_double
 
 JSON_SOURCES = ("flood", "soil")
 
@@ -27,7 +26,7 @@ def usable_responses(responses: DataFrame, source: str) -> DataFrame:
     r = responses.filter(F.col("source") == source)
     ok = F.col("error").isNull() & F.col("body").isNotNull()
     if source in JSON_SOURCES:
-        ok = ok & F.try_parse_json("body").isNotNull()
+        ok = ok & is_json("body")
     order = F.struct(F.col("fetched_at"), F.col("response_id"))
     return r.groupBy("request_key").agg(
         F.max_by(F.when(ok, F.col("body")), F.when(ok, order)).alias("body")
@@ -148,9 +147,9 @@ def point_covariates(rows: DataFrame, flood: DataFrame, soil: DataFrame, prism:
     columns and rows without coordinates stay.
     """
     def keyed(df: DataFrame, digits: int, cols: list[str], name: str) -> DataFrame:
-        k = df.select(point_key("lat", "lon", digits).alias(name), "request_key", *cols).filter(
-            F.col(f"{name}.klat").isNotNull() & F.col(f"{name}.klon").isNotNull()
-        )
+        # Only keys written in this precision can equal a rounded coordinate.
+        k = df.filter((rnd("lat", digits) == F.col("lat")) & (rnd("lon", digits) == F.col("lon"))).select(
+            point_key("lat", "lon", digits).alias(name), "request_key", *cols)
         # Two landed keys can round to one point: take the smallest key's answer.
         return k.groupBy(name).agg(F.min_by(F.struct(*cols), F.col("request_key")).alias("_v")).select(name, "_v.*")
 
@@ -214,18 +213,19 @@ def point_in_polygon(x, y, rings_col: str = "rings"):
 def flood_polygon_join(points: DataFrame, polygons: DataFrame, cell: float = 0.05) -> DataFrame:
     """First (smallest polygon_id) flood polygon containing each point.
 
-    Polygons are indexed by the grid cells of their bounding boxes; each
-    point probes only its own cell, then box and ray-casting tests run on
-    the JVM.  Points outside every polygon get null attributes and rank 0.
+    The grid cells hold only the polygons' bounding boxes; each point probes
+    its own cell, and the rings join the pairs that pass the box test, for
+    ray casting on the JVM.  Points outside every polygon get null attributes and rank 0.
     """
-    cells = polygon_cells(polygons.select("polygon_id", "fld_zone", "zone_subty", "sfha_tf", "rings"), cell)
+    boxes = polygon_cells(polygons.select("polygon_id", "rings"), cell).drop("rings")
+    shapes = polygons.select("polygon_id", "fld_zone", "zone_subty", "sfha_tf", "rings")
     pts = points.select("lat", "lon").filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).distinct()
     pts = pts.withColumn("px", F.floor(F.col("lon") / cell).cast("long")).withColumn(
         "py", F.floor(F.col("lat") / cell).cast("long"))
-    cand = pts.join(cells, (pts["px"] == cells["cx"]) & (pts["py"] == cells["cy"]), "inner").filter(
+    cand = pts.join(boxes, (pts["px"] == boxes["cx"]) & (pts["py"] == boxes["cy"]), "inner").filter(
         (F.col("lon") >= F.col("minx")) & (F.col("lon") <= F.col("maxx"))
         & (F.col("lat") >= F.col("miny")) & (F.col("lat") <= F.col("maxy"))
-    ).filter(point_in_polygon(F.col("lon"), F.col("lat")))
+    ).select("lat", "lon", "polygon_id").join(shapes, "polygon_id").filter(point_in_polygon(F.col("lon"), F.col("lat")))
     best = cand.groupBy("lat", "lon").agg(
         F.min_by(F.struct("polygon_id", "fld_zone", "zone_subty", "sfha_tf"), F.col("polygon_id")).alias("p")
     ).select(F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"), "p")
@@ -252,27 +252,24 @@ def raster_cells(tiles: DataFrame) -> DataFrame:
 
 
 def raster_sample(points: DataFrame, tiles: DataFrame, cells: DataFrame | None = None,
-                  max_tiles: int = 100_000) -> DataFrame:
+                  grid: float = 0.5) -> DataFrame:
     """Map-unit key under each point from overlapping key tiles.
 
     Tiles are tried by ascending ``tile_ord``; bounds are inclusive, the
     cell index is clamped to the last row and column, and a nodata value
-    falls through to the next tile.  Points meet tile bounds (a small
-    table without cell data) in a range join, and the resulting
-    (tile, cell) keys are equi-joined to the cell table.
+    falls through to the next tile.  Points meet the tile bounds in the cell
+    of a grid of ``grid`` degrees that both touch, and the resulting (tile,
+    cell) keys are equi-joined to the cell table.
     """
     bounds = tiles.select("tile_ord", "left", "bottom", "right", "top", "cell_size", "n_rows", "n_cols")
     cells = raster_cells(tiles) if cells is None else cells
     pts = points.select("lat", "lon").filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).distinct()
-    # Tile bounds are one row per tile (a raster release has a bounded
-    # number of tiles, without their cells), so once their size is checked
-    # the range join broadcasts them and never shuffles the points.
-    cand = pts.join(
-        broadcast_if_small(bounds, max_tiles),
-        (pts["lon"] >= bounds["left"]) & (pts["lon"] <= bounds["right"])
-        & (pts["lat"] >= bounds["bottom"]) & (pts["lat"] <= bounds["top"]),
-        "inner",
-    )
+    def steps(low: str, high: str) -> Column:
+        return F.explode(F.sequence(F.floor(F.col(low) / grid), F.floor(F.col(high) / grid)))
+    touched = bounds.select("*", steps("left", "right").alias("gx")).select("*", steps("bottom", "top").alias("gy"))
+    placed = pts.withColumns({"gx": F.floor(F.col("lon") / grid), "gy": F.floor(F.col("lat") / grid)})
+    cand = placed.join(touched, ["gx", "gy"]).filter(
+        F.col("lon").between(F.col("left"), F.col("right")) & F.col("lat").between(F.col("bottom"), F.col("top")))
     col = F.least(F.floor((F.col("lon") - F.col("left")) / F.col("cell_size")), F.col("n_cols") - 1)
     row = F.least(F.floor((F.col("top") - F.col("lat")) / F.col("cell_size")), F.col("n_rows") - 1)
     keyed = cand.select("lat", "lon", F.col("tile_ord").alias("t_ord"), (row * F.col("n_cols") + col).cast("long").alias("t_idx"))

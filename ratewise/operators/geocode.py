@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import non_place, rnd, strip_ws
 from ..functions.fuzzy import weighted_ratio_col
-from ..functions.joins import broadcast_if_small
+from ..functions.joins import join_reference
 from .gazetteer import with_match_keys
 
 GEO_COLUMNS = ["lat", "lon", "place_name", "geoid", "land_area_sqkm"]
@@ -91,42 +91,16 @@ def geocode_exact(centers: DataFrame, gaz: DataFrame) -> DataFrame:
     )
 
 
-def fuzzy_candidates(leftovers: DataFrame, gaz: DataFrame, scorer=weighted_ratio_col) -> DataFrame:
-    """Best in-state candidate for each leftover (state, expanded) key.
+def _scored_pairs(names: DataFrame, gaz: DataFrame, scorer) -> DataFrame:
+    """Distinct (state, expanded) keys with each candidate name of their state (``f_hit``) and its score.
 
-    Each distinct leftover key meets the first-by-geoid row of every
-    distinct normalized name of its own state, is scored in Arrow
-    batches, and is reduced to the top candidate: highest score, then the
-    smallest geoid.
+    Candidates are the first-by-geoid row of every distinct normalized
+    name.  The pairs are scored where they are formed; callers reduce them
+    by key, so that only the best of each key leave the task.
     """
-    names = leftovers.select("state", "expanded").distinct()
-    pairs = _pairs(names, gaz, F.lit(True))
-    scored = pairs.withColumn("score", scorer(F.col("expanded"), F.col("f_hit.norm")))
-    return scored.groupBy("state", "expanded").agg(
-        F.min_by(F.struct("f_hit", "score"), F.struct((-F.col("score")).alias("s"), F.col("f_hit.geoid").alias("g")))
-        .alias("best")
-    ).select("state", "expanded", F.col("best.f_hit").alias("f_hit"), F.col("best.score").alias("f_score"))
-
-
-def _pairs(rows: DataFrame, gaz: DataFrame, wanted, max_candidates: int = 200_000) -> DataFrame:
-    """Rows paired with every candidate name of their state where ``wanted`` holds.
-
-    The candidate side is the gazetteer, one row per (state, name): a
-    national place list of a few tens of thousands of rows whatever the
-    size of the listings, so it is broadcast once its size is checked
-    (up to ``max_candidates`` rows).  Rows where ``wanted`` is
-    false keep one row with a null ``f_hit``.  Scoring costs far more per
-    pair than producing it, and the rows usually arrive in a few
-    partitions after the small shuffle that made them distinct, so the
-    pairs are spread round-robin over the shuffle partitions first.
-    """
-    cands = broadcast_if_small(
-        _first_by_key(gaz, "norm").select(F.col("state").alias("c_state"), F.col("hit").alias("f_hit")),
-        max_candidates,
-    )
-    pairs = rows.join(cands, (rows["state"] == cands["c_state"]) & wanted, "left").drop("c_state")
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return pairs.repartition(n)
+    cands = _first_by_key(gaz, "norm").select(F.col("state").alias("c_state"), F.col("hit").alias("f_hit"))
+    pairs = join_reference(names.select("state", "expanded").distinct(), cands, "state", "c_state", F.col("expanded"))
+    return pairs.drop("c_state").withColumn("f_score", scorer(F.col("expanded"), F.col("f_hit.norm")))
 
 
 def geocode(centers: DataFrame, gaz: DataFrame, min_score: float = 85.0, scorer=weighted_ratio_col) -> DataFrame:
@@ -134,22 +108,16 @@ def geocode(centers: DataFrame, gaz: DataFrame, min_score: float = 85.0, scorer=
 
     A fuzzy score at or above ``min_score`` is a ``fuzzy`` match (score
     rounded to 1 decimal); below it the locality is ``unmatched`` and keeps
-    the rejected candidate and its score for review.  The cascade runs
-    once: leftovers are paired with their state's names in the same
-    plan and every locality is reduced to its best row by one
-    aggregation on the locality key.
+    the rejected candidate and its score for review.  The best candidate is
+    the one with the highest score, then the smallest geoid.
     """
     c = exact_cascade(centers, gaz)
     needs = F.col("geo_match_method") == "needs_fuzzy"
-    pairs = _pairs(c, gaz, needs)
-    scored = pairs.withColumn(
-        "f_score", F.when(F.col("f_hit").isNotNull(), scorer(F.col("expanded"), F.col("f_hit.norm")))
-    )
-    order = F.struct((-F.coalesce(F.col("f_score"), F.lit(0.0))).alias("s"),
-                     F.coalesce(F.col("f_hit.geoid"), F.lit("")).alias("g"))
-    best = scored.groupBy("state", "rate_center").agg(
-        F.min_by(F.struct("geo_match_method", "hit", "f_hit", "f_score"), order).alias("b")
-    ).select("state", "rate_center", "b.*")
+    order = F.struct((-F.col("f_score")).alias("s"), F.col("f_hit.geoid").alias("g"))
+    found = _scored_pairs(c.filter(needs), gaz, scorer).groupBy("state", "expanded").agg(
+        F.min_by(F.struct("f_hit", "f_score"), order).alias("f")).select(
+        F.col("state").alias("f_state"), F.col("expanded").alias("f_expanded"), "f.*")
+    best = c.join(found, needs & (c["state"] == found["f_state"]) & (c["expanded"] == found["f_expanded"]), "left")
     fuzzy_ok = F.col("f_score") >= F.lit(min_score)
     method = (
         F.when(F.col("geo_match_method") != "needs_fuzzy", F.col("geo_match_method"))
@@ -183,20 +151,18 @@ def fuzzy_candidates_topk(centers: DataFrame, gaz: DataFrame, k: int = 3, scorer
 
     One row per (locality, rank): candidate name key, place, geoid and
     score (1 decimal), best first, equal scores by smallest geoid.  The
-    ranking is a window per locality limited to ``k`` rows, which Spark
+    ranking is a window per name limited to ``k`` rows, which Spark
     applies within each task before the shuffle; a group holds one
     state's candidate names, reference data of bounded size.
     """
     c = exact_cascade(centers, gaz).filter(F.col("geo_match_method") == "needs_fuzzy")
-    pairs = _pairs(c.select("state", "rate_center", "expanded"), gaz, F.lit(True))
-    scored = pairs.filter(F.col("f_hit").isNotNull()).withColumn(
-        "score", scorer(F.col("expanded"), F.col("f_hit.norm")))
-    w = Window.partitionBy("state", "rate_center").orderBy(F.desc("score"), F.col("f_hit.geoid"))
-    ranked = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    w = Window.partitionBy("state", "expanded").orderBy(F.desc("f_score"), F.col("f_hit.geoid"))
+    top = _scored_pairs(c, gaz, scorer).withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    ranked = c.select("state", "rate_center", "expanded").join(top, ["state", "expanded"])
     return ranked.select(
         "state", "rate_center", "expanded", F.col("rank").cast("int").alias("rank"),
         F.col("f_hit.norm").alias("candidate"), F.col("f_hit.place_name").alias("place_name"),
-        F.col("f_hit.geoid").alias("geoid"), rnd(F.col("score"), 1).alias("score"),
+        F.col("f_hit.geoid").alias("geoid"), rnd(F.col("f_score"), 1).alias("score"),
     )
 
 

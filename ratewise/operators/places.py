@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import rnd, state_fips, strip_ws, to_double
-from ..functions.joins import broadcast_if_small
+from ..functions.joins import join_reference
 
 
 def repair_place_id(geoid) -> "F.Column":
@@ -46,7 +46,7 @@ def attach_place_population(rows: DataFrame, pop: DataFrame, digits: int = 2) ->
     return j.withColumn("pop_density_sqkm", density)
 
 
-def nearest_county(rows: DataFrame, counties: DataFrame, max_counties: int = 20_000) -> DataFrame:
+def nearest_county(rows: DataFrame, counties: DataFrame) -> DataFrame:
     """Nearest county centroid within the row's state.
 
     Squared distance is (dlon * cos(mean latitude))^2 + dlat^2 in degrees,
@@ -65,11 +65,7 @@ def nearest_county(rows: DataFrame, counties: DataFrame, max_counties: int = 20_
     points = rows.select("state", "lat", "lon").filter(
         F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("state").isNotNull()
     ).distinct()
-    # Counties are a national reference list (about 3,200 rows whatever the
-    # size of the listings); broadcasting them, once their size is checked,
-    # keeps the join off the 50-odd state keys, which would otherwise
-    # concentrate a large state's points in one task.
-    pairs = points.join(broadcast_if_small(cty, max_counties), points["state"] == cty["c_state"], "inner")
+    pairs = join_reference(points, cty, "state", "c_state", F.struct("lat", "lon"))
     dx = (F.col("clon") - F.col("lon")) * F.cos(F.radians((F.col("lat") + F.col("clat")) / 2))
     dy = F.col("clat") - F.col("lat")
     d2 = dx * dx + dy * dy

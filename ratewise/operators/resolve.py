@@ -173,11 +173,11 @@ def resolution_run_profile(resolved: DataFrame, weak_below: float = 0.5) -> Data
     )
 
 
-def codes_per_state_approx(rows: DataFrame, rsd: float = 0.02) -> DataFrame:
+def codes_per_state_approx(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct switch codes and searched codes per code state.
 
     HyperLogLog++ sketches merge map-side, so a hot state costs no more
-    than a cold one; ``rsd`` 0.02 keeps estimates well inside 5%.
+    than a cold one; ``rsd`` 0.01 keeps estimates within 5%, five standard deviations.
     """
     listed = rows.filter(F.col("clli").isNotNull())
     return listed.groupBy(code_state("clli").alias("code_state")).agg(

@@ -11,9 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import vocab
-from ..functions.columns import clean_survey_value, fips_state, rnd, strip_ws
-
-_GEO_COLUMN = {"place": "place", "county": "county"}
+from ..functions.columns import clean_survey_value, fips_state, is_json, rnd, strip_ws
 
 
 def latest_parsed_responses(responses: DataFrame) -> DataFrame:
@@ -23,7 +21,7 @@ def latest_parsed_responses(responses: DataFrame) -> DataFrame:
     """
     parsed = responses.filter(F.col("error").isNull() & F.col("body").isNotNull()).withColumn(
         "rows", F.from_json("body", "array<array<string>>")
-    ).filter(F.col("rows").isNotNull() & (F.size("rows") >= 1))
+    ).filter(is_json("body") & F.col("rows").isNotNull() & (F.size("rows") >= 1))
     w = Window.partitionBy("tier", "state_fips", "year", "table_kind").orderBy(
         F.desc("fetched_at"), F.desc("response_id")
     )

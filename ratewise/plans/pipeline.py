@@ -65,7 +65,7 @@ def build_stages(t: Landing, folder: str, reprocess: bool = True, resolved: Data
     county layer.  ``measures`` names survey measures or presets (the
     core preset by default).
     """
-    measures = vocab.resolve_measures(measures)
+    measures = vocab.measures_of(measures)
     if reprocess or resolved is None:
         resolved = res.resolve_rate_centers(t.prefix_rows)
     resolved = materialize(resolved, f"{folder}/resolved")

@@ -13,6 +13,7 @@ pages DataFrame with ``mapInPandas``, so Spark distributes the pages.
 
 from __future__ import annotations
 
+import re
 import sys
 
 from html.parser import HTMLParser
@@ -43,6 +44,7 @@ class _TableExtractor(HTMLParser):
         self.row: list | None = None
         self.row_is_result = False
         self.cell: list[str] | None = None
+        self.in_cell = False
         self.link_text: list[str] | None = None
         self.link_done = False
         self.cell_link: str | None = None
@@ -64,10 +66,16 @@ class _TableExtractor(HTMLParser):
             self.row.append("".join(self.cell))
             self._row_links.append(self.cell_link)
         self.cell = None
+        self.in_cell = False
         self.link_text = None
         self.cell_link = None
         self.link_done = False
 
+    def _close_link(self) -> None:
+        self.cell_link = "".join(self.link_text)
+        self.link_text = None
+        self.link_done = True
+
     def _close_row(self) -> None:
         self._close_cell()
         if self.row is not None and self.row_is_result:
@@ -85,6 +93,10 @@ class _TableExtractor(HTMLParser):
                 self.depth = 1
             return
         if tag == "table":
+            if self.depth == 1 and not self.in_cell:
+                # A table cannot open between rows or cells: it ends this one.
+                self._close_row()
+                self.done = True
             self.depth += 1
             return
         if self.depth > 1:
@@ -100,6 +112,7 @@ class _TableExtractor(HTMLParser):
             if self.row is None:
                 self.row = []
                 self.row_is_result = False
+            self.in_cell = True
             self.cell = [] if tag == "td" else None
             if tag == "th":
                 self.row.append(None)
@@ -108,7 +121,9 @@ class _TableExtractor(HTMLParser):
             self.cell.append("\n")
             if self.link_text is not None:
                 self.link_text.append("\n")
-        elif tag == "a" and self.cell is not None and not self.link_done and self.link_text is None:
+        elif tag == "a" and self.link_text is not None:
+            self._close_link()  # links do not nest
+        elif tag == "a" and self.cell is not None and not self.link_done:
             self.link_text = []
 
     def handle_startendtag(self, tag, attrs):
@@ -132,9 +147,7 @@ class _TableExtractor(HTMLParser):
         elif tag == "tr":
             self._close_row()
         elif tag == "a" and self.link_text is not None:
-            self.cell_link = "".join(self.link_text)
-            self.link_text = None
-            self.link_done = True
+            self._close_link()
 
     def handle_data(self, data):
         if self.done or not self.in_target or self.cell is None:
@@ -149,13 +162,12 @@ class _TableExtractor(HTMLParser):
             self._close_row()
 
 
-def cell_text(raw: str | None) -> str | None:
-    """Strip each line, drop blank lines, join by newline; empty -> None."""
-    if raw is None:
-        return None
-    lines = [ln.strip() for ln in raw.replace("\r\n", "\n").replace("\r", "\n").split("\n")]
-    text = "\n".join(ln for ln in lines if ln)
-    return text or None
+_LINE_BREAK = re.compile(r"\s*[\r\n]\s*")
+
+
+def visible_text(raw: str | None) -> str | None:
+    """What a cell shows: no white space around its lines, no blank lines; None when nothing is left."""
+    return _LINE_BREAK.sub("\n", raw.strip()) or None if raw else None
 
 
 def labelled_field(misc: str | None, label: str) -> str | None:
@@ -182,10 +194,10 @@ def extract_rows(html: str | None) -> list[list[str | None]]:
         tds = [(c, l) for c, l in zip(cells, links) if c is not None]
         if len(tds) < 10:
             continue
-        texts = [cell_text(c) for c, _ in tds[:10]]
+        texts = [visible_text(c) for c, _ in tds[:10]]
         link = tds[7][1]
         if link is not None:
-            texts[7] = cell_text(link)
+            texts[7] = visible_text(link)
         out.append(texts)
     return out
 
