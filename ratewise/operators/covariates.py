@@ -297,6 +297,24 @@ def soil_map_unit_attributes(sampled: DataFrame, units: DataFrame) -> DataFrame:
     return sampled.join(u, sampled["mukey"] == u["u_mukey"], "left").drop("u_mukey")
 
 
+def soil_component_attributes(sampled: DataFrame, components: DataFrame, digits: int = 2) -> DataFrame:
+    """Soil of each sampled point from the components of its map unit.
+
+    The largest component gives the dominant values (equal shares: the
+    smallest cokey), the mean depth is weighted by the shares of the
+    components that have a depth.  A null share counts as 0.
+    """
+    share, depth = F.coalesce("comppct_r", F.lit(0.0)), F.col("wtdepannmin")
+    weight = F.sum(F.when(depth.isNotNull(), share))
+    per_unit = components.groupBy(F.col("mukey").alias("u_mukey")).agg(
+        F.count("*").cast("int").alias("n_soil_components"),
+        F.min_by(F.struct("drainagecl", "wtdepannmin"), F.struct((-share).alias("s"), F.col("cokey"))).alias("first"),
+        F.when(weight > 0, rnd(F.sum(share * depth) / weight, digits)).alias("wtdepannmin_wavg"))
+    return sampled.join(per_unit, sampled["mukey"] == per_unit["u_mukey"], "left").select(
+        *sampled.columns, "n_soil_components", F.col("first.drainagecl").alias("drainage_class_dom"),
+        F.col("first.wtdepannmin").alias("wtdepannmin_dom"), "wtdepannmin_wavg")
+
+
 # ---------------------------------------------------------------------------
 # Dated precipitation
 # ---------------------------------------------------------------------------

@@ -14,6 +14,9 @@ is under the broadcast threshold and shuffles otherwise.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -194,3 +197,14 @@ def fuzzy_review_queue(geocoded: DataFrame, k: int = 8) -> DataFrame:
                  .withColumn("queue", F.lit("unmatched"))
                  .withColumn("position", F.row_number().over(Window.orderBy("state", "rate_center"))))
     return weakest.select("queue", "position", *cols).unionByName(unmatched.select("queue", "position", *cols))
+
+
+def geocode_changes(centers: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Localities whose exact geocode differs between two prepared gazetteers, with both results."""
+    def under(gaz: DataFrame, side: str) -> DataFrame:
+        return geocode_exact(centers, gaz).select("state", "rate_center", F.col("geo_match_method").alias(f"{side}_method"), *[
+            F.col(c).alias(f"{side}_{c}") for c in ("geoid", "place_name", "lat", "lon")])
+    same = reduce(and_, [F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")) for c in ("method", "geoid", "lat", "lon")])
+    both = under(old, "old").join(under(new, "new"), ["state", "rate_center"])
+    return both.filter(~same).select("state", "rate_center", *[
+        f"{side}_{c}" for c in ("method", "geoid", "place_name", "lat", "lon") for side in ("old", "new")])

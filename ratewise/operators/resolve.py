@@ -217,3 +217,21 @@ def resolution_drift(rows: DataFrame, time_col: str = "scraped_at") -> DataFrame
         F.col("n_prefixes").alias("latest_n_prefixes"))
     j = full.join(last, pair, "full_outer")
     return j.filter(~F.col("all_rate_center").eqNullSafe(F.col("latest_rate_center")))
+
+
+def resolution_changes(rows: DataFrame, before: str, after: str, time_col: str = "scraped_at") -> DataFrame:
+    """Pairs resolved at both cut-off times whose locality or rounded confidence differs.
+
+    Each side is the resolution of the rows scraped before its cut-off
+    (UTC timestamps).  Pairs resolved only at the later one are new, not
+    changed.
+    """
+    def at(cutoff: str, side: str) -> DataFrame:
+        resolved = resolve_rate_centers(rows.filter(F.col(time_col) < F.lit(cutoff).cast("timestamp")))
+        return resolved.select("clli_query", "clli", F.col("state").alias(f"state_{side}"), *[
+            F.col(c).alias(f"{c}_{side}") for c in ("rate_center", "confidence", "n_prefixes")])
+    both = at(before, "before").join(at(after, "after"), ["clli_query", "clli"])
+    moved = ~F.col("rate_center_before").eqNullSafe(F.col("rate_center_after"))
+    return both.filter(moved | ~F.col("confidence_before").eqNullSafe(F.col("confidence_after"))).select(
+        "clli_query", "clli", F.col("state_after").alias("state"), "rate_center_before", "rate_center_after",
+        "confidence_before", "confidence_after", "n_prefixes_before", "n_prefixes_after", moved.alias("winner_changed"))

@@ -25,6 +25,7 @@ from ..operators import survey as sv
 from ..operators import lookups
 from ..plans import pipeline
 from ..session import run_path
+from ..sources.gazetteer_files import latest_archives, parse_archives, typed_gazetteer
 from ..sources.job_dates import scan_job_dates
 from ..sources.tables import Landing, table_path
 from ..streaming import resolution as stream
@@ -183,6 +184,11 @@ def resolution_drift(spark: SparkSession, base: str) -> DataFrame:
     return res.resolution_drift(Landing(spark, base).prefix_rows)
 
 
+def resolve_changes_since(spark: SparkSession, base: str, before: str = "2026-04-01", after: str = "2026-07-01") -> DataFrame:
+    """Pairs whose locality or confidence changed between two scrape cut-off times."""
+    return res.resolution_changes(Landing(spark, base).prefix_rows, f"{before} 00:00:00+00:00", f"{after} 00:00:00+00:00")
+
+
 def clli_resolution_table(spark: SparkSession, base: str) -> DataFrame:
     """One audit row per listed switch code."""
     return rel.clli_resolution(_resolved(Landing(spark, base))).select(
@@ -250,6 +256,22 @@ def gazetteer_vintage_select(spark: SparkSession, base: str, year: int = 2025) -
     return gz.select_vintage(Landing(spark, base).places, year)
 
 
+def gazetteer_file_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Typed records of the landed gazetteer archives, the latest complete one of each path."""
+    return typed_gazetteer(parse_archives(latest_archives(Landing(spark, base).gazetteer_archives)))
+
+
+def gazetteer_upgrade_impact(spark: SparkSession, base: str, old: int = 2024, new: int = 2025) -> DataFrame:
+    """Localities whose geocode changes when the gazetteer moves from one landed vintage to another."""
+    t = Landing(spark, base)
+
+    def vintage(year: int) -> DataFrame:
+        files = latest_archives(t.gazetteer_archives.filter(F.col("year") == year))
+        return gz.prepare_gazetteer(typed_gazetteer(parse_archives(files)).withColumn("year", F.lit(year)))
+    centers = _resolved(t).select("state", "rate_center")
+    return geo.geocode_changes(centers, vintage(old), vintage(new))
+
+
 def geocode_exact_cascade(spark: SparkSession, base: str) -> DataFrame:
     """Guards and exact matches per resolved locality."""
     return _geocoded_exact(Landing(spark, base))
@@ -439,6 +461,13 @@ def soil_map_unit_attributes(spark: SparkSession, base: str) -> DataFrame:
     return cov.soil_map_unit_attributes(sampled, t.soil_map_units)
 
 
+def raster_soil_components(spark: SparkSession, base: str) -> DataFrame:
+    """Soil of each sampled point, weighted over the components of its map unit."""
+    components = cov.soil_component_attributes(soil_raster_sample(spark, base), Landing(spark, base).soil_components)
+    return components.select("state", "rate_center", "mukey", "n_soil_components", "drainage_class_dom",
+                             "wtdepannmin_dom", "wtdepannmin_wavg")
+
+
 def point_covariates(spark: SparkSession, base: str) -> DataFrame:
     """Flood, soil and annual precipitation per geocoded locality."""
     out = _point_covariates(Landing(spark, base))

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from ..functions.columns import to_double
 
@@ -63,9 +63,35 @@ def _schema(columns: list[str]) -> StructType:
                       + [StructField(c, StringType()) for c in columns])
 
 
+def _is_complete(content: bytes) -> bool:
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as zf:
+            return zf.testzip() is None
+    except zipfile.BadZipFile:
+        return False
+
+
+@F.pandas_udf(BooleanType())
+def complete_archive(content: pd.Series) -> pd.Series:
+    """True where the bytes are a whole zip file; one cut short in transfer is not."""
+    return content.map(lambda c: c is not None and _is_complete(bytes(c))).astype(bool)
+
+
+def latest_archives(archives: DataFrame) -> DataFrame:
+    """Of each path the latest landed archive that is complete: path, year, content."""
+    order = F.struct("fetched_at", "archive_id")
+    return archives.filter(complete_archive("content")).groupBy("path").agg(
+        F.max_by(F.struct("year", "content"), order).alias("a")).select("path", "a.*")
+
+
 def read_gazetteer_files(spark: SparkSession, folder: str,
                          columns: list[str] = GAZETTEER_COLUMNS) -> DataFrame:
     """Records of every zipped gazetteer file below ``folder``, all values as strings."""
+    return parse_archives(spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder), columns)
+
+
+def parse_archives(files: DataFrame, columns: list[str] = GAZETTEER_COLUMNS) -> DataFrame:
+    """Records of zipped gazetteer files given as (path, content), all values as strings."""
     schema = _schema(columns)
     names = [f.name for f in schema.fields]
 
@@ -77,7 +103,6 @@ def read_gazetteer_files(spark: SparkSession, folder: str,
                 rec.insert(0, "source_file", path)
                 yield rec[names].astype({"row_no": "int64"})
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
     return files.select("path", "content").mapInPandas(parse, schema)
 
 

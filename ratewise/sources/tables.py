@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = (
     "prefix_rows", "target_lines", "result_pages", "places", "counties",
     "place_population", "survey_responses", "point_responses",
-    "flood_polygons", "soil_map_units", "soil_raster_tiles", "job_dates",
+    "flood_polygons", "soil_map_units", "soil_components", "gazetteer_archives", "soil_raster_tiles", "job_dates",
 )
 
 
