@@ -125,11 +125,13 @@ GAZ_COLUMNS = ["lat", "lon", "place_name", "geoid", "land_area_sqkm", "geo_match
                "county_geoid", "county_name", "state_geoid", "geo_level", "acs_name"]
 
 
+def _per_locality(enrichment: DataFrame, columns: list[str]) -> DataFrame:
+    """Columns of an enrichment, which has one row per locality, without incomplete keys."""
+    return enrichment.dropna(subset=list(rel.KEY)).select(*rel.KEY, *columns)
+
+
 def _gazetteer_table(t: Landing) -> DataFrame:
-    enrich = _survey_fallback(t)
-    wide = _wide(t, enrich)
-    cols = GAZ_COLUMNS + sv.measure_columns(CORE)
-    return rel.representatives(wide, cols).select(*rel.KEY, *cols)
+    return _per_locality(_survey_fallback(t), GAZ_COLUMNS + sv.measure_columns(CORE))
 
 
 SOIL_COLUMNS = ["fld_zone", "fld_zone_subty", "sfha_tf", "flood_risk_ord", "wtdepannmin_dom",
@@ -137,8 +139,7 @@ SOIL_COLUMNS = ["fld_zone", "fld_zone_subty", "sfha_tf", "flood_risk_ord", "wtde
 
 
 def _soil_table(t: Landing) -> DataFrame:
-    wide = _wide(t, _point_covariates(t))
-    return rel.representatives(wide, SOIL_COLUMNS).select(*rel.KEY, *SOIL_COLUMNS)
+    return _per_locality(_point_covariates(t), SOIL_COLUMNS)
 
 
 def _weather_table(t: Landing) -> DataFrame:

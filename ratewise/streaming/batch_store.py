@@ -1,68 +1,79 @@
-"""Versioned tables written once per micro-batch, for replay-safe upserts.
-
-A streaming job that keeps a result table current rewrites it from the
-previous committed version and the new batch.  Each batch writes its
-tables under ``<root>/<name>/v=<batch_id>`` with overwrite, then appends
-its id to a commit log.  A replayed batch (after a failure between the
-write and the commit, or a restart) reads the same previous version and
-overwrites its own folders, so nothing is appended twice; readers only
-ever see committed versions.
+"""Bucketed tables kept current by micro-batches, for replay-safe upserts.
+
+The rows of a table are divided into buckets by a hash of their key.  A
+batch reads and rewrites only the buckets that it touches, below
+``<root>/<name>/v=<batch_id>/bucket=<n>``, then logs them as committed.  The
+current table is the newest committed version of every bucket, so the cost
+of a batch follows the batch and not the history.  A replayed batch (after
+a failure before the commit, or a restart) starts from the same earlier
+versions and overwrites its own folders, so nothing is appended twice.
+
+Superseded bucket folders stay: readers may still use them, and a retention
+rule of the storage can remove them by age once newer ones are committed.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+BUCKETS = 64
+#: Logged with every batch, also with one that touches nothing.
+_WHOLE_BATCH = -1
+
 
 class BatchStore:
-    """Committed table versions of one streaming job below ``root``."""
+    """Committed tables of one streaming job below ``root``, bucketed by ``key``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, key: str = "clli_query", buckets: int = BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.key = key
+        self.buckets = buckets
 
     def path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v={version}"
 
-    def _commits(self) -> DataFrame | None:
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+
+    def _owners(self, before: int | None = None) -> dict[int, int]:
+        """The newest committed batch of each bucket (below ``before`` when given); at most one row per bucket."""
         try:
-            return self.spark.read.parquet(f"{self.root}/_commits")
+            log = self.spark.read.parquet(f"{self.root}/_commits")
         except AnalysisException:
-            return None
-
-    def last_committed(self, before: int | None = None) -> int | None:
-        """Largest committed batch id (below ``before`` when given), or None."""
-        log = self._commits()
-        if log is None:
-            return None
+            return {}
         if before is not None:
             log = log.filter(F.col("batch_id") < before)
-        return log.agg(F.max("batch_id")).first()[0]
+        return {r["bucket"]: r["batch_id"] for r in log.groupBy("bucket").agg(F.max("batch_id").alias("batch_id")).collect()}
 
     def committed(self) -> list[int]:
         """Committed batch ids, ascending (one small row per batch)."""
-        log = self._commits()
-        if log is None:
+        try:
+            log = self.spark.read.parquet(f"{self.root}/_commits")
+        except AnalysisException:
             return []
-        return [r[0] for r in log.select("batch_id").distinct().orderBy("batch_id").collect()]
+        return [r[0] for r in log.filter(F.col("bucket") == _WHOLE_BATCH).select("batch_id").distinct().orderBy("batch_id").collect()]
 
-    def read(self, name: str, version: int | None, schema: StructType | str) -> DataFrame:
-        """Table ``name`` at ``version``; an empty table of ``schema`` before the first."""
-        if version is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self.path(name, version))
+    def touched(self, rows: DataFrame) -> list[int]:
+        """Buckets that hold the keys of ``rows``."""
+        return sorted(r[0] for r in rows.select(self._bucket()).distinct().collect())
 
-    def write(self, name: str, version: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(name, version))
+    def read(self, name: str, schema: StructType | str, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """Committed rows of table ``name``, of some buckets or all; empty before the first commit."""
+        owners = self._owners(before)
+        wanted = [b for b in owners if b != _WHOLE_BATCH and (buckets is None or b in buckets)]
+        if not wanted:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.path(name, owners[b])}/bucket={b}" for b in sorted(wanted)])
 
-    def commit(self, version: int) -> None:
-        self.spark.createDataFrame([(version,)], "batch_id long").write.mode("append").parquet(
-            f"{self.root}/_commits"
-        )
+    def write(self, name: str, version: int, rows: DataFrame) -> DataFrame:
+        """Write the new rows of all touched buckets, and return them as written."""
+        rows.withColumn("bucket", self._bucket()).write.mode("overwrite").partitionBy("bucket").parquet(self.path(name, version))
+        return self.spark.read.schema(rows.schema).parquet(self.path(name, version)).select(*rows.columns)
 
-    def latest(self, name: str, schema: StructType | str) -> DataFrame:
-        """The newest committed version of ``name``."""
-        return self.read(name, self.last_committed(), schema)
+    def commit(self, version: int, buckets: list[int]) -> None:
+        log = [(version, b) for b in [_WHOLE_BATCH, *buckets]]
+        self.spark.createDataFrame(log, "batch_id long, bucket int").coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")

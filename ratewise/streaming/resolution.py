@@ -14,7 +14,7 @@ arrives:
   with an older fetch time never overwrites a newer one.
 
 Progress lives in the stream checkpoint (which input files are done) and
-in a ``BatchStore`` of versioned tables (the state and the result), so a
+in a ``BatchStore`` of bucketed tables (the state and the result), so a
 stopped job restarts where it left off, and a replayed batch overwrites
 its own version instead of appending twice.
 """
@@ -34,7 +34,7 @@ PAIR = ["clli_query", "clli"]
 
 CANDIDATE_SCHEMA = (
     "clli_query string, clli string, rate_center string, in_code_state boolean, votes bigint, "
-    "best_row struct<npa: array<decimal(38,0)>, ord: bigint>"
+    "best_row struct<npa: array<struct<length: int, digits: string>>, ord: bigint>"
 )
 RESOLVED_SCHEMA = (
     "clli_query string, clli string, state string, rate_center string, "
@@ -71,17 +71,17 @@ def prefix_batch_upsert(store: BatchStore, order_col: str = "row_id"):
     """foreachBatch handler: merge a batch of listing rows into the stored resolution."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        prev = store.last_committed(before=batch_id)
         batch_cand = candidate_votes(batch, order_col).persist()
-        touched = batch_cand.select(*PAIR).distinct()
-        cand_prev = store.read("candidates", prev, CANDIDATE_SCHEMA)
-        merged = merge_candidates(cand_prev.join(touched, PAIR, "left_semi"), batch_cand)
-        store.write("candidates", batch_id, cand_prev.join(touched, PAIR, "left_anti").unionByName(merged))
-        cand_now = store.read("candidates", batch_id, CANDIDATE_SCHEMA)
-        res_prev = store.read("resolved", prev, RESOLVED_SCHEMA)
-        fresh = resolve_candidates(cand_now.join(touched, PAIR, "left_semi"))
-        store.write("resolved", batch_id, res_prev.join(touched, PAIR, "left_anti").unionByName(fresh))
-        store.commit(batch_id)
+        buckets = store.touched(batch_cand)
+        if buckets:
+            touched = batch_cand.select(*PAIR).distinct()
+            before = store.read("candidates", CANDIDATE_SCHEMA, batch_id, buckets)
+            merged = merge_candidates(before.join(touched, PAIR, "left_semi"), batch_cand)
+            now = store.write("candidates", batch_id, before.join(touched, PAIR, "left_anti").unionByName(merged))
+            fresh = resolve_candidates(now.join(touched, PAIR, "left_semi"))
+            resolved = store.read("resolved", RESOLVED_SCHEMA, batch_id, buckets)
+            store.write("resolved", batch_id, resolved.join(touched, PAIR, "left_anti").unionByName(fresh))
+        store.commit(batch_id, buckets)
         batch_cand.unpersist()
 
     return upsert
@@ -107,7 +107,6 @@ def page_batch_upsert(store: BatchStore, keep_raw: bool = False):
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        prev = store.last_committed(before=batch_id)
         usable = batch.filter(usable_page()).select(
             "page_id", query_key().alias("clli_query"), "fetched_at", "html"
         )
@@ -115,21 +114,22 @@ def page_batch_upsert(store: BatchStore, keep_raw: bool = False):
         best = usable.groupBy("clli_query").agg(F.max(order).alias("b")).select(
             "clli_query", F.col("b.fetched_at").alias("fetched_at"), F.col("b.page_id").alias("page_id")
         )
-        chosen_prev = store.read("chosen", prev, CHOSEN_SCHEMA)
+        chosen_prev = store.read("chosen", CHOSEN_SCHEMA, batch_id, store.touched(best))
         p = chosen_prev.select(F.col("clli_query").alias("_q"), F.struct("fetched_at", "page_id").alias("_prev"))
         newer = best.join(p, best["clli_query"] == p["_q"], "left").filter(
             F.col("_prev").isNull() | (F.struct("fetched_at", "page_id") > F.col("_prev"))
         ).select("clli_query", "fetched_at", "page_id").persist()
-        store.write("chosen", batch_id, chosen_prev.join(newer.select("clli_query"), "clli_query", "left_anti")
-                    .unionByName(newer))
+        buckets = store.touched(newer)
         pages = usable.join(newer.select("page_id"), "page_id", "left_semi")
         if keep_raw:
-            store.write("raw", batch_id, parse_pages(pages))
-        fresh = resolve_chosen_pages(pages)
-        res_prev = store.read("resolved", prev, RESOLVED_SCHEMA)
-        store.write("resolved", batch_id, res_prev.join(newer.select("clli_query"), "clli_query", "left_anti")
-                    .unionByName(fresh))
-        store.commit(batch_id)
+            parse_pages(pages).write.mode("overwrite").parquet(store.path("raw", batch_id))
+        if buckets:
+            queries = newer.select("clli_query")
+            chosen = store.read("chosen", CHOSEN_SCHEMA, batch_id, buckets)
+            store.write("chosen", batch_id, chosen.join(queries, "clli_query", "left_anti").unionByName(newer))
+            resolved = store.read("resolved", RESOLVED_SCHEMA, batch_id, buckets)
+            store.write("resolved", batch_id, resolved.join(queries, "clli_query", "left_anti").unionByName(resolve_chosen_pages(pages)))
+        store.commit(batch_id, buckets)
         newer.unpersist()
 
     return upsert
@@ -155,4 +155,4 @@ def raw_rows(spark: SparkSession, out_root: str) -> DataFrame:
 
 def resolved_table(spark: SparkSession, out_root: str) -> DataFrame:
     """The latest committed resolved table of a streaming resolution."""
-    return BatchStore(spark, out_root).latest("resolved", RESOLVED_SCHEMA)
+    return BatchStore(spark, out_root).read("resolved", RESOLVED_SCHEMA)

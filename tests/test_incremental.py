@@ -178,6 +178,34 @@ def test_replayed_batch_overwrites_its_own_version(spark, sf0001, scratch):
     _same(resolved_table(spark, f"{scratch}/out"), resolve_rate_centers(rows), RESOLVED)
 
 
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, sf0001, scratch):
+    from ratewise.streaming.batch_store import BatchStore
+    from ratewise.streaming.resolution import prefix_batch_upsert
+    rows = spark.read.parquet(f"{sf0001}/prefix_rows.parquet")
+    store = BatchStore(spark, f"{scratch}/out")
+    upsert = prefix_batch_upsert(store)
+    one = rows.filter(F.col("clli_query") == rows.agg(F.min("clli_query")).first()[0])
+    upsert(rows, 0)
+    upsert(one, 1)
+    assert len(os.listdir(f"{scratch}/out/candidates/v=0")) > 10
+    for table in ("candidates", "resolved"):
+        assert len([d for d in os.listdir(f"{scratch}/out/{table}/v=1") if d.startswith("bucket=")]) == 1
+    _same(resolved_table(spark, f"{scratch}/out"), resolve_rate_centers(rows.unionByName(one)), RESOLVED)
+
+
+def test_page_batches_survive_replay_and_restart(spark, sf0001, scratch):
+    from ratewise.streaming.batch_store import BatchStore
+    from ratewise.streaming.resolution import page_batch_upsert
+    pages = spark.read.parquet(f"{sf0001}/result_pages.parquet")
+    first, second = pages.filter("page_id % 2 = 0"), pages.filter("page_id % 2 = 1")
+    page_batch_upsert(BatchStore(spark, f"{scratch}/out"))(first, 0)
+    again = page_batch_upsert(BatchStore(spark, f"{scratch}/out"))  # a new process after a stop
+    again(second, 1)
+    again(second, 1)
+    again(second.limit(0), 2)
+    _same(resolved_table(spark, f"{scratch}/out"), resolve_pages(pages), RESOLVED)
+
+
 def test_plain_gazetteer_text_with_sniffed_delimiter(spark, scratch):
     from ratewise.sources.gazetteer_files import read_gazetteer_text, typed_gazetteer
     # Invented places; Latin-1 bytes for the accented name.
