@@ -164,6 +164,11 @@ def point_covariates(rows: DataFrame, flood: DataFrame, soil: DataFrame, prism:
     return out.drop("_k5", "_k4")
 
 
+def with_point(rows: DataFrame) -> DataFrame:
+    """Rows that have both coordinates."""
+    return rows.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+
+
 # ---------------------------------------------------------------------------
 # Spatial joins against landed reference geometry
 # ---------------------------------------------------------------------------

@@ -42,14 +42,15 @@ def place_name_keys(places: DataFrame) -> DataFrame:
     )
 
 
-def prepare_gazetteer(places: DataFrame) -> DataFrame:
-    """Typed matching dimension from the newest vintage.
+def prepare_gazetteer(places: DataFrame, year: int | None = None) -> DataFrame:
+    """Typed matching dimension from the newest vintage, or the one to use for ``year``.
 
     Rows without coordinates are dropped; area is converted to km²
     (unrounded).  Names repeated within a state stay; matching later
     takes the first by geoid.
     """
-    g = newest_vintage(places).filter(F.col("intptlat").isNotNull() & F.col("intptlong").isNotNull())
+    vintage = newest_vintage(places) if year is None else select_vintage(places, year)
+    g = vintage.filter(F.col("intptlat").isNotNull() & F.col("intptlong").isNotNull())
     norm = normalize_place("name")
     return g.select(
         "geoid",

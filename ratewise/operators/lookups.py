@@ -14,9 +14,13 @@ many times never gathers its responses in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import to_double
+from .relational import KEY as LOCALITY
+
 KEY = ["source", "request_key"]
 LOOKUP_COLUMNS = ["source", "request_key", "response_id", "fetched_at", "ok", "body"]
 
@@ -58,3 +62,71 @@ def append_unseen(table: DataFrame, responses: DataFrame) -> DataFrame:
 def unseen_keys(table: DataFrame, wanted: DataFrame) -> DataFrame:
     """Distinct (source, request_key) pairs of ``wanted`` that still need a lookup."""
     return wanted.select(*KEY).distinct().join(table.select(*KEY), KEY, "left_anti")
+
+
+def stored_answers(spark: SparkSession, path: str, clear_errors: bool = False) -> DataFrame:
+    """The lookup table stored at ``path``, one row per key; empty before the first append.
+
+    A failure that was looked up again gives way to the answer.  With
+    ``clear_errors`` remaining failures are left out.
+    """
+    schema = "source string, request_key string, response_id bigint, fetched_at timestamp, ok boolean, body string"
+    try:
+        table = spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    order = F.struct((~F.col("ok")).alias("failed"), "fetched_at", "response_id")
+    best = table.groupBy(*KEY).agg(F.min_by(F.struct(*LOOKUP_COLUMNS[2:]), order).alias("r")).select(*KEY, "r.*")
+    return best.filter("ok") if clear_errors else best
+
+
+def store_answers(responses: DataFrame, path: str, clear_errors: bool = False) -> DataFrame:
+    """Append the answers of unseen keys to the table at ``path`` and return the table.
+
+    Nothing stored is rewritten, and repeating a run adds nothing.  With
+    ``clear_errors`` keys whose stored lookup failed count as unseen until
+    an answer without an error arrives.
+    """
+    spark = responses.sparkSession
+    landed = responses.filter(F.col("error").isNull()) if clear_errors else responses
+    append_unseen(stored_answers(spark, path, clear_errors), landed).write.mode("append").parquet(path)
+    return stored_answers(spark, path, clear_errors)
+
+
+def request_coordinate(c: str, digits: int) -> Column:
+    """A coordinate as requests write it: rounded by its exact binary value (30.123455 gives 30.12345)."""
+    return F.format_number(c, digits).cast("double")
+
+
+def needed_requests(points: DataFrame, dated: DataFrame, lag: int = 3) -> DataFrame:
+    """Lookups that localities need: (source, lat, lon, year) with each state and rate_center.
+
+    ``points`` are localities with lat and lon; ``dated`` has lat, lon and
+    ``job_day`` beside the locality.  Flood and soil are asked at 5 decimals,
+    precipitation at 4; the daily series once for every calendar year that
+    the job day and the ``lag`` days before it touch.
+    """
+    def of(rows: DataFrame, source: str, digits: int, year: Column) -> DataFrame:
+        return rows.select(F.lit(source).alias("source"), request_coordinate("lat", digits).alias("lat"),
+                           request_coordinate("lon", digits).alias("lon"), year.cast("int").alias("year"), *LOCALITY)
+    no_year = F.lit(None)
+    years = F.explode(F.sequence(F.year(F.date_sub("job_day", lag)), F.year("job_day")))
+    by_year = dated.filter(F.col("job_day").isNotNull()).select("lat", "lon", *LOCALITY, years.alias("year"))
+    return (of(points, "flood", 5, no_year).unionByName(of(points, "soil", 5, no_year))
+            .unionByName(of(points, "prism", 4, no_year)).unionByName(of(by_year, "daymet", 4, F.col("year"))))
+
+
+def pending_requests(needed: DataFrame, responses: DataFrame, retry_failed: bool = False) -> DataFrame:
+    """Needed lookups without a landed response, and how many localities need each.
+
+    A failed response answers a request too, unless ``retry_failed``.
+    """
+    # Distinct localities first: a locality with very many job dates shrinks to a row before any shuffle.
+    wanted = needed.distinct().groupBy("source", "lat", "lon", "year").agg(F.count("*").alias("localities"))
+    landed = responses.filter(F.col("error").isNull()) if retry_failed else responses
+    parts = F.split("request_key", r"[,|]")
+    year = F.when(F.col("source") == "daymet", to_double(F.get(parts, 2)))
+    answered = landed.select(F.col("source").alias("s"), to_double(F.get(parts, 0)).alias("y"),
+                             to_double(F.get(parts, 1)).alias("x"), year.alias("in_year")).distinct()
+    return wanted.join(answered, (wanted["source"] == answered["s"]) & (wanted["lat"] == answered["y"])
+                       & (wanted["lon"] == answered["x"]) & wanted["year"].eqNullSafe(answered["in_year"]), "left_anti")

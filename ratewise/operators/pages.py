@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import is_placeholder, strip_ws
+from ..session import run_path
 from ..sources.html_rows import parse_pages
+from ..sources.tables import materialize
 from .resolve import RESOLVED_COLUMNS, resolve_rate_centers
 
 
@@ -57,17 +59,34 @@ def resolve_chosen_pages(chosen: DataFrame) -> DataFrame:
     """Resolution rows of chosen pages, one page per query.
 
     ``chosen`` holds ``page_id``, the normalized ``clli_query`` and
-    ``html``.  Rows are extracted from each page, voted as listing rows
-    (ties after the prefix test go to the smaller row number), and every
-    query whose page has no row that can vote gets one ``no_results`` row.
+    ``html``.  The pages are parsed once, into a table below the checkpoint
+    folder that the votes and the misses both read.
     """
-    rows = parse_pages(chosen)
-    votable = rows.filter(~is_placeholder(strip_ws("rate_center")) & F.col("clli").isNotNull())
-    resolved = resolve_rate_centers(votable.withColumnRenamed("row_no", "row_key"), order_col="row_key")
-    misses = chosen.select("clli_query").join(
-        votable.select("clli_query").distinct(), "clli_query", "left_anti"
-    )
-    return resolved.unionByName(miss_rows(misses), allowMissingColumns=False)
+    folder = run_path(chosen.sparkSession, "page-rows")
+    return resolve_parsed_pages(materialize(parse_pages(chosen, mark_pages=True), folder))
+
+
+def can_vote():
+    """Listing rows that can vote; never true for the row that marks a page."""
+    named = F.col("rate_center").isNotNull() & ~is_placeholder(strip_ws("rate_center"))
+    return F.coalesce(named & (F.col("row_no") > 0), F.lit(False))
+
+
+def resolve_parsed_pages(rows: DataFrame) -> DataFrame:
+    """Resolution of parsed pages with their marking rows, one page per query.
+
+    Rows are voted as listing rows (ties after the prefix test go to the
+    smaller row number), and every query whose page has no row that can
+    vote gets one ``no_results`` row.
+    """
+    votable = can_vote() & F.col("clli").isNotNull()
+    resolved = resolve_rate_centers(rows.filter(votable).withColumnRenamed("row_no", "row_key"), order_col="row_key")
+    return resolved.unionByName(miss_rows(_queries_without(rows, votable)))
+
+
+def _queries_without(rows: DataFrame, condition: Column) -> DataFrame:
+    """Queries of parsed pages none of whose rows meet the condition."""
+    return rows.groupBy("clli_query").agg(F.bool_or(condition).alias("met")).filter(~F.col("met")).select("clli_query")
 
 
 def miss_rows(queries: DataFrame) -> DataFrame:
@@ -86,10 +105,7 @@ def miss_rows(queries: DataFrame) -> DataFrame:
 
 def miss_records(pages: DataFrame) -> DataFrame:
     """Queries whose latest usable page gives no votable row."""
-    chosen = latest_usable_pages(pages)
-    rows = parse_pages(chosen)
-    votable = rows.filter(~is_placeholder(strip_ws("rate_center")))
-    misses = chosen.select("clli_query").join(votable.select("clli_query").distinct(), "clli_query", "left_anti")
+    misses = _queries_without(parse_pages(latest_usable_pages(pages), mark_pages=True), can_vote())
     return misses.select(
         "clli_query",
         F.lit(None).cast("string").alias("clli"),

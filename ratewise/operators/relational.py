@@ -135,6 +135,21 @@ def weather_table(dated: DataFrame, rep_keys: DataFrame, normals: DataFrame) ->
     return dated_rows.unionByName(undated)
 
 
+def county_exposure(localities: DataFrame, switch_codes: DataFrame, high_hazard: int = 4) -> DataFrame:
+    """Localities, switch codes and covariates summed up per county_geoid; each locality counts once.
+
+    Means are over the localities that have a value, null where none has.
+    """
+    with_codes = localities.filter(F.col("county_geoid").isNotNull()).join(switch_codes, KEY, "left")
+    return with_codes.groupBy("county_geoid").agg(
+        F.count("*").alias("n_rate_centers"),
+        F.sum("n_clli").alias("n_clli"),
+        F.count("flood_risk_ord").alias("flood_known"),
+        F.count_if(F.col("flood_risk_ord") >= high_hazard).alias("high_hazard"),
+        F.avg("wtdepannmin_wavg").alias("mean_wtdepannmin_wavg"),
+        F.avg("prism_ppt_annual_mm").alias("mean_prism_ppt_annual_mm"))
+
+
 def consistency_audit(wide: DataFrame, checks: dict[str, list[str]]) -> DataFrame:
     """Localities whose rows disagree: more than one distinct non-null value in a checked column.
 

@@ -7,7 +7,7 @@ output row per geography and estimate code.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import vocab
@@ -104,7 +104,10 @@ def survey_error_ratios(clean: DataFrame, unreliable_above: float = 0.30) -> Dat
 
 
 def wide_measures(clean: DataFrame, measures: list[str], year: int | None = None) -> DataFrame:
-    """One row per (tier, geoid): acs_name plus ``<m>``, ``<m>_moe``, ``<m>_moe_ratio``."""
+    """One row per (tier, geoid): acs_name plus ``<m>``, ``<m>_moe``, ``<m>_moe_ratio``, and race shares.
+
+    A share of the race total comes with every race count, given the total.
+    """
     c = clean if year is None else clean.filter(F.col("year") == year)
     aggs = [F.first("acs_name").alias("acs_name")]
     for m in measures:
@@ -116,14 +119,24 @@ def wide_measures(clean: DataFrame, measures: list[str], year: int | None = None
     wide = c.groupBy("tier", "geoid").agg(*aggs)
     for m in measures:
         wide = wide.withColumn(f"{m}_moe_ratio", moe_ratio(m, f"{m}_moe"))
-    return wide
+    return wide.withColumns({share: _share_of_total(vocab.RACE_SHARES[share]) for share in share_columns(measures)})
 
 
 def measure_columns(measures: list[str]) -> list[str]:
     cols = []
     for m in measures:
         cols += [m, f"{m}_moe", f"{m}_moe_ratio"]
-    return cols
+    return cols + share_columns(measures)
+
+
+def share_columns(measures: list[str]) -> list[str]:
+    """Race shares that the chosen measures allow."""
+    return [share for share, count in vocab.RACE_SHARES.items() if {"race_total", count} <= set(measures)]
+
+
+def _share_of_total(count: str, digits: int = 2) -> Column:
+    total = F.col("race_total")
+    return F.when((total > 0) & F.col(count).isNotNull(), rnd(F.col(count) / total * 100, digits))
 
 
 def race_shares(clean: DataFrame, digits: int = 2) -> DataFrame:
@@ -134,12 +147,7 @@ def race_shares(clean: DataFrame, digits: int = 2) -> DataFrame:
             F.max(F.when(F.col("measure") == "race_total", F.col("estimate"))).alias("race_total")]
     aggs += [F.max(F.when(F.col("measure") == c, F.col("estimate"))).alias(c) for c in counts]
     g = sub.groupBy("tier", "year", "geoid").agg(*aggs).filter(F.col("has_total"))
-    total = F.col("race_total")
-    return g.select(
-        "tier", "year", "geoid",
-        *[F.when((total > 0) & F.col(c).isNotNull(), rnd(F.col(c) / total * 100, digits)).alias(p)
-          for p, c in vocab.RACE_SHARES.items()],
-    )
+    return g.select("tier", "year", "geoid", *[_share_of_total(c, digits).alias(p) for p, c in vocab.RACE_SHARES.items()])
 
 
 def attach_survey_tiers(rows: DataFrame, clean: DataFrame, measures: list[str], year: int = 2023,

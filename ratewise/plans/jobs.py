@@ -29,6 +29,7 @@ from ..sources.gazetteer_files import latest_archives, parse_archives, typed_gaz
 from ..sources.job_dates import scan_job_dates
 from ..sources.tables import Landing, table_path
 from ..streaming import resolution as stream
+from ..streaming.page_runs import PageRuns
 
 CORE = vocab.SURVEY_PRESETS["core"]
 SURVEY_YEAR = 2023
@@ -74,10 +75,6 @@ def _survey_fallback(t: Landing, geocoded: DataFrame | None = None) -> DataFrame
     return sv.attach_survey_tiers(_with_fallback_keys(t, g), _survey_clean(t), CORE, SURVEY_YEAR)
 
 
-def _points(geocoded: DataFrame) -> DataFrame:
-    return geocoded.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-
-
 def _point_covariates(t: Landing, geocoded: DataFrame | None = None) -> DataFrame:
     g = _geocoded_exact(t) if geocoded is None else geocoded
     r = t.point_responses
@@ -90,11 +87,15 @@ def _job_dates(t: Landing) -> DataFrame:
     return scan_job_dates(t.job_dates)
 
 
-def _trailing(t: Landing, geocoded: DataFrame | None = None) -> DataFrame:
-    g = _geocoded_exact(t) if geocoded is None else geocoded
-    pts = _points(g).select(F.col("state").alias("_ps"), F.col("rate_center").alias("_pr"), "lat", "lon")
+def _dated_points(t: Landing, geocoded: DataFrame) -> DataFrame:
+    """Job dates of geocoded localities with the locality's point."""
+    pts = cov.with_point(geocoded).select(F.col("state").alias("_ps"), F.col("rate_center").alias("_pr"), "lat", "lon")
     jd = _job_dates(t)
-    dated = jd.join(pts, (jd["state"] == pts["_ps"]) & (jd["rate_center"] == pts["_pr"]), "inner").drop("_ps", "_pr")
+    return jd.join(pts, (jd["state"] == pts["_ps"]) & (jd["rate_center"] == pts["_pr"]), "inner").drop("_ps", "_pr")
+
+
+def _trailing(t: Landing, geocoded: DataFrame | None = None) -> DataFrame:
+    dated = _dated_points(t, _geocoded_exact(t) if geocoded is None else geocoded)
     daily = cov.parse_daymet_responses(t.point_responses)
     return cov.trailing_precip(dated, daily, key="entry_id", lag=LAG_DAYS)
 
@@ -212,9 +213,21 @@ def parse_result_pages(spark: SparkSession, base: str) -> DataFrame:
     return pg.parse_result_pages(Landing(spark, base).result_pages)
 
 
-def resolve_pages_with_misses(spark: SparkSession, base: str) -> DataFrame:
-    """Resolution of each query's latest usable page, with miss rows."""
-    return pg.resolve_pages(Landing(spark, base).result_pages)
+def resolve_pages_with_misses(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Resolution of each query's latest usable page, with miss rows, as appended to the table below ``out_dir``."""
+    runs = PageRuns(spark, out_dir or run_path(spark, "resolve_pages_with_misses"))
+    runs.add(Landing(spark, base).result_pages, run=1)
+    return runs.results().drop("run")
+
+
+def resumed_scrape_runs(spark: SparkSession, base: str, second_run: str = "2026-04-01") -> DataFrame:
+    """Results of two runs over the pages landed before and since a date; the second does only what is left."""
+    pages = Landing(spark, base).result_pages
+    early = F.col("fetched_at") < F.lit(f"{second_run} 00:00:00+00:00").cast("timestamp")
+    runs = PageRuns(spark, run_path(spark, "resumed_scrape_runs"))
+    runs.add(pages.filter(early), run=1)
+    runs.add(pages.filter(~early), run=2)
+    return runs.results()
 
 
 def miss_records(spark: SparkSession, base: str) -> DataFrame:
@@ -424,7 +437,7 @@ def flood_hazard_rank(spark: SparkSession, base: str) -> DataFrame:
 def flood_point_in_polygon(spark: SparkSession, base: str) -> DataFrame:
     """First flood polygon containing each geocoded point."""
     t = Landing(spark, base)
-    pts = _points(_geocoded_exact(t)).select("state", "rate_center", "lat", "lon")
+    pts = cov.with_point(_geocoded_exact(t)).select("state", "rate_center", "lat", "lon")
     return cov.flood_polygon_join(pts, t.flood_polygons).select(
         "state", "rate_center", "polygon_id", "fld_zone", "zone_subty", "sfha_tf", "flood_risk_ord"
     )
@@ -439,7 +452,7 @@ def flood_source_agreement(spark: SparkSession, base: str) -> DataFrame:
     """
     t = Landing(spark, base)
     g = _geocoded_exact(t)
-    pts = _points(g).select("state", "rate_center", "lat", "lon")
+    pts = cov.with_point(g).select("state", "rate_center", "lat", "lon")
     poly = cov.flood_polygon_join(pts, t.flood_polygons).select(
         "state", "rate_center", F.col("flood_risk_ord").alias("polygon_rank"))
     svc = _point_covariates(t, g).select("state", "rate_center", F.col("flood_risk_ord").alias("service_rank"))
@@ -450,14 +463,14 @@ def flood_source_agreement(spark: SparkSession, base: str) -> DataFrame:
 def soil_raster_sample(spark: SparkSession, base: str) -> DataFrame:
     """Map-unit key under each geocoded point."""
     t = Landing(spark, base)
-    pts = _points(_geocoded_exact(t)).select("state", "rate_center", "lat", "lon")
+    pts = cov.with_point(_geocoded_exact(t)).select("state", "rate_center", "lat", "lon")
     return cov.raster_sample(pts, t.soil_raster_tiles).select("state", "rate_center", "mukey")
 
 
 def soil_map_unit_attributes(spark: SparkSession, base: str) -> DataFrame:
     """Soil covariates of each sampled point from its map unit."""
     t = Landing(spark, base)
-    pts = _points(_geocoded_exact(t)).select("state", "rate_center", "lat", "lon")
+    pts = cov.with_point(_geocoded_exact(t)).select("state", "rate_center", "lat", "lon")
     sampled = cov.raster_sample(pts, t.soil_raster_tiles).select("state", "rate_center", "mukey")
     return cov.soil_map_unit_attributes(sampled, t.soil_map_units)
 
@@ -638,24 +651,49 @@ def county_analysis_frame(spark: SparkSession, base: str) -> DataFrame:
                     "county_pop_density_sqkm")
 
 
+def county_model_frame(spark: SparkSession, base: str) -> DataFrame:
+    """Published measures and race shares of each county beside the exposure of its localities."""
+    t = Landing(spark, base)
+    measures = _county_measures(t)
+    area = sv.county_dimension(sv.county_land_area(measures, t.counties)).drop("population")
+    shares = sv.race_shares(_survey_clean(t)).filter((F.col("tier") == "county") & (F.col("year") == SURVEY_YEAR)).select(
+        F.col("geoid").alias("county_geoid"), *vocab.RACE_SHARES)
+    localities = _point_covariates(t, pl.nearest_county(_geocoded_exact(t), t.counties))
+    exposure = rel.county_exposure(localities, _dimension(t).select(*rel.KEY, "n_clli"))
+    joined = (area.join(measures.select("county_geoid", *CORE), "county_geoid", "left")
+              .join(shares, "county_geoid", "left").join(exposure, "county_geoid", "left"))
+    counts = ["n_rate_centers", "n_clli", "flood_known", "high_hazard"]
+    return joined.fillna(0, counts).select(
+        "state", "county_geoid", "county_name", "land_area_sqkm", "pop_density_sqkm", *CORE, *vocab.RACE_SHARES,
+        *counts, "mean_wtdepannmin_wavg", "mean_prism_ppt_annual_mm")
+
+
 def relational_split(spark: SparkSession, base: str, out_dir: str | None = None, prefix: str = "") -> DataFrame:
     """Write the keyed tables of the enriched result; one row per table written."""
     return pipeline.relational_split(spark, base, out_dir, prefix)
 
 
 def layered_enrichment(spark: SparkSession, base: str, **layers) -> DataFrame:
-    """The whole enrichment run over the landed tables; returns the enriched wide table."""
-    return pipeline.layered_enrichment(spark, base, **layers)
+    """The whole enrichment run, with flood and soil from the landed maps; returns the enriched wide table."""
+    mapped = pipeline.RunSettings(flood_source="polygons", soil_source="raster")
+    return pipeline.layered_enrichment(spark, base, **{"settings": mapped} | layers)
 
 
 # ---------------------------------------------------------------------------
 # Incremental runs
 # ---------------------------------------------------------------------------
 
-def incremental_point_lookup(spark: SparkSession, base: str, clear_errors: bool = False) -> DataFrame:
-    """One stored answer per service and key, as an incremental lookup table holds it."""
-    out = lookups.first_answers(Landing(spark, base).point_responses, clear_errors)
-    return out.select(*lookups.LOOKUP_COLUMNS)
+def incremental_point_lookup(spark: SparkSession, base: str, clear_errors: bool = False, path: str | None = None) -> DataFrame:
+    """One answer per service and key, in the lookup table at ``path`` after the landed responses are added."""
+    path = path or run_path(spark, "incremental_point_lookup")
+    return lookups.store_answers(Landing(spark, base).point_responses, path, clear_errors).select(*lookups.LOOKUP_COLUMNS)
+
+
+def pending_point_requests(spark: SparkSession, base: str, retry_failed: bool = False) -> DataFrame:
+    """Flood, soil and climate lookups that localities and job dates need and no response answers."""
+    t = Landing(spark, base)
+    g = _geocoded_exact(t)
+    return lookups.pending_requests(lookups.needed_requests(cov.with_point(g), _dated_points(t, g), LAG_DAYS), t.point_responses, retry_failed)
 
 
 def resolve_prefix_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -27,15 +27,42 @@ from ..session import run_path
 from ..sources.job_dates import scan_job_dates
 from ..sources.tables import Landing, materialize
 
-SURVEY_YEAR = 2023
-LAG_DAYS = 3
-
 DIMENSION_COLUMNS = ["clli", "clli_query", "resolution_method", "confidence", "n_prefixes",
                      "lat", "lon", "place_name", "geoid", "geo_match_method"]
 GEOGRAPHY_COLUMNS = ["lat", "lon", "place_name", "geoid", "land_area_sqkm", "geo_match_method",
                      "geo_match_score", "county_geoid", "county_name", "state_geoid", "geo_level", "acs_name"]
 SOIL_COLUMNS = ["fld_zone", "fld_zone_subty", "sfha_tf", "flood_risk_ord", "wtdepannmin_dom",
                 "wtdepannmin_wavg", "drainage_class_dom", "n_soil_components"]
+#: What the soil map tells beyond the soil service.
+MAPPED_SOIL_COLUMNS = ["wtdepaprjunmin_cm", "drainage_class_wettest", "flood_freq_dcd", "ponding_freq_pct_class"]
+
+
+@dataclass(frozen=True)
+class RunSettings:
+    """Years and sources of one run.
+
+    ``gazetteer_year`` takes that vintage or the newest before it, None the
+    newest of all.  Flood and soil values come from landed service answers
+    (``service``), or from flood ``polygons`` and the soil ``raster``.
+    """
+
+    survey_year: int = 2023
+    gazetteer_year: int | None = None
+    lag_days: int = 3
+    flood_source: str = "service"
+    soil_source: str = "service"
+
+    def __post_init__(self):
+        if self.flood_source not in ("service", "polygons") or self.soil_source not in ("service", "raster"):
+            raise ValueError(f"unknown source: flood {self.flood_source}, soil {self.soil_source}")
+
+    @property
+    def dated_columns(self) -> list[str]:
+        return ["entry_id", "job_date", "precip_jobday_mm", f"precip_{self.lag_days}d_sum_mm"]
+
+    @property
+    def soil_columns(self) -> list[str]:
+        return SOIL_COLUMNS + (MAPPED_SOIL_COLUMNS if self.soil_source == "raster" else [])
 
 
 def _unique(cols: list[str]) -> list[str]:
@@ -52,12 +79,31 @@ class Stages:
     has_survey: bool
     has_covariates: bool
     measures: list[str]
+    settings: RunSettings
+
+
+def locality_covariates(t: Landing, points: DataFrame, settings: RunSettings) -> DataFrame:
+    """Flood, soil and annual precipitation of each locality from the chosen sources."""
+    r = t.point_responses
+    out = cov.point_covariates(points, cov.parse_flood_responses(r), cov.parse_soil_responses(r), cov.parse_prism_responses(r))
+    if settings.flood_source == "polygons":
+        mapped = cov.flood_polygon_join(cov.with_point(points), t.flood_polygons).withColumnRenamed("zone_subty", "fld_zone_subty")
+        out = _replaced(out, mapped, SOIL_COLUMNS[:4])
+    if settings.soil_source == "raster":
+        keys = cov.raster_sample(cov.with_point(points), t.soil_raster_tiles)
+        out = _replaced(out, cov.soil_map_unit_attributes(keys, t.soil_map_units), SOIL_COLUMNS[4:] + MAPPED_SOIL_COLUMNS)
+    return out.select(*rel.KEY, *settings.soil_columns, "prism_ppt_annual_mm")
+
+
+def _replaced(rows: DataFrame, values: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows with ``columns`` taken from another table of localities."""
+    return rows.drop(*columns).join(values.select(*rel.KEY, *columns), rel.KEY, "left")
 
 
 def build_stages(t: Landing, folder: str, reprocess: bool = True, resolved: DataFrame | None = None,
                  fuzzy: bool = False, min_score: float = 85.0, population: bool = False,
                  counties: bool = True, survey: bool = True, covariates: bool = True,
-                 measures: list[str] | None = None) -> Stages:
+                 measures: list[str] | None = None, settings: RunSettings = RunSettings()) -> Stages:
     """Resolve (or take ``resolved``), geocode and enrich every locality once.
 
     Layers after the match are optional; a layer whose landed input is
@@ -70,7 +116,7 @@ def build_stages(t: Landing, folder: str, reprocess: bool = True, resolved: Data
         resolved = res.resolve_rate_centers(t.prefix_rows)
     resolved = materialize(resolved, f"{folder}/resolved")
     centers = resolved.select("state", "rate_center").filter(F.col("state").isNotNull())
-    gaz = gz.prepare_gazetteer(t.places)
+    gaz = gz.prepare_gazetteer(t.places, settings.gazetteer_year)
     loc = geo.geocode(centers, gaz, min_score) if fuzzy else geo.geocode_exact(centers, gaz)
     loc = materialize(loc, f"{folder}/geocoded")
     if population and t.exists("place_population"):
@@ -81,16 +127,12 @@ def build_stages(t: Landing, folder: str, reprocess: bool = True, resolved: Data
     has_survey = survey and t.exists("survey_responses")
     if has_survey:
         clean = sv.clean_survey_measures(sv.parse_survey_responses(t.survey_responses))
-        loc = sv.attach_survey_tiers(loc, clean, measures, SURVEY_YEAR, county_fallback=counties)
+        loc = sv.attach_survey_tiers(loc, clean, measures, settings.survey_year, county_fallback=counties)
     has_cov = covariates and t.exists("point_responses")
     dated = None
     if has_cov:
-        r = t.point_responses
-        pc = cov.point_covariates(
-            loc.select(*rel.KEY, "lat", "lon"),
-            cov.parse_flood_responses(r), cov.parse_soil_responses(r), cov.parse_prism_responses(r),
-        ).select(F.col("state").alias("_cs"), F.col("rate_center").alias("_cr"), *SOIL_COLUMNS,
-                 "prism_ppt_annual_mm")
+        pc = locality_covariates(t, loc.select(*rel.KEY, "lat", "lon"), settings).withColumnsRenamed(
+            {"state": "_cs", "rate_center": "_cr"})
         loc = loc.join(pc, (loc["state"] == pc["_cs"]) & (loc["rate_center"] == pc["_cr"]), "left").drop("_cs", "_cr")
     loc = materialize(loc, f"{folder}/localities")
     if has_cov and t.exists("job_dates"):
@@ -99,10 +141,9 @@ def build_stages(t: Landing, folder: str, reprocess: bool = True, resolved: Data
         jd = scan_job_dates(t.job_dates)
         on_points = jd.join(pts, (jd["state"] == pts["_ps"]) & (jd["rate_center"] == pts["_pr"]), "inner")
         dated = cov.trailing_precip(on_points.drop("_ps", "_pr"), cov.parse_daymet_responses(t.point_responses),
-                                    key="entry_id", lag=LAG_DAYS)
-        dated = materialize(dated.select("entry_id", "state", "rate_center", "job_date", "lat", "lon",
-                                         "precip_jobday_mm", f"precip_{LAG_DAYS}d_sum_mm"), f"{folder}/dated")
-    return Stages(resolved, loc, dated, has_survey, has_cov, measures)
+                                    key="entry_id", lag=settings.lag_days)
+        dated = materialize(dated.select(*rel.KEY, *settings.dated_columns), f"{folder}/dated")
+    return Stages(resolved, loc, dated, has_survey, has_cov, measures, settings)
 
 
 def wide_frame(stages: Stages) -> DataFrame:
@@ -118,7 +159,7 @@ def split_from(stages: Stages, folder: str, counties: DataFrame | None,
     wide = wide_frame(stages)
     measure_cols = sv.measure_columns(stages.measures) if stages.has_survey else []
     rep_cols = rel.present(wide, _unique(DIMENSION_COLUMNS + GEOGRAPHY_COLUMNS + measure_cols
-                                         + (SOIL_COLUMNS if stages.has_covariates else [])))
+                                         + (stages.settings.soil_columns if stages.has_covariates else [])))
     reps = materialize(rel.representatives(wide, rep_cols), f"{folder}/representatives")
     tables = {
         "rate_center": rel.rate_center_dimension(wide, reps),
@@ -126,21 +167,17 @@ def split_from(stages: Stages, folder: str, counties: DataFrame | None,
         "enrich_gazetteer": reps.select(*rel.KEY, *rel.present(reps, GEOGRAPHY_COLUMNS + measure_cols)),
     }
     if stages.has_covariates:
-        tables["enrich_soil"] = reps.select(*rel.KEY, *SOIL_COLUMNS)
+        tables["enrich_soil"] = reps.select(*rel.KEY, *stages.settings.soil_columns)
         normals = stages.localities.select(*rel.KEY, "prism_ppt_annual_mm")
-        if stages.dated is not None:
-            dated = stages.dated.select(*rel.KEY, "entry_id", "job_date", "precip_jobday_mm",
-                                        f"precip_{LAG_DAYS}d_sum_mm")
-        else:
-            dated = stages.localities.limit(0).select(
-                *rel.KEY, F.lit(None).cast("bigint").alias("entry_id"), F.lit(None).cast("string").alias("job_date"),
-                F.lit(None).cast("double").alias("precip_jobday_mm"),
-                F.lit(None).cast("double").alias(f"precip_{LAG_DAYS}d_sum_mm"))
+        dated = stages.dated
+        if dated is None:
+            types = zip(stages.settings.dated_columns, ["bigint", "string", "double", "double"])
+            dated = stages.localities.limit(0).select(*rel.KEY, *[F.lit(None).cast(kind).alias(c) for c, kind in types])
         tables["enrich_weather"] = rel.weather_table(dated, reps.select(*rel.KEY), normals)
     if counties is not None and survey_responses is not None:
         clean = sv.clean_survey_measures(sv.parse_survey_responses(survey_responses))
         present_states = stages.resolved.select(state_fips("state").alias("state_geoid"))
-        cm = sv.county_measures(clean, present_states, stages.measures, SURVEY_YEAR)
+        cm = sv.county_measures(clean, present_states, stages.measures, stages.settings.survey_year)
         tables["enrich_county"] = sv.county_dimension(sv.county_land_area(cm, counties))
     return tables
 
@@ -195,13 +232,15 @@ def layered_enrichment(spark: SparkSession, base: str, out_dir: str | None = Non
                        population: bool = True, counties: bool = True, survey: bool = True,
                        covariates: bool = True, split: bool = True, reprocess: bool = True,
                        resolved_path: str | None = None, min_score: float = 85.0,
-                       prefix: str = "", measures: list[str] | None = None) -> DataFrame:
+                       prefix: str = "", measures: list[str] | None = None,
+                       settings: RunSettings = RunSettings()) -> DataFrame:
     """The enrichment run: match, then optional population, county, survey,
     covariate and split layers, returning the enriched wide table.
 
     With ``reprocess`` the resolved table is first rebuilt from all
     listing rows (and overwritten below ``out_dir``); otherwise it is read
-    from ``resolved_path``.  The wide table has one row per resolved pair;
+    from ``resolved_path``.  ``settings`` names the years, the lag and the
+    flood and soil sources.  The wide table has one row per resolved pair;
     with job dates, the first geocoded row of each locality expands to one
     row per job date with its precipitation.
     """
@@ -211,13 +250,12 @@ def layered_enrichment(spark: SparkSession, base: str, out_dir: str | None = Non
     given = None if reprocess else spark.read.parquet(resolved_path)
     stages = build_stages(t, f"{folder}/stages", reprocess=reprocess, resolved=given, fuzzy=True,
                           min_score=min_score, population=population, counties=counties,
-                          survey=survey, covariates=covariates, measures=measures)
+                          survey=survey, covariates=covariates, measures=measures, settings=settings)
     if reprocess:
         stages.resolved.write.mode("overwrite").parquet(f"{out_dir}/resolved")
     wide = wide_frame(stages)
     if stages.dated is not None:
-        d = stages.dated.select(*rel.KEY, "entry_id", "job_date", "precip_jobday_mm", f"precip_{LAG_DAYS}d_sum_mm")
-        wide = rel.job_date_fanout(wide, d)
+        wide = rel.job_date_fanout(wide, stages.dated)
     wide.write.mode("overwrite").parquet(f"{out_dir}/enriched")
     if split:
         have_county = counties and t.exists("counties") and t.exists("survey_responses")

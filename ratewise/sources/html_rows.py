@@ -213,20 +213,26 @@ PARSED_SCHEMA = StructType(
 )
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def parse_pages(pages: DataFrame, mark_pages: bool = False) -> DataFrame:
+    """Listing rows of every page: (page_id, row_no, clli_query, cells..., switch fields).
+
+    With ``mark_pages`` every page with html also gives a row 0 without
+    cells, which tells pages without listing rows from pages never parsed.
+    """
     cols = [f.name for f in PARSED_SCHEMA.fields]
-    for pdf in batches:
-        out = []
-        for page_id, query, html in zip(pdf["page_id"], pdf["clli_query"], pdf["html"]):
-            if html is None or (isinstance(html, float) and pd.isna(html)):
-                continue
-            q = query.strip().upper() if isinstance(query, str) else query
-            for n, cells in enumerate(extract_rows(html), start=1):
-                misc = cells[9]
-                out.append([int(page_id), n, q, *cells[:9], *[labelled_field(misc, lab) for lab in SWITCH_FIELDS.values()]])
-        yield pd.DataFrame(out, columns=cols).astype({"page_id": "int64", "row_no": "int32"})
-
-
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Listing rows of every page: (page_id, row_no, clli_query, cells..., switch fields)."""
-    return pages.select("page_id", "clli_query", "html").mapInPandas(_parse_batches, PARSED_SCHEMA)
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for page_id, query, html in zip(pdf["page_id"], pdf["clli_query"], pdf["html"]):
+                if html is None or (isinstance(html, float) and pd.isna(html)):
+                    continue
+                q = query.strip().upper() if isinstance(query, str) else query
+                if mark_pages:
+                    out.append([int(page_id), 0, q, *[None] * (len(cols) - 3)])
+                for n, cells in enumerate(extract_rows(html), start=1):
+                    misc = cells[9]
+                    out.append([int(page_id), n, q, *cells[:9], *[labelled_field(misc, lab) for lab in SWITCH_FIELDS.values()]])
+            yield pd.DataFrame(out, columns=cols).astype({"page_id": "int64", "row_no": "int32"})
+
+    return pages.select("page_id", "clli_query", "html").mapInPandas(parse, PARSED_SCHEMA)

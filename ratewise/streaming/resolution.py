@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.pages import query_key, resolve_chosen_pages, usable_page
+from ..operators.pages import query_key, resolve_chosen_pages, resolve_parsed_pages, usable_page
 from ..sources.html_rows import PARSED_SCHEMA, parse_pages
+from ..sources.tables import materialize
 from ..operators.resolve import candidate_votes, merge_candidates, resolve_candidates
 from .batch_store import BatchStore
 
@@ -122,13 +123,14 @@ def page_batch_upsert(store: BatchStore, keep_raw: bool = False):
         buckets = store.touched(newer)
         pages = usable.join(newer.select("page_id"), "page_id", "left_semi")
         if keep_raw:
-            parse_pages(pages).write.mode("overwrite").parquet(store.path("raw", batch_id))
+            rows = materialize(parse_pages(pages, mark_pages=True), store.path("raw", batch_id))
         if buckets:
             queries = newer.select("clli_query")
             chosen = store.read("chosen", CHOSEN_SCHEMA, batch_id, buckets)
             store.write("chosen", batch_id, chosen.join(queries, "clli_query", "left_anti").unionByName(newer))
             resolved = store.read("resolved", RESOLVED_SCHEMA, batch_id, buckets)
-            store.write("resolved", batch_id, resolved.join(queries, "clli_query", "left_anti").unionByName(resolve_chosen_pages(pages)))
+            fresh = resolve_parsed_pages(rows) if keep_raw else resolve_chosen_pages(pages)
+            store.write("resolved", batch_id, resolved.join(queries, "clli_query", "left_anti").unionByName(fresh))
         store.commit(batch_id, buckets)
         newer.unpersist()
 
@@ -150,7 +152,7 @@ def raw_rows(spark: SparkSession, out_root: str) -> DataFrame:
     committed = store.committed()
     if not committed:
         return spark.createDataFrame([], PARSED_SCHEMA)
-    return spark.read.parquet(*[store.path("raw", v) for v in committed])
+    return spark.read.parquet(*[store.path("raw", v) for v in committed]).filter(F.col("row_no") > 0)
 
 
 def resolved_table(spark: SparkSession, out_root: str) -> DataFrame:
