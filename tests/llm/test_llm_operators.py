@@ -111,10 +111,9 @@ def test_exact_copies(documents, blocks):
     assert sorted(r["doc_id"] for r in left.collect()) == sorted(max(ids) for ids in groups.values())
 
 
-def test_fluency_matches_brute_force(documents):
-    unique = TEXTS[:-1]  # a repeated row counts as more of the same document
+def check_fluency(documents, unique):
     found = by_id(lm_score.score_documents(documents(unique)))
-    words = {i: [w if len(w) <= lm_score.LONGEST else None for w in WORD.findall(t or "")] for i, t in unique}
+    words = {i: WORD.findall(t or "") for i, t in unique}
     single = Counter(w for x in words.values() for w in x)
     pairs = Counter(p for x in words.values() for p in zip(x, x[1:]))
     total = sum(single.values())
@@ -124,7 +123,22 @@ def test_fluency_matches_brute_force(documents):
             continue
         score = math.log10(single[x[0]] / total) + sum(
             math.log10(pairs[a, b] / single[a] if pairs[a, b] >= 2 else 0.4 * single[b] / total) for a, b in zip(x, x[1:]))
-        assert found[i]["log10_score"] == pytest.approx(score)
+        assert found[i]["n_words"] == len(x) and found[i]["log10_score"] == pytest.approx(score)
+    return found
+
+
+def test_fluency_matches_brute_force(documents):
+    check_fluency(documents, TEXTS[:-1])  # a repeated row counts as more of the same document
+
+
+@pytest.mark.parametrize(("vocabulary", "common"), [(40, 8), (5, 256), (0, 256)])
+def test_fluency_counts_words_beyond_the_vocabulary(documents, monkeypatch, vocabulary, common):
+    """Made-up texts with many rare words; one of words that occur nowhere else is the least fluent."""
+    monkeypatch.setattr(lm_score, "VOCABULARY", vocabulary)
+    monkeypatch.setattr(lm_score, "COMMON", common)
+    strange = (999, " ".join(f"zq{i}" for i in range(200)))
+    found = check_fluency(documents, [*TEXTS[:-1], strange])
+    assert found[999]["mean_log10"] == min(r["mean_log10"] for r in found.values() if (r["n_words"] or 0) > 100)
 
 
 def test_chats_survive_their_own_control_strings(spark):
