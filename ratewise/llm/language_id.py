@@ -4,7 +4,7 @@ One model per language is fitted on a bounded sample of labelled rows and
 kept as sorted arrays of n-gram hashes with the log probabilities of all
 languages side by side, so that one binary search per character scores
 every language.  The language with the lowest cross-entropy per character
-wins.  A text is rejected when even that is well above anything seen on
+wins.  A text is rejected when even that is well above what is usual for
 labelled texts that the counts have not used.
 
 Null texts and texts without a letter are ``und`` with score 0 and
@@ -30,7 +30,8 @@ UNDETERMINED = "und"
 LANGUAGES, ROWS_PER_LANGUAGE, ROW_BYTES = 100, 400, 1 << 15
 #: One sampled row in so many calibrates the rejection instead of being counted.
 CALIBRATION_SHARE = 5
-#: A text is rejected above the calibration rows' highest cross-entropy times this, if it has enough characters.
+#: A text is rejected above the calibration rows' median cross-entropy times this, if it has enough characters.
+#: The median stays put when some rows are mostly keys or numbers.
 SLACK, ENOUGH = 1.5, 30
 
 _letters: np.ndarray | None = None
@@ -159,8 +160,8 @@ class LanguageModels:
         """Sets each language's limit from labelled texts that were not counted."""
         for column, language in enumerate(self.languages):
             scored = [self.cross_entropy(t) for t in texts.get(language, ())]
-            highest = max((h[column] for h, n in scored if n >= ENOUGH), default=np.inf)
-            self.limits[column] = SLACK * highest
+            usual = [h[column] for h, n in scored if n >= ENOUGH]
+            self.limits[column] = SLACK * np.median(usual) if usual else np.inf
 
     def predict(self, text: str) -> tuple[str, float, bool]:
         """Language, its share of the probability over up to 30 characters, and whether it is rejected."""

@@ -206,6 +206,17 @@ def test_languages_on_held_out_texts(documents):
     assert nothing.select(language_id.language_of(None, F.col("text")).alias("l")).first()["l"]["lang"] == "und"
 
 
+def test_one_odd_labelled_text_leaves_rejection_on():
+    """Made-up languages; one labelled text is mostly a made-up key, and the second language has no labels."""
+    def text(syllables):
+        return " ".join("".join(RNG.choice(syllables) for _ in range(RNG.randint(1, 3))) for _ in range(40))
+    known, unknown = ["ka", "to", "mi", "re"], ["su", "lo", "pi", "da"]
+    models = language_id.LanguageModels({"aa": [text(known) for _ in range(80)]})
+    models.calibrate({"aa": [*(text(known) for _ in range(19)), "qzxvwjyhgfbnc" * 20]})
+    assert not any(models.predict(text(known))[2] for _ in range(50))
+    assert all(models.predict(text(unknown))[2] for _ in range(50))
+
+
 def test_strict_spans_equal_plain_patterns():
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
