@@ -19,8 +19,10 @@ from ratewise.sources.tables import materialize, read_table
 
 
 def identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones show; text that fits none of them goes."""
+    """Documents in a language that the labelled ones show; without labels, all documents that have letters."""
     models = language_id.fit_languages(docs)
+    if models is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_language", language_id.language_of(models, F.col("text")))
     return found.where(~F.col("_language.rejected")).select(*docs.columns)
 

@@ -14,6 +14,7 @@ import pytest
 from odd_rows import ODD
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ratewise.llm import (
     bpe_reuse,
     chat_format,
@@ -217,6 +218,12 @@ def test_one_odd_labelled_text_leaves_rejection_on():
     assert all(models.predict(text(unknown))[2] for _ in range(50))
 
 
+def test_corpus_without_labels_keeps_texts_with_letters(documents, spark):
+    docs = documents([(1, "some clean text"), (2, "12 !"), (3, None), (4, "日本語")])
+    left = corpus_pipeline.identified_languages(spark, docs, "")
+    assert left.columns == docs.columns and sorted(r["doc_id"] for r in left.collect()) == [1, 4]
+
+
 def test_strict_spans_equal_plain_patterns():
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
