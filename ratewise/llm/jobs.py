@@ -1,7 +1,7 @@
 """The operators applied to the landed tables, one function per job.
 
-Each takes ``(spark, folder)``; the folder holds ``documents.parquet`` and
-``conversations.parquet``.
+Each takes ``(spark, folder)``; the folder holds the tables ``documents``,
+``labels``, ``embeddings`` and ``conversations`` as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -11,18 +11,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import read_table
+from ..session import run_path
+from ..sources.tables import materialize, read_table
 from . import (
     bpe_reuse,
     chat_format,
     exact_dedup,
+    filter_audit,
     language_id,
+    line_dedup,
     lm_score,
     personal_data,
     quality_rules,
     simhash,
     source_mix,
     token_count,
+    vector_codes,
 )
 
 #: Texts with more tokens than this do not fit the context of the models they are meant for.
@@ -110,3 +114,25 @@ def document_personal_data(spark: SparkSession, base: str) -> DataFrame:
         return F.size(F.filter("spans", lambda s: s["strict"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
     counts = [number(kind) for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(written(strict), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What each quality filter removes per language, under every order of the filters."""
+    return filter_audit.audit_filters(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
+
+
+def document_shared_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of every document, those dropped because other documents share them, and a digest of what stays."""
+    left = line_dedup.drop_shared_lines(read_table(spark, base, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def embedding_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Code and error of every embedding, the error of all embeddings with its label, and a digest of the codebooks."""
+    coded, books = vector_codes.compress(read_table(spark, base, "embeddings"))
+    errors = coded.select("vec_id", "label", F.array_join(F.transform("entries", lambda e: F.lpad(F.lower(F.hex(e)), 2, "0")), "").alias("code"),
+                          F.aggregate("distances", F.lit(0).cast("long"), lambda total, d: total + d).alias("error"))
+    # Written, so that the join shuffles both of its sides and a label with much of the table can be split.
+    by_label = materialize(errors.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")), run_path(spark, "label-errors"))
+    return errors.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.digest() if books else None).cast("string").alias("codebooks_sha256"))

@@ -23,3 +23,9 @@ def word_count(text: Column) -> Column:
 
 def word_array(text: Column) -> Column:
     return F.array_remove(F.split(text, rf"[{SPACE_CLASS}]+"), "")
+
+
+def ascii_lower(text: Column) -> Column:
+    """A-Z in lower case, all other characters unchanged."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, upper, upper.lower()))
