@@ -38,6 +38,14 @@ def rnd(c: str | Column, digits: int) -> Column:
     return F.rint(col_of(c) * F.lit(scale)) / F.lit(scale)
 
 
+def rounded_coordinate(c: str | Column, digits: int) -> Column:
+    """A coordinate as lookups write it: rounded by its exact binary value (30.123455 gives 30.12345).
+
+    Scaling before rounding, as ``rnd`` does, can move such a value across the half.
+    """
+    return F.translate(F.format_number(col_of(c), digits), ",", "").cast("double")
+
+
 _NUMBER = r"(?i)^\s*[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?\s*$|^\s*[+-]?inf(inity)?\s*$"
 
 

@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import flood_rank, is_json, rnd, to_double
+from ..functions.columns import flood_rank, is_json, rnd, rounded_coordinate, to_double
 
 JSON_SOURCES = ("flood", "soil")
+#: Raster cells that are stored and read together.
+RASTER_BLOCK = 1024
 
 
 def usable_responses(responses: DataFrame, source: str) -> DataFrame:
@@ -130,37 +132,31 @@ def parse_daymet_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def point_key(lat, lon, digits: int) -> "F.Column":
-    """Integer grid key of a coordinate rounded to ``digits`` decimals."""
-    scale = float(10 ** digits)
-    return F.struct(
-        F.rint(F.col(lat) * scale).cast("long").alias("klat"),
-        F.rint(F.col(lon) * scale).cast("long").alias("klon"),
-    )
+def point_key(digits: int | None = None) -> Column:
+    """Join key of a row's lat and lon: rounded to ``digits`` decimals, or as they are."""
+    return F.struct(*[(F.col(c) if digits is None else rounded_coordinate(c, digits)).alias(f"k{c}") for c in ("lat", "lon")])
 
 
 def point_covariates(rows: DataFrame, flood: DataFrame, soil: DataFrame, prism: DataFrame) -> DataFrame:
     """Attach flood, soil and annual precipitation by rounded coordinate.
 
     Flood and soil use 5 decimals, precipitation 4.  Each source is a
-    left join on an integer key, so a missing source nulls only its own
-    columns and rows without coordinates stay.
+    left join on the numbers of the landed key, so a missing source nulls
+    only its own columns and rows without coordinates stay.
     """
-    def keyed(df: DataFrame, digits: int, cols: list[str], name: str) -> DataFrame:
-        # Only keys written in this precision can equal a rounded coordinate.
-        k = df.filter((rnd("lat", digits) == F.col("lat")) & (rnd("lon", digits) == F.col("lon"))).select(
-            point_key("lat", "lon", digits).alias(name), "request_key", *cols)
-        # Two landed keys can round to one point: take the smallest key's answer.
+    def keyed(df: DataFrame, cols: list[str], name: str) -> DataFrame:
+        k = df.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(point_key().alias(name), "request_key", *cols)
+        # Two landed keys can write one point: take the smallest key's answer.
         return k.groupBy(name).agg(F.min_by(F.struct(*cols), F.col("request_key")).alias("_v")).select(name, "_v.*")
 
     flood_cols = ["fld_zone", "fld_zone_subty", "sfha_tf", "flood_risk_ord"]
     soil_cols = ["wtdepannmin_dom", "wtdepannmin_wavg", "drainage_class_dom", "n_soil_components"]
     soil_k = soil.select("request_key", *_key_lat_lon(), *soil_cols)
     prism_k = prism.select("request_key", *_key_lat_lon(), "prism_ppt_annual_mm")
-    out = rows.withColumn("_k5", point_key("lat", "lon", 5)).withColumn("_k4", point_key("lat", "lon", 4))
-    out = out.join(keyed(flood, 5, flood_cols, "_f5"), F.col("_k5") == F.col("_f5"), "left").drop("_f5")
-    out = out.join(keyed(soil_k, 5, soil_cols, "_s5"), F.col("_k5") == F.col("_s5"), "left").drop("_s5")
-    out = out.join(keyed(prism_k, 4, ["prism_ppt_annual_mm"], "_p4"), F.col("_k4") == F.col("_p4"), "left").drop("_p4")
+    out = rows.withColumn("_k5", point_key(5)).withColumn("_k4", point_key(4))
+    out = out.join(keyed(flood, flood_cols, "_f5"), F.col("_k5") == F.col("_f5"), "left").drop("_f5")
+    out = out.join(keyed(soil_k, soil_cols, "_s5"), F.col("_k5") == F.col("_s5"), "left").drop("_s5")
+    out = out.join(keyed(prism_k, ["prism_ppt_annual_mm"], "_p4"), F.col("_k4") == F.col("_p4"), "left").drop("_p4")
     return out.drop("_k5", "_k4")
 
 
@@ -245,29 +241,29 @@ def flood_polygon_join(points: DataFrame, polygons: DataFrame, cell: float = 0.0
     )
 
 
-def raster_cells(tiles: DataFrame) -> DataFrame:
-    """Cell table of the key tiles: one row per (tile_ord, cell index, value).
+def raster_blocks(tiles: DataFrame, block: int = RASTER_BLOCK) -> DataFrame:
+    """The key tiles cut into blocks of consecutive cells: tile_ord, block, nodata, cells.
 
-    Land this table once per raster release; sampling joins to it on
-    (tile_ord, idx) instead of shipping whole tiles.
+    Land this table once per raster release; a lookup then reads one small
+    array instead of a whole tile.
     """
-    return tiles.select("tile_ord", "nodata", F.posexplode("cells").alias("idx", "value")).filter(
-        F.col("value").isNotNull() & (F.col("value") != F.col("nodata"))
-    ).select("tile_ord", "idx", "value")
+    last = F.floor((F.size("cells") - 1) / block).cast("int")
+    cut = tiles.filter(F.size("cells") > 0).select("tile_ord", "nodata", "cells", F.explode(F.sequence(F.lit(0), last)).alias("block"))
+    return cut.select("tile_ord", "block", "nodata", F.slice("cells", F.col("block") * block + 1, F.lit(block)).alias("cells"))
 
 
-def raster_sample(points: DataFrame, tiles: DataFrame, cells: DataFrame | None = None,
-                  grid: float = 0.5) -> DataFrame:
+def raster_sample(points: DataFrame, tiles: DataFrame, blocks: DataFrame | None = None,
+                  grid: float = 0.5, block: int = RASTER_BLOCK) -> DataFrame:
     """Map-unit key under each point from overlapping key tiles.
 
     Tiles are tried by ascending ``tile_ord``; bounds are inclusive, the
     cell index is clamped to the last row and column, and a nodata value
     falls through to the next tile.  Points meet the tile bounds in the cell
-    of a grid of ``grid`` degrees that both touch, and the resulting (tile,
-    cell) keys are equi-joined to the cell table.
+    of a grid of ``grid`` degrees that both touch, then the block of the
+    tile that holds their raster cell, where it is read by position.
     """
     bounds = tiles.select("tile_ord", "left", "bottom", "right", "top", "cell_size", "n_rows", "n_cols")
-    cells = raster_cells(tiles) if cells is None else cells
+    blocks = raster_blocks(tiles, block) if blocks is None else blocks
     pts = points.select("lat", "lon").filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).distinct()
     def steps(low: str, high: str) -> Column:
         return F.explode(F.sequence(F.floor(F.col(low) / grid), F.floor(F.col(high) / grid)))
@@ -277,9 +273,11 @@ def raster_sample(points: DataFrame, tiles: DataFrame, cells: DataFrame | None =
         F.col("lon").between(F.col("left"), F.col("right")) & F.col("lat").between(F.col("bottom"), F.col("top")))
     col = F.least(F.floor((F.col("lon") - F.col("left")) / F.col("cell_size")), F.col("n_cols") - 1)
     row = F.least(F.floor((F.col("top") - F.col("lat")) / F.col("cell_size")), F.col("n_rows") - 1)
-    keyed = cand.select("lat", "lon", F.col("tile_ord").alias("t_ord"), (row * F.col("n_cols") + col).cast("long").alias("t_idx"))
-    found = keyed.join(cells, (F.col("t_ord") == cells["tile_ord"]) & (F.col("t_idx") == cells["idx"]), "inner")
-    best = found.groupBy("lat", "lon").agg(F.min_by("value", "tile_ord").alias("v")).select(
+    at = cand.select("lat", "lon", "tile_ord", (row * F.col("n_cols") + col).cast("int").alias("_cell")).withColumn(
+        "block", F.floor(F.col("_cell") / block).cast("int"))
+    read = at.join(blocks, ["tile_ord", "block"]).select(
+        "lat", "lon", "tile_ord", "nodata", F.get("cells", F.col("_cell") % block).alias("value"))
+    best = read.filter(F.col("value") != F.col("nodata")).groupBy("lat", "lon").agg(F.min_by("value", "tile_ord").alias("v")).select(
         F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"), F.col("v").cast("string").alias("mukey")
     )
     j = points.join(best, (points["lat"] == best["b_lat"]) & (points["lon"] == best["b_lon"]), "left")
@@ -335,15 +333,12 @@ def trailing_precip(dated: DataFrame, daily: DataFrame, key: str = "entry_id", l
     """
     d = dated.withColumn("_rid", F.col(key))
     days = d.select(
-        "_rid", point_key("lat", "lon", 4).alias("_k"), "job_day",
+        "_rid", point_key(4).alias("_k"), "job_day",
         F.explode(F.sequence(F.lit(0), F.lit(lag))).alias("_back"),
     ).withColumn("_day", F.date_sub(F.col("job_day"), F.col("_back")))
     if same_year_only:
         days = days.filter(F.year("_day") == F.year("job_day"))
-    series = daily.select(point_key("lat", "lon", 4).alias("_dk"), F.col("day").alias("_dd"), "prcp")
-    # Two series points rounding to one key would give two values for a
-    # day; the larger is kept (an aggregate that hashes, unlike max_by).
-    series = series.groupBy("_dk", "_dd").agg(F.max("prcp").alias("prcp"))
+    series = daily.select(point_key().alias("_dk"), F.col("day").alias("_dd"), "prcp")
     j = days.filter(F.col("job_day").isNotNull()).join(
         series, (F.col("_k") == F.col("_dk")) & (F.col("_day") == F.col("_dd")), "inner")
     sums = j.groupBy("_rid").agg(

@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import to_double
+from ..functions.columns import rounded_coordinate, to_double
 from .relational import KEY as LOCALITY
 
 KEY = ["source", "request_key"]
@@ -93,11 +93,6 @@ def store_answers(responses: DataFrame, path: str, clear_errors: bool = False) -
     return stored_answers(spark, path, clear_errors)
 
 
-def request_coordinate(c: str, digits: int) -> Column:
-    """A coordinate as requests write it: rounded by its exact binary value (30.123455 gives 30.12345)."""
-    return F.format_number(c, digits).cast("double")
-
-
 def needed_requests(points: DataFrame, dated: DataFrame, lag: int = 3) -> DataFrame:
     """Lookups that localities need: (source, lat, lon, year) with each state and rate_center.
 
@@ -107,8 +102,8 @@ def needed_requests(points: DataFrame, dated: DataFrame, lag: int = 3) -> DataFr
     the job day and the ``lag`` days before it touch.
     """
     def of(rows: DataFrame, source: str, digits: int, year: Column) -> DataFrame:
-        return rows.select(F.lit(source).alias("source"), request_coordinate("lat", digits).alias("lat"),
-                           request_coordinate("lon", digits).alias("lon"), year.cast("int").alias("year"), *LOCALITY)
+        return rows.select(F.lit(source).alias("source"), rounded_coordinate("lat", digits).alias("lat"),
+                           rounded_coordinate("lon", digits).alias("lon"), year.cast("int").alias("year"), *LOCALITY)
     no_year = F.lit(None)
     years = F.explode(F.sequence(F.year(F.date_sub("job_day", lag)), F.year("job_day")))
     by_year = dated.filter(F.col("job_day").isNotNull()).select("lat", "lon", *LOCALITY, years.alias("year"))

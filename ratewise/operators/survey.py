@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from ..functions import vocab
 from ..functions.columns import clean_survey_value, fips_state, is_json, rnd, strip_ws
+from ..session import run_path
+from ..sources.tables import materialize
+from .medians import exact_medians
 
 
 def latest_parsed_responses(responses: DataFrame) -> DataFrame:
@@ -237,14 +240,16 @@ def measure_reliability(rows: DataFrame, measures: list[str], unreliable_above:
     """Per measure: filled count, exact median and count of unreliable estimates."""
     stack = F.explode(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v"),
-                 F.col(f"{m}_moe_ratio").alias("r")) for m in measures
+                 (F.col(f"{m}_moe_ratio") > unreliable_above).alias("wide")) for m in measures
     ]))
-    long = rows.select(stack.alias("s")).select("s.*")
-    return long.groupBy("measure").agg(
-        F.count("v").alias("filled"),
-        F.median("v").alias("median"),
-        F.count_if(F.col("r") > unreliable_above).alias("unreliable"),
-    )
+    # One row per distinct value: everything else is taken from these counts.
+    counts = rows.select(stack.alias("s")).groupBy("s.measure", "s.v").agg(
+        F.count("*").alias("n"), F.count_if("s.wide").alias("unreliable"))
+    counts = materialize(counts, run_path(rows.sparkSession, "measure-values"))
+    totals = counts.groupBy("measure").agg(
+        F.coalesce(F.sum(F.when(F.col("v").isNotNull(), F.col("n"))), F.lit(0)).alias("filled"), F.sum("unreliable").alias("unreliable"))
+    return totals.join(exact_medians(counts.filter(F.col("v").isNotNull()), "measure", "v", "n"), "measure", "left").select(
+        "measure", "filled", "median", "unreliable")
 
 
 def measure_median_approx(clean: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -445,19 +445,19 @@ centers AS (
   SELECT r.request_key, round_even(s.total * 10, 0) / 10 AS prism_ppt_annual_mm
   FROM r LEFT JOIN s ON r.request_key = s.request_key
 ), fk AS (
-  SELECT round_even(lat * 100000, 0) AS klat, round_even(lon * 100000, 0) AS klon,
+  SELECT lat AS klat, lon AS klon,
          arg_min({'fld_zone': fld_zone, 'fld_zone_subty': fld_zone_subty, 'sfha_tf': sfha_tf,
                   'flood_risk_ord': flood_risk_ord}, request_key) AS v
   FROM flood WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1, 2
 ), sk AS (
-  SELECT round_even(TRY_CAST(split_part(request_key, ',', 1) AS DOUBLE) * 100000, 0) AS klat,
-         round_even(TRY_CAST(split_part(split_part(request_key, '|', 1), ',', 2) AS DOUBLE) * 100000, 0) AS klon,
+  SELECT TRY_CAST(split_part(request_key, ',', 1) AS DOUBLE) AS klat,
+         TRY_CAST(split_part(split_part(request_key, '|', 1), ',', 2) AS DOUBLE) AS klon,
          arg_min({'wtdepannmin_dom': wtdepannmin_dom, 'wtdepannmin_wavg': wtdepannmin_wavg,
                   'drainage_class_dom': drainage_class_dom, 'n_soil_components': n_soil_components}, request_key) AS v
   FROM soil GROUP BY 1, 2 HAVING klat IS NOT NULL AND klon IS NOT NULL
 ), pk AS (
-  SELECT round_even(TRY_CAST(split_part(request_key, ',', 1) AS DOUBLE) * 10000, 0) AS klat,
-         round_even(TRY_CAST(split_part(split_part(request_key, '|', 1), ',', 2) AS DOUBLE) * 10000, 0) AS klon,
+  SELECT TRY_CAST(split_part(request_key, ',', 1) AS DOUBLE) AS klat,
+         TRY_CAST(split_part(split_part(request_key, '|', 1), ',', 2) AS DOUBLE) AS klon,
          arg_min(prism_ppt_annual_mm, request_key) AS v
   FROM prism GROUP BY 1, 2 HAVING klat IS NOT NULL AND klon IS NOT NULL
 ), pc AS (
@@ -467,9 +467,9 @@ centers AS (
          s.v.wtdepannmin_wavg AS wtdepannmin_wavg, s.v.drainage_class_dom AS drainage_class_dom,
          s.v.n_soil_components AS n_soil_components, p.v AS prism_ppt_annual_mm
   FROM geo g
-  LEFT JOIN fk f ON f.klat = round_even(g.lat * 100000, 0) AND f.klon = round_even(g.lon * 100000, 0)
-  LEFT JOIN sk s ON s.klat = round_even(g.lat * 100000, 0) AND s.klon = round_even(g.lon * 100000, 0)
-  LEFT JOIN pk p ON p.klat = round_even(g.lat * 10000, 0) AND p.klon = round_even(g.lon * 10000, 0)
+  LEFT JOIN fk f ON f.klat = CAST(printf('%.5f', g.lat) AS DOUBLE) AND f.klon = CAST(printf('%.5f', g.lon) AS DOUBLE)
+  LEFT JOIN sk s ON s.klat = CAST(printf('%.5f', g.lat) AS DOUBLE) AND s.klon = CAST(printf('%.5f', g.lon) AS DOUBLE)
+  LEFT JOIN pk p ON p.klat = CAST(printf('%.4f', g.lat) AS DOUBLE) AND p.klon = CAST(printf('%.4f', g.lon) AS DOUBLE)
 ), jd AS (
   SELECT entry_id, upper(state) AS state, rate_center, job_date,
          CASE WHEN regexp_full_match(job_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(job_date AS DATE) END AS job_day
@@ -499,7 +499,7 @@ centers AS (
   SELECT lat, lon, day, arg_max(prcp, (request_key, i)) AS prcp
   FROM g GROUP BY lat, lon, day
 ), series AS (
-  SELECT round_even(lat * 10000, 0) AS klat, round_even(lon * 10000, 0) AS klon, day,
+  SELECT lat AS klat, lon AS klon, day,
          max(prcp) AS prcp
   FROM daily GROUP BY 1, 2, 3
 ), dated AS (
@@ -509,7 +509,7 @@ centers AS (
 ), hits AS (
   SELECT d.entry_id, s.day = d.job_day AS is_job_day, s.prcp
   FROM dated d JOIN series s
-    ON s.klat = round_even(d.lat * 10000, 0) AND s.klon = round_even(d.lon * 10000, 0)
+    ON s.klat = CAST(printf('%.4f', d.lat) AS DOUBLE) AND s.klon = CAST(printf('%.4f', d.lon) AS DOUBLE)
    AND s.day BETWEEN d.job_day - 3 AND d.job_day
 ), sums AS (
   SELECT entry_id, max(prcp) FILTER (WHERE is_job_day) AS jobday, sum(prcp) AS total, count(prcp) AS n

@@ -9,11 +9,14 @@ and push down end to end.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import vocab
 from ..functions.columns import state_fips
+from ..operators import carriers
 from ..operators import covariates as cov
 from ..operators import gazetteer as gz
 from ..operators import geocode as geo
@@ -24,10 +27,13 @@ from ..operators import resolve as res
 from ..operators import survey as sv
 from ..operators import lookups
 from ..plans import pipeline
+from ..plans.refresh import StoredLocalities
+from ..plans.run_report import run_report
 from ..session import run_path
+from ..sources import csv_tables
 from ..sources.gazetteer_files import latest_archives, parse_archives, typed_gazetteer
 from ..sources.job_dates import scan_job_dates
-from ..sources.tables import Landing, table_path
+from ..sources.tables import Landing, materialize, table_path
 from ..streaming import resolution as stream
 from ..streaming.page_runs import PageRuns
 
@@ -40,8 +46,28 @@ LAG_DAYS = 3
 # Shared stages
 # ---------------------------------------------------------------------------
 
+class SharedStages(Landing):
+    """Landed tables for jobs with several outputs: stages that these share are written once, when first used."""
+
+    @cached_property
+    def _folder(self) -> str:
+        return run_path(self.spark, "stages")
+
+    @cached_property
+    def resolved(self) -> DataFrame:
+        return materialize(res.resolve_rate_centers(self.prefix_rows), f"{self._folder}/resolved")
+
+    @cached_property
+    def geocoded(self) -> DataFrame:
+        return materialize(geo.geocode_exact(self.resolved.select("state", "rate_center"), _gazetteer(self)), f"{self._folder}/geocoded")
+
+    @cached_property
+    def covariates(self) -> DataFrame:
+        return materialize(_point_covariates(self, self.geocoded), f"{self._folder}/covariates")
+
+
 def _resolved(t: Landing) -> DataFrame:
-    return res.resolve_rate_centers(t.prefix_rows)
+    return t.resolved if isinstance(t, SharedStages) else res.resolve_rate_centers(t.prefix_rows)
 
 
 def _gazetteer(t: Landing) -> DataFrame:
@@ -49,6 +75,8 @@ def _gazetteer(t: Landing) -> DataFrame:
 
 
 def _geocoded_exact(t: Landing, resolved: DataFrame | None = None) -> DataFrame:
+    if isinstance(t, SharedStages):
+        return t.geocoded
     r = _resolved(t) if resolved is None else resolved
     return geo.geocode_exact(r.select("state", "rate_center"), _gazetteer(t))
 
@@ -76,6 +104,8 @@ def _survey_fallback(t: Landing, geocoded: DataFrame | None = None) -> DataFrame
 
 
 def _point_covariates(t: Landing, geocoded: DataFrame | None = None) -> DataFrame:
+    if geocoded is None and isinstance(t, SharedStages):
+        return t.covariates
     g = _geocoded_exact(t) if geocoded is None else geocoded
     r = t.point_responses
     return cov.point_covariates(
@@ -144,10 +174,8 @@ def _soil_table(t: Landing) -> DataFrame:
 
 
 def _weather_table(t: Landing) -> DataFrame:
-    g = _geocoded_exact(t)
-    dated = _trailing(t, g)
-    normals = _point_covariates(t, g).select("state", "rate_center", "prism_ppt_annual_mm")
-    return rel.weather_table(dated, _representatives(t), normals)
+    normals = _point_covariates(t).select("state", "rate_center", "prism_ppt_annual_mm")
+    return rel.weather_table(_trailing(t), _representatives(t), normals)
 
 
 # ---------------------------------------------------------------------------
@@ -560,14 +588,14 @@ def soil_table(spark: SparkSession, base: str) -> DataFrame:
 
 def weather_table(spark: SparkSession, base: str) -> DataFrame:
     """Dated precipitation rows plus normals-only rows."""
-    return _weather_table(Landing(spark, base))
+    return _weather_table(SharedStages(spark, base))
 
 
 def consistency_audit(spark: SparkSession, base: str) -> DataFrame:
     """Localities whose rows disagree on geography or covariates."""
-    t = Landing(spark, base)
+    t = SharedStages(spark, base)
     g = _geocoded_exact(t)
-    pc = _point_covariates(t, g).select(
+    pc = _point_covariates(t).select(
         F.col("state").alias("_cs"), F.col("rate_center").alias("_cr"),
         "flood_risk_ord", "drainage_class_dom", "wtdepannmin_dom",
     )
@@ -601,8 +629,8 @@ TABLE_KEYS = {
 
 def schema_key_audit(spark: SparkSession, base: str) -> DataFrame:
     """Rows, surplus duplicate keys and orphans of every split table."""
-    t = Landing(spark, base)
-    tables = split_tables(t)
+    tables = split_tables(SharedStages(spark, base))
+    tables["rate_center"] = materialize(tables["rate_center"], run_path(spark, "audited-centers"))
     centers = tables["rate_center"].select(*rel.KEY)
     parts = []
     for name, df in tables.items():
@@ -618,7 +646,7 @@ def schema_key_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def analysis_frame(spark: SparkSession, base: str) -> DataFrame:
     """Locality dimension joined to its geography, soil and weather tables."""
-    t = Landing(spark, base)
+    t = SharedStages(spark, base)
     dim = _dimension(t).select(*rel.KEY, "n_clli")
     gaz = _gazetteer_table(t).select(*rel.KEY, "lat", "lon", "geo_level", "population")
     soil = _soil_table(t).select(*rel.KEY, "flood_risk_ord", "drainage_class_dom")
@@ -679,10 +707,119 @@ def layered_enrichment(spark: SparkSession, base: str, **layers) -> DataFrame:
     return pipeline.layered_enrichment(spark, base, **{"settings": mapped} | layers)
 
 
+def _enriched_rows(resolved: DataFrame, localities: DataFrame) -> DataFrame:
+    """Resolved rows with the columns of their locality; a missing state or name is a key like any other."""
+    e = localities.withColumnsRenamed({"state": "_es", "rate_center": "_er"})
+    on = resolved["state"].eqNullSafe(e["_es"]) & resolved["rate_center"].eqNullSafe(e["_er"])
+    return resolved.join(e, on, "left").drop("_es", "_er")
+
+
+def enriched_run(spark: SparkSession, base: str, path: str) -> DataFrame:
+    """Resolved rows with the geocode, survey measures and point covariates of their locality, written to ``path``."""
+    t = SharedStages(spark, base)
+    covariates = t.covariates.select(*rel.KEY, *SOIL_COLUMNS, "prism_ppt_annual_mm")
+    return materialize(_enriched_rows(_enriched_rows(t.resolved, _survey_fallback(t)), covariates), path)
+
+
+def csv_enrichment(spark: SparkSession, base: str, listings: str, populations: str, out_dir: str, prefix: str = "") -> DataFrame:
+    """Resolve and enrich listings from CSV files and write every result as CSV below ``out_dir``.
+
+    ``listings`` and ``populations`` are CSV files or folders of them; the
+    reference tables and service answers are those of ``base``.  Writes
+    ``resolved``, the wide table ``enriched`` and the keyed tables, named
+    ``prefix`` plus table name.  Returns the wide table as read back.
+    """
+    rows = csv_tables.read_raw_prefixes(spark, listings).dropna(subset=["clli_query", "clli"])
+    # Without numbers of their own, rows are ordered by their position in the files.
+    order = F.col("row_id").try_cast("bigint") if "row_id" in rows.columns else F.col("row_pos")
+    t = SharedStages(spark, base, prefix_rows=rows.withColumn("row_id", order),
+                     place_population=csv_tables.read_population(spark, populations))
+    csv_tables.write_csv(t.resolved, f"{out_dir}/resolved")
+    return _csv_results(t, out_dir, prefix)
+
+
+def csv_enrichment_of_resolved(spark: SparkSession, base: str, resolved: str, populations: str, out_dir: str, prefix: str = "") -> DataFrame:
+    """The same from a resolved table in CSV files; fails when it has no rate_center column."""
+    t = SharedStages(spark, base, resolved=csv_tables.read_resolved(spark, resolved),
+                     place_population=csv_tables.read_population(spark, populations))
+    return _csv_results(t, out_dir, prefix)
+
+
+def _csv_results(t: SharedStages, out_dir: str, prefix: str) -> DataFrame:
+    covariates = t.covariates.select(*rel.KEY, *SOIL_COLUMNS, "prism_ppt_annual_mm")
+    people = pl.attach_place_population(t.geocoded, t.place_population)
+    wide = materialize(_enriched_rows(_enriched_rows(t.resolved, people), covariates), run_path(t.spark, "enriched-rows"))
+    csv_tables.write_csv(wide, f"{out_dir}/enriched")
+    geography = ["lat", "lon", "place_name", "geoid", "land_area_sqkm", "geo_match_method", "geo_match_score", "place_population", "pop_density_sqkm"]
+    reps = materialize(rel.representatives(wide, list(dict.fromkeys([*REP_COLUMNS, *geography, *SOIL_COLUMNS]))), run_path(t.spark, "representatives"))
+    tables = {"rate_center": rel.rate_center_dimension(wide, reps), "clli_resolution": rel.clli_resolution(t.resolved),
+              "enrich_gazetteer": reps.select(*rel.KEY, *geography), "enrich_soil": reps.select(*rel.KEY, *SOIL_COLUMNS)}
+    for name, table in tables.items():
+        csv_tables.write_csv(table, f"{out_dir}/{prefix}{name}")
+    return csv_tables.read_typed_csv(t.spark, f"{out_dir}/enriched", wide.schema)
+
+
+def finished_run_report(spark: SparkSession, base: str, stored: str | None = None) -> DataFrame:
+    """Report on the wide table of a finished run at ``stored``; without one, a run is made first."""
+    return run_report(spark.read.parquet(stored) if stored else enriched_run(spark, base, run_path(spark, "finished-run")))
+
+
+# ---------------------------------------------------------------------------
+# Directories from the listings
+# ---------------------------------------------------------------------------
+
+def locality_carriers(spark: SparkSession, base: str) -> DataFrame:
+    """Carriers of each locality with their prefixes, switch codes and share."""
+    t = Landing(spark, base)
+    return carriers.locality_carriers(carriers.resolved_listings(t.prefix_rows, _resolved(t)))
+
+
+def phone_prefix_directory(spark: SparkSession, base: str) -> DataFrame:
+    """Switch, carrier, locality and point that each telephone prefix belongs to now."""
+    t = SharedStages(spark, base)
+    return carriers.prefix_directory(carriers.resolved_listings(t.prefix_rows, t.resolved), t.geocoded)
+
+
+def place_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """One row per place with all spellings that geocode to it, its codes, jobs and people."""
+    t = SharedStages(spark, base)
+    return carriers.place_rollup(t.geocoded, t.resolved, _job_dates(t), pl.attach_place_population(t.geocoded, t.place_population))
+
+
 # ---------------------------------------------------------------------------
 # Incremental runs
 # ---------------------------------------------------------------------------
 
+REFRESHED_COLUMNS = ["n_clli", "rep_confidence", "rep_resolution_method", "rep_n_prefixes", "lat", "lon", "place_name", "geoid", "geo_match_method",
+                     "county_geoid", "geo_level", "population", "flood_risk_ord", "wtdepannmin_wavg", "drainage_class_dom", "prism_ppt_annual_mm"]
+
+
+def stored_localities(spark: SparkSession, base: str, root: str) -> StoredLocalities:
+    """The table of enriched localities below ``root``, refreshed with the reference tables of ``base``."""
+    t = Landing(spark, base)
+
+    def enrich(resolved: DataFrame) -> DataFrame:
+        geocoded = materialize(_geocoded_exact(t, resolved), run_path(spark, "refreshed-localities"))
+        e = geocoded.withColumnsRenamed({"state": "_es", "rate_center": "_er"})
+        wide = resolved.join(e, (resolved["state"] == e["_es"]) & (resolved["rate_center"] == e["_er"]), "left").drop("_es", "_er")
+        dimension = rel.rate_center_dimension(wide, rel.representatives(wide, REP_COLUMNS))
+        survey = _survey_fallback(t, geocoded).select(*rel.KEY, "county_geoid", "geo_level", "population")
+        points = _point_covariates(t, geocoded).select(*rel.KEY, *SOIL_COLUMNS, "prism_ppt_annual_mm")
+        return dimension.join(survey, rel.KEY, "left").join(points, rel.KEY, "left").select(*rel.KEY, *REFRESHED_COLUMNS)
+    return StoredLocalities(spark, root, enrich)
+
+
+def refresh_changed_localities(spark: SparkSession, base: str, root: str | None = None, second_run: str = "2026-06-25") -> DataFrame:
+    """The stored localities after a run over the listings scraped before a date and a refresh with all others."""
+    store = stored_localities(spark, base, root or run_path(spark, "refresh_changed_localities"))
+    listings = Landing(spark, base).prefix_rows
+    if not store.last_run():
+        store.refresh(listings.filter(F.col("scraped_at") < F.lit(f"{second_run} 00:00:00+00:00").cast("timestamp")))
+    store.refresh(listings)
+    return store.table().select(*rel.KEY, "run", *REFRESHED_COLUMNS)
+
+
+
 def incremental_point_lookup(spark: SparkSession, base: str, clear_errors: bool = False, path: str | None = None) -> DataFrame:
     """One answer per service and key, in the lookup table at ``path`` after the landed responses are added."""
     path = path or run_path(spark, "incremental_point_lookup")

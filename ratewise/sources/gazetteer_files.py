@@ -3,9 +3,9 @@
 ``read_gazetteer_files`` reads every ``*.zip`` below a folder with the
 ``binaryFile`` source; ``mapInPandas`` opens each archive's first member,
 picks the delimiter from the header line (pipe when it has more pipes
-than tabs, else tab) and emits one row per record.  Header names are
-stripped and matched case-insensitively; identifiers stay strings, so
-leading zeros survive.  One archive is one task: a gazetteer release is
+than tabs, else tab) and emits one row per line.  Quote signs are ordinary
+characters.  Header names are stripped and matched case-insensitively;
+identifiers stay strings, so leading zeros survive.  One archive is one task: a gazetteer release is
 reference data of bounded size (tens of thousands of places), and
 separate releases or states are separate archives read in parallel.
 
@@ -46,16 +46,19 @@ def _records(content: bytes, columns: list[str]) -> pd.DataFrame:
         if not members:
             return pd.DataFrame(columns=columns)
         text = zf.read(members[0]).decode("latin-1")
-    header = text.split("\n", 1)[0]
-    frame = pd.read_csv(io.StringIO(text), sep=sniff_delimiter(header), dtype=str,
-                        keep_default_na=False, na_values=[""])
-    frame.columns = [str(c).strip() for c in frame.columns]
-    by_upper = {c.upper(): c for c in frame.columns}
-    out = pd.DataFrame(index=frame.index)
-    for c in columns:
-        src = by_upper.get(c.upper())
-        out[c] = frame[src].str.strip() if src is not None else None
-    return out
+    lines = [line for line in text.split("\n") if line.strip()]
+    if not lines:
+        return pd.DataFrame(columns=columns)
+    delimiter = sniff_delimiter(lines[0])
+    header = [name.strip().upper() for name in lines[0].split(delimiter)]
+    rows = [line.split(delimiter) for line in lines[1:]]
+
+    def values(column: str) -> list[str | None]:
+        if column.upper() not in header:
+            return [None] * len(rows)
+        at = header.index(column.upper())
+        return [(row[at].strip() or None) if at < len(row) else None for row in rows]
+    return pd.DataFrame({c: values(c) for c in columns}, dtype=object)
 
 
 def _schema(columns: list[str]) -> StructType:
@@ -114,7 +117,7 @@ def read_gazetteer_text(spark: SparkSession, path: str, delimiter: str | None =
     if delimiter is None:
         first = spark.read.text(path).first()
         delimiter = sniff_delimiter(first[0] if first else "")
-    raw = spark.read.csv(path, sep=delimiter, header=True, encoding="ISO-8859-1", inferSchema=False)
+    raw = spark.read.csv(path, sep=delimiter, quote="", header=True, encoding="ISO-8859-1", inferSchema=False)
     return raw.select(*[F.col(f"`{c}`").alias(c.strip()) for c in raw.columns])
 
 

@@ -30,8 +30,6 @@ from ..functions.vocab import SWITCH_FIELD_LABELS
 # module's code with the task instead of importing it by name.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_VOID = {"br", "img", "hr", "input", "meta", "link", "col", "area", "base", "wbr", "source", "embed"}
-
 
 class _TableExtractor(HTMLParser):
     """Collects the rows of the first ``resultstable`` table."""
@@ -127,13 +125,14 @@ class _TableExtractor(HTMLParser):
             self.link_text = []
 
     def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if tag not in _VOID:
-            self.handle_endtag(tag)
+        self.handle_starttag(tag, attrs)  # the slash in <td/> means nothing in HTML
 
     def handle_endtag(self, tag):
         if self.done or not self.in_target:
             return
+        if tag == "br":
+            self.handle_starttag("br", [])  # </br> is read as <br>
+            return
         if tag == "table":
             self.depth -= 1
             if self.depth == 0:

@@ -26,14 +26,20 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 class Landing:
-    """Lazy access to the landed tables of one folder: ``Landing(spark, base).places``."""
+    """Lazy access to the landed tables of one folder: ``Landing(spark, base).places``.
 
-    def __init__(self, spark: SparkSession, base: str):
+    Tables given by name take the place of the landed ones.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, **given: DataFrame):
         self.spark = spark
         self.base = base
+        vars(self).update(given)
 
     def exists(self, name: str) -> bool:
-        """True when the table is landed (its schema can be read)."""
+        """True when the table is landed (its schema can be read) or given."""
+        if name in vars(self):
+            return True
         try:
             read_table(self.spark, self.base, name).schema
             return True

@@ -38,6 +38,15 @@ def test_latest_complete_archive_of_each_path(spark):
     assert [(r["geoid"], r["name"], r["intptlat"], r["year"]) for r in rows] == [("0100001", "Ca\xf1on", 30.0, 2024)]
 
 
+def test_place_lines_are_split_at_delimiters_alone(spark):
+    """Made-up lines with quote signs, separators at the end, missing fields and other columns first."""
+    text = 'X\t NAME\tgeoid \tALAND\tusps\r\nx\t"Quo\t0100001\t1.5\tTX\t\t\r\n\r\ny\tO\'Fallon "old" city\t0100002\tn/a\r\nz\t \t0100003\t7\tTX'
+    files = spark.createDataFrame([("2024_places.zip", _zip(text)), ("2023_places.zip", _zip(""))], "path string, content binary")
+    rows = typed_gazetteer(parse_archives(files)).select("geoid", "name", "usps", "aland", "intptlat", "year").orderBy("geoid").collect()
+    assert [tuple(r) for r in rows] == [("0100001", '"Quo', "TX", 1.5, None, 2024), ("0100002", 'O\'Fallon "old" city', None, None, None, 2024),
+                                        ("0100003", None, "TX", 7.0, None, 2024)]
+
+
 def test_geocodes_that_an_upgrade_changes(spark):
     def gazetteer(rows):
         return prepare_gazetteer(spark.createDataFrame([(*r, 1.0, 2025) for r in rows],

@@ -34,6 +34,12 @@ def test_first_results_table_and_cells():
     assert labelled_field(r[9], "LATA:") == "552"
 
 
+def test_tags_that_close_themselves():
+    """Browsers ignore the slash of <td/> and read </br> as <br>."""
+    html = "<table class=resultstable><tr class=results>" + "".join(f"<td/>{c}" for c in ["1", "TX", "a</br>b", *"4567", "<a/>CODE</a> x", "9", "LATA: 5"]) + "</table>"
+    assert extract_rows(html) == [["1", "TX", "a\nb", *"4567", "CODE", "9", "LATA: 5"]]
+
+
 def test_unclosed_cells_and_rows():
     cells = "".join(f"<td>{c}" for c in ["214-201", "TX", "Co", "1", "N", "9", "PLANO", "PLANTXXA", "01/01/2001",
                                           "Tandem: X"])

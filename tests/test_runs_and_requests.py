@@ -108,3 +108,20 @@ def test_enrichment_with_mapped_sources_and_split(spark, sf0001, scratch):
     assert "flood_freq_dcd" in soil.columns and soil.count() == soil.select("state", "rate_center").distinct().count()
     with pytest.raises(ValueError):
         pipeline.RunSettings(soil_source="map")
+
+
+def test_landed_answers_of_coordinates_near_a_half(spark):
+    """30.123455 is stored just below the half and asked as 30.12345; scaling it first would give 30.12346."""
+    from ratewise.operators import covariates
+
+    rows = spark.createDataFrame([("TX", "A", 30.123455, -97.0), ("TX", "B", None, None)], "state string, rate_center string, lat double, lon double")
+    responses = [("flood", "30.12345,-97.00000", '{"features":[{"attributes":{"FLD_ZONE":"AE"}}]}'), ("flood", "30.12346,-97.00000", '{"features":[]}'),
+                 ("soil", "30.12345,-97.00000", '{"Table":[["1","60","Well","50"],["2","40","Poor","100"],["3","","",""]]}'),
+                 ("prism", "30.1235,-97.0000", "a,b,c,10.5\na,b,c,1.25\nhead,x\na,b,c,n/a")]
+    landed = spark.createDataFrame([(i, *r) for i, r in enumerate(responses)], "response_id long, source string, request_key string, body string").selectExpr(
+        "*", "timestamp'2026-01-01' AS fetched_at", "CAST(NULL AS string) AS error")
+    found = covariates.point_covariates(rows, covariates.parse_flood_responses(landed), covariates.parse_soil_responses(landed), covariates.parse_prism_responses(landed))
+    by_name = {r["rate_center"]: r for r in found.collect()}
+    a = by_name["A"]
+    assert (a["fld_zone"], a["drainage_class_dom"], a["wtdepannmin_dom"], a["wtdepannmin_wavg"], a["n_soil_components"]) == ("AE", "Well", 50.0, 70.0, 3)
+    assert a["prism_ppt_annual_mm"] == 11.8 and by_name["B"]["fld_zone"] is None
