@@ -6,12 +6,13 @@ A conversation is rendered as turns of the form::
     text
     </turn>
 
-The parser is deterministic: it cuts at the lines that close a turn, takes
-the role from the first line and removes one backslash before every
-control string.  A conversation is first rendered as it is.  Where the
-parser does not give back the same turns, the control strings inside its
-texts are escaped with one more backslash, after which it does;
-``round_trip`` states the final comparison.
+The parser is deterministic: it cuts at every control string, ``### `` and
+``</turn>``, that has no backslash before it, takes the role from the first
+line and removes one backslash before every other control string.  A
+conversation is first rendered as it is.  Where the parser does not give
+back the same turns, because a text looks like the start or the end of one,
+the control strings inside its texts are escaped with one more backslash,
+after which it does; ``round_trip`` states the final comparison.
 
 Turns are ordered by number, then role, then text, so repeated turn
 numbers have a defined order.  Null roles and texts count as empty, and a
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 
 OPEN, CLOSE = "### ", "</turn>"
 CONTROL = rf"({OPEN}|{CLOSE})"
+#: Where turns are cut: at their ends, and wherever a text holds a control string of its own.
+CUT = rf"\n{CLOSE}\n|(?<!\\){CLOSE}|(?<!\\)(?<!\n{CLOSE}\n)(?={OPEN})"
 
 
 def _escape(text: Column) -> Column:
@@ -35,13 +38,20 @@ def _unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"\\{CONTROL}", "$1")
 
 
+_ROLE_CODES = (("%", "%25"), ("\n", "%0A"), ("#", "%23"), ("<", "%3C"))
+
+
 def _role_line(role: Column) -> Column:
-    """A role on one line: line ends and the escape sign itself are percent-encoded."""
-    return F.replace(F.replace(role, F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
+    """A role on one line and without control strings: line ends, # and < are percent-encoded, and so is the escape sign."""
+    for sign, code in _ROLE_CODES:
+        role = F.replace(role, F.lit(sign), F.lit(code))
+    return role
 
 
 def _role_of(line: Column) -> Column:
-    return F.replace(F.replace(line, F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
+    for sign, code in reversed(_ROLE_CODES):
+        line = F.replace(line, F.lit(code), F.lit(sign))
+    return line
 
 
 def _segments(turns: Column, loss_role: str, escaped: bool) -> Column:
@@ -61,7 +71,7 @@ def _joined(segments: Column) -> Column:
 
 def parse(formatted: Column) -> Column:
     """The turns in a formatted conversation: array of (role, text)."""
-    closed = F.split(formatted, f"\n{CLOSE}\n")
+    closed = F.split(formatted, CUT)
     bodies = F.slice(closed, 1, F.greatest(F.size(closed) - 1, F.lit(0)))
 
     def turn(body: Column) -> Column:

@@ -85,10 +85,12 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     digests = _digests(docs, id_col, text_col)
     bits = repeated_bits(digests, filter_blocks)
     groups = _groups(_possibly_repeated(digests, bits, filter_blocks).where("maybe"))
+    # Maps have no order; other columns decide between rows of one id.
+    order = F.struct(*[F.col(f"row.`{f.name}`") for f in docs.schema.fields if "map<" not in f.dataType.simpleString()])
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[id_col].alias("doc_id"),
                        F.sha2(text_of(text_col), 256).alias("text_sha256"))
     checked = _possibly_repeated(rows, bits, filter_blocks)
     stays = (checked.where("maybe").join(groups, "text_sha256")
              .where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
-             .groupBy("text_sha256").agg(F.min("row").alias("row")))
+             .groupBy("text_sha256").agg(F.min_by("row", order).alias("row")))
     return checked.where(~F.col("maybe")).select("row.*").unionByName(stays.select("row.*"))

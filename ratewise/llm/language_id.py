@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 ORDER = 4
 DISCOUNT = 0.75
 UNDETERMINED = "und"
-#: Bounds of the labelled sample: languages, rows of each, bytes of a row.
-LANGUAGES, ROWS_PER_LANGUAGE, ROW_BYTES = 100, 400, 1 << 15
+#: Bounds of the labelled sample: rows of a language, rows in all (with ``FEWEST`` for every language), characters of a row.
+ROWS_PER_LANGUAGE, ROWS, FEWEST, ROW_CHARS = 400, 10_000, 10, 1 << 13
 #: One sampled row in so many calibrates the rejection instead of being counted.
 CALIBRATION_SHARE = 5
 #: A text is rejected above the calibration rows' median cross-entropy times this, if it has enough characters.
@@ -172,17 +172,18 @@ class LanguageModels:
 
 
 def labelled_sample(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> dict[str, list[str]]:
-    """Texts by language within the bounds above, drawn by a hash of the id."""
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.octet_length("text") <= ROW_BYTES))
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()}
+    """Texts of every language within the bounds above, drawn by a hash of the id; long ones give their first part."""
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.left(F.col(text_col), F.lit(ROW_CHARS)).alias("text"), F.col(lang_col).alias("lang")).where(
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
         return {}
+    each = max(FEWEST, min(ROWS_PER_LANGUAGE, ROWS // len(counts)))
     span = 1_000_003
-    share = F.create_map(*[x for lang, n in counts.items() for x in (F.lit(lang), F.lit(ROWS_PER_LANGUAGE / n))])
+    share = F.create_map(*[x for lang, n in counts.items() for x in (F.lit(lang), F.lit(each / n))])
     drawn = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(span)) < F.element_at(share, F.col("lang")) * span)
     texts: dict[str, list[str]] = {}
-    for r in drawn.select("lang", "text").limit(2 * ROWS_PER_LANGUAGE * len(counts)).collect():
+    for r in drawn.select("lang", "text").limit(2 * each * len(counts)).collect():
         texts.setdefault(r["lang"], []).append(r["text"])
     return {lang: sorted(t) for lang, t in texts.items()}
 

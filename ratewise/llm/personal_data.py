@@ -19,6 +19,7 @@ Null and empty texts have no spans.  Rows are independent.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -63,6 +64,12 @@ def luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _is_octet(digits: str) -> bool:
+    """At most 255; leading zeros, however many, do not count."""
+    value = digits.lstrip("0")
+    return len(value) <= 3 and int(value or 0) <= 255
+
+
 def _emails(text: str) -> Iterator[Span]:
     """Addresses around each @: scanning outwards keeps long texts without one linear."""
     free = 0
@@ -82,7 +89,7 @@ def strict_spans(text: str) -> list[Span]:
     """Spans in the strict formats, by kind and then by position."""
     spans = list(_emails(text))
     if _DIGIT.search(text):
-        spans += [Span("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+        spans += [Span("ip", *m.span()) for m in _IP.finditer(text) if all(_is_octet(p) for p in m[0].split("."))]
         spans += [Span("card", *m.span()) for m in _CARD.finditer(text) if 16 <= len(d := digits_of(m[0])) <= 19 and luhn(d)]
         if "+" in text:
             spans += [Span("phone", *m.span()) for m in _PHONE.finditer(text) if 8 <= len(digits_of(m[0])) <= 15]
@@ -219,17 +226,46 @@ def fit_trees(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     return trees
 
 
+class Stretches:
+    """Disjoint stretches of a text in order, so that an overlap is found by bisection."""
+
+    def __init__(self):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+
+    def extend(self, start: int, end: int) -> None:
+        """Adds a stretch that starts no earlier than the others, joined to the last one if they overlap."""
+        if self.ends and start < self.ends[-1]:
+            self.ends[-1] = max(self.ends[-1], end)
+        else:
+            self.insert(start, end)
+
+    def insert(self, start: int, end: int) -> None:
+        """Adds a stretch that meets none of the others."""
+        at = bisect_left(self.starts, start)
+        self.starts.insert(at, start)
+        self.ends.insert(at, end)
+
+    def meets(self, start: int, end: int) -> bool:
+        before_end = bisect_left(self.starts, end)
+        return before_end > 0 and self.ends[before_end - 1] > start
+
+
 def added_spans(text: str, strict: list[Span], trees: Trees) -> list[Span]:
     """Accepted proposals, best first, that overlap neither a strict span nor each other."""
+    covered = Stretches()
+    for s in sorted(strict, key=lambda s: s.start):
+        covered.extend(s.start, s.end)
     judged = []
     for span in candidates(text):
-        if not any(span.start < s.end and s.start < span.end for s in strict):
+        if not covered.meets(span.start, span.end):
             score = trees.score(features(text, span))
             if score >= trees.thresholds[KINDS.index(span.kind)]:
                 judged.append((-score, span))
     taken: list[Span] = []
     for _, span in sorted(judged):
-        if not any(span.start < s.end and s.start < span.end for s in taken):
+        if not covered.meets(span.start, span.end):
+            covered.insert(span.start, span.end)
             taken.append(span)
     return taken
 

@@ -1,7 +1,8 @@
 """Mixing sources to target weights.
 
 The words of each source, taken document by document, are packed into
-blocks of a fixed length.  The mix consists of slots, one block each.
+blocks of a fixed length, which is shorter in sources with few words so
+that these meet their targets too.  The mix consists of slots, one block each.
 Every slot draws its output shard at random, which makes the source counts
 of a shard a multinomial draw whose totals over all shards are exactly the
 targets.  A source's slots are numbered and mapped to its blocks by a
@@ -87,8 +88,8 @@ def _slots(sources: DataFrame, plan: MixPlan) -> DataFrame:
         _permuted(F.pmod("slot", "n_blocks"), F.col("n_blocks"), F.xxhash64("key")).alias("block"))
 
 
-def _spans(sized: DataFrame) -> DataFrame:
-    """Adds ``start``: the words of the source before this document.
+def _spans(sized: DataFrame, sources: DataFrame) -> DataFrame:
+    """Adds ``start``, the words of the source before this document, and the source's ``block_words``.
 
     Documents are dealt into parts by a hash of the id; running sums inside
     the parts and over the parts' totals add up to the position.
@@ -96,17 +97,18 @@ def _spans(sized: DataFrame) -> DataFrame:
     parted = sized.where("size > 0").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)))
     totals = parted.groupBy("key", "part").agg(F.sum("size").alias("part_size"))
     earlier = Window.partitionBy("key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("key", "part", F.coalesce(F.sum("part_size").over(earlier), F.lit(0)).alias("offset"))
+    offsets = totals.join(sources.select("key", "block_words"), "key").select("key", "part", "block_words", F.coalesce(F.sum("part_size").over(earlier), F.lit(0)).alias("offset"))
     inside = Window.partitionBy("key", "part").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = parted.withColumn("inner", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     return placed.join(offsets, ["key", "part"]).withColumn("start", F.col("offset") + F.col("inner"))
 
 
-def _pieces(sized: DataFrame, block_words: int) -> DataFrame:
+def _pieces(sized: DataFrame, sources: DataFrame) -> DataFrame:
     """One row per document and block that it reaches into, with its words in that block."""
+    block_words = F.col("block_words")
     first = F.floor(F.col("start") / block_words)
     last = F.floor((F.col("start") + F.col("size") - 1) / block_words)
-    cut = _spans(sized).select("key", "doc_id", "start", "size", F.explode(F.sequence(first, last)).alias("block"))
+    cut = _spans(sized, sources).select("key", "doc_id", "start", "size", "block_words", F.explode(F.sequence(first, last)).alias("block"))
     return cut.select("key", "doc_id", "block",
                       (F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
                        - F.greatest(F.col("start"), F.col("block") * block_words)).alias("words"))
@@ -124,9 +126,11 @@ class SourceMix:
                            word_count(text_of(text_col)).alias("size"))
         self.sized = materialize(rows, run_path(docs.sparkSession, "mix-sizes"))
         sizes = self.sized.groupBy("key", "source").agg(F.sum("size").alias("source_size"))
-        targets = source_targets(sizes, plan).withColumns({
-            "n_blocks": F.ceil(F.col("source_size") / plan.block_words),
-            "n_slots": F.round(F.col("target") / plan.block_words).cast("long")})
+        # Never more than a 64th of the source at once.
+        block_words = F.greatest(F.lit(1), F.least(F.lit(plan.block_words), F.floor(F.col("source_size") / 64))).cast("long")
+        targets = source_targets(sizes, plan).withColumn("block_words", block_words).withColumns({
+            "n_blocks": F.ceil(F.col("source_size") / F.col("block_words")),
+            "n_slots": F.round(F.col("target") / F.col("block_words")).cast("long")})
         self.sources = materialize(targets, run_path(docs.sparkSession, "mix-sources"))
 
     @property
@@ -143,7 +147,7 @@ class SourceMix:
         """Per document: doc_id, source, size, source_size, target, taken (words in the mix, repeats counted)."""
         # The slots grow out of a small table, so their size must not be guessed from it: merge, not broadcast.
         times = self.slots.groupBy("key", "block").agg(F.count("*").alias("times"))
-        words = (_pieces(self.sized, self.plan.block_words).join(times.hint("merge"), ["key", "block"])
+        words = (_pieces(self.sized, self.sources).join(times.hint("merge"), ["key", "block"])
                  .groupBy("key", "doc_id").agg(F.sum(F.col("words") * F.col("times")).alias("taken")))
         none = F.lit(0).cast("long")
         both = self.sized.select("key", "doc_id", "size", none.alias("taken")).unionByName(
