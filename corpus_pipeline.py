@@ -23,8 +23,8 @@ def identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     models = language_id.fit_languages(docs)
     if models is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_language", language_id.language_of(models, F.col("text")))
-    return found.where(~F.col("_language.rejected")).select(*docs.columns)
+    found = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), language_id.language_of(models, docs["text"]).alias("language"))
+    return found.where(~F.col("language.rejected")).select("row.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
