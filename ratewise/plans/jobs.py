@@ -839,7 +839,7 @@ def resolve_prefix_stream(spark: SparkSession, base: str, max_files_per_trigger:
     q = stream.start_prefix_resolution(spark, table_path(base, "prefix_rows"), f"{folder}/out",
                                        f"{folder}/checkpoint", max_files_per_trigger)
     q.awaitTermination()
-    return stream.resolved_table(spark, f"{folder}/out")
+    return stream.resolved_prefixes(spark, f"{folder}/out")
 
 
 def resolve_page_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -848,4 +848,4 @@ def resolve_page_stream(spark: SparkSession, base: str, max_files_per_trigger: i
     q = stream.start_page_resolution(spark, table_path(base, "result_pages"), f"{folder}/out",
                                      f"{folder}/checkpoint", max_files_per_trigger)
     q.awaitTermination()
-    return stream.resolved_table(spark, f"{folder}/out")
+    return stream.resolved_pages(spark, f"{folder}/out")

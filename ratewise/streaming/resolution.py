@@ -1,37 +1,37 @@
 """Incremental resolution with Structured Streaming.
 
-Two resumable jobs keep the resolved table current as landed data
-arrives:
-
-* ``start_prefix_resolution`` streams listing rows.  Each micro-batch is
-  collapsed to candidate votes (a map-side combined aggregation), merged
-  with the stored candidates of the pairs it touches, and only those
-  pairs are resolved again and replaced in the result.  Late rows simply
-  add their votes; nothing is dropped for lateness.
-* ``start_page_resolution`` streams landed search pages.  Per query the
-  latest usable page wins by (fetched_at, page_id); a batch replaces a
-  query's rows only when it brings a newer usable page, so a late page
-  with an older fetch time never overwrites a newer one.
-
-Progress lives in the stream checkpoint (which input files are done) and
-in a ``BatchStore`` of bucketed tables (the state and the result), so a
-stopped job restarts where it left off, and a replayed batch overwrites
-its own version instead of appending twice.
+Two resumable jobs keep a resolved table current as landed data arrives:
+
+* ``start_prefix_resolution`` streams listing rows into a streaming
+  aggregation: the votes of every candidate locality are kept in Spark's
+  state store.  A batch writes only the candidates whose votes changed,
+  with their new totals.  Late rows simply add their votes; nothing is
+  dropped for lateness.
+* ``start_page_resolution`` streams landed search pages.  A batch resolves
+  the latest usable page that it brings for each query and writes the rows
+  with the page's fetch time.
+
+Both write changes and never rewrite earlier ones; ``resolved_prefixes`` and
+``resolved_pages`` read the newest state out of them, so a pair or query that
+changed is replaced, and a late page with an older fetch time never wins.
+Every batch writes a folder of its own, so a replayed batch (after a failure
+or a restart) overwrites itself instead of being counted twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.pages import query_key, resolve_chosen_pages, resolve_parsed_pages, usable_page
+from ..operators.pages import query_key, resolve_parsed_pages, usable_page
+from ..operators.resolve import CANDIDATE_KEY, candidate_votes, resolve_candidates
+from ..session import run_path
 from ..sources.html_rows import PARSED_SCHEMA, parse_pages
 from ..sources.tables import materialize
-from ..operators.resolve import candidate_votes, merge_candidates, resolve_candidates
-from .batch_store import BatchStore
-
-PAIR = ["clli_query", "clli"]
 
 CANDIDATE_SCHEMA = (
     "clli_query string, clli string, rate_center string, in_code_state boolean, votes bigint, "
@@ -41,7 +41,7 @@ RESOLVED_SCHEMA = (
     "clli_query string, clli string, state string, rate_center string, "
     "rate_center_fd map<string,bigint>, resolution_method string, confidence double, n_prefixes bigint"
 )
-CHOSEN_SCHEMA = "clli_query string, fetched_at timestamp, page_id bigint"
+_PAGE = ["fetched_at", "page_id"]
 
 
 def _source(spark: SparkSession, path: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -61,100 +61,79 @@ def _source(spark: SparkSession, path: str, max_files_per_trigger: int | None) -
     return reader.parquet(path)
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
-           interval: str) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
+    writer = stream.writeStream.outputMode("update").foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
-def prefix_batch_upsert(store: BatchStore, order_col: str = "row_id"):
-    """foreachBatch handler: merge a batch of listing rows into the stored resolution."""
+def _write_batch(rows: DataFrame, root: str, name: str, batch_id: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}/batch={batch_id}")
+
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch_cand = candidate_votes(batch, order_col).persist()
-        buckets = store.touched(batch_cand)
-        if buckets:
-            touched = batch_cand.select(*PAIR).distinct()
-            before = store.read("candidates", CANDIDATE_SCHEMA, batch_id, buckets)
-            merged = merge_candidates(before.join(touched, PAIR, "left_semi"), batch_cand)
-            now = store.write("candidates", batch_id, before.join(touched, PAIR, "left_anti").unionByName(merged))
-            fresh = resolve_candidates(now.join(touched, PAIR, "left_semi"))
-            resolved = store.read("resolved", RESOLVED_SCHEMA, batch_id, buckets)
-            store.write("resolved", batch_id, resolved.join(touched, PAIR, "left_anti").unionByName(fresh))
-        store.commit(batch_id, buckets)
-        batch_cand.unpersist()
+def _batches(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """Everything that the batches wrote; empty before the first one."""
+    try:
+        return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
-    return upsert
+
+def store_votes(root: str) -> Callable[[DataFrame, int], None]:
+    """Batch handler: write the changed candidates of a batch."""
+    return lambda changed, batch_id: _write_batch(changed, root, "votes", batch_id)
 
 
 def start_prefix_resolution(spark: SparkSession, source_path: str, out_root: str, checkpoint: str,
                             max_files_per_trigger: int | None = None, available_now: bool = True,
                             interval: str = "1 minute") -> StreamingQuery:
-    """Stream listing rows from ``source_path`` into a resolved table below ``out_root``.
+    """Stream listing rows from ``source_path`` into votes below ``out_root``; ``resolved_prefixes`` reads the result."""
+    votes = candidate_votes(_source(spark, source_path, max_files_per_trigger))
+    return _start(votes, store_votes(out_root), checkpoint, available_now, interval)
+
 
-    Read the current result with ``resolved_table(spark, out_root)``.
+def resolved_prefixes(spark: SparkSession, out_root: str) -> DataFrame:
+    """One voted locality per pair from the listing rows streamed so far.
+
+    Votes only grow and the best row only gets smaller, so the newest
+    totals of a candidate are its largest votes and its smallest best row.
     """
-    store = BatchStore(spark, out_root)
-    return _start(_source(spark, source_path, max_files_per_trigger), prefix_batch_upsert(store),
-                  checkpoint, available_now, interval)
+    totals = _batches(spark, out_root, "votes", CANDIDATE_SCHEMA).groupBy(*CANDIDATE_KEY).agg(
+        F.max("votes").alias("votes"), F.min("best_row").alias("best_row"))
+    return resolve_candidates(totals)
 
 
-def page_batch_upsert(store: BatchStore, keep_raw: bool = False):
-    """foreachBatch handler: re-resolve queries that received a newer usable page.
+def store_pages(root: str, keep_raw: bool = False) -> Callable[[DataFrame, int], None]:
+    """Batch handler: resolve the latest usable page of each query in a batch.
 
     With ``keep_raw`` the listing rows extracted from those pages are
-    also written, once per batch, for ``raw_rows`` to read.
+    written too, for ``raw_rows`` to read.
     """
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        usable = batch.filter(usable_page()).select(
-            "page_id", query_key().alias("clli_query"), "fetched_at", "html"
-        )
-        order = F.struct("fetched_at", "page_id")
-        best = usable.groupBy("clli_query").agg(F.max(order).alias("b")).select(
-            "clli_query", F.col("b.fetched_at").alias("fetched_at"), F.col("b.page_id").alias("page_id")
-        )
-        chosen_prev = store.read("chosen", CHOSEN_SCHEMA, batch_id, store.touched(best))
-        p = chosen_prev.select(F.col("clli_query").alias("_q"), F.struct("fetched_at", "page_id").alias("_prev"))
-        newer = best.join(p, best["clli_query"] == p["_q"], "left").filter(
-            F.col("_prev").isNull() | (F.struct("fetched_at", "page_id") > F.col("_prev"))
-        ).select("clli_query", "fetched_at", "page_id").persist()
-        buckets = store.touched(newer)
-        pages = usable.join(newer.select("page_id"), "page_id", "left_semi")
+    def store(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        usable = batch.filter(usable_page()).select("page_id", query_key().alias("clli_query"), "fetched_at", "html")
+        latest = usable.groupBy("clli_query").agg(F.max(F.struct(*_PAGE)).alias("page")).select("clli_query", *[f"page.{c}" for c in _PAGE])
+        rows = materialize(parse_pages(usable.join(latest.select("page_id"), "page_id", "left_semi"), mark_pages=True), run_path(spark, "streamed-pages"))
         if keep_raw:
-            rows = materialize(parse_pages(pages, mark_pages=True), store.path("raw", batch_id))
-        if buckets:
-            queries = newer.select("clli_query")
-            chosen = store.read("chosen", CHOSEN_SCHEMA, batch_id, buckets)
-            store.write("chosen", batch_id, chosen.join(queries, "clli_query", "left_anti").unionByName(newer))
-            resolved = store.read("resolved", RESOLVED_SCHEMA, batch_id, buckets)
-            fresh = resolve_parsed_pages(rows) if keep_raw else resolve_chosen_pages(pages)
-            store.write("resolved", batch_id, resolved.join(queries, "clli_query", "left_anti").unionByName(fresh))
-        store.commit(batch_id, buckets)
-        newer.unpersist()
-
-    return upsert
+            _write_batch(rows, root, "raw", batch_id)
+        _write_batch(resolve_parsed_pages(rows).join(latest, "clli_query"), root, "pages", batch_id)
+    return store
 
 
 def start_page_resolution(spark: SparkSession, source_path: str, out_root: str, checkpoint: str,
                           max_files_per_trigger: int | None = None, available_now: bool = True,
                           interval: str = "1 minute", keep_raw: bool = False) -> StreamingQuery:
-    """Stream landed pages from ``source_path`` into a resolved table with miss rows."""
-    store = BatchStore(spark, out_root)
-    return _start(_source(spark, source_path, max_files_per_trigger), page_batch_upsert(store, keep_raw),
-                  checkpoint, available_now, interval)
+    """Stream landed pages from ``source_path`` below ``out_root``; ``resolved_pages`` reads the result, misses included."""
+    return _start(_source(spark, source_path, max_files_per_trigger), store_pages(out_root, keep_raw), checkpoint, available_now, interval)
 
 
-def raw_rows(spark: SparkSession, out_root: str) -> DataFrame:
-    """Listing rows extracted by every committed batch of a page stream run with ``keep_raw``."""
-    store = BatchStore(spark, out_root)
-    committed = store.committed()
-    if not committed:
-        return spark.createDataFrame([], PARSED_SCHEMA)
-    return spark.read.parquet(*[store.path("raw", v) for v in committed]).filter(F.col("row_no") > 0)
+def resolved_pages(spark: SparkSession, out_root: str) -> DataFrame:
+    """The rows of every query's newest page streamed so far."""
+    rows = _batches(spark, out_root, "pages", f"{RESOLVED_SCHEMA}, fetched_at timestamp, page_id bigint")
+    newest = rows.groupBy("clli_query").agg(F.max(F.struct(*_PAGE)).alias("page")).select("clli_query", *[f"page.{c}" for c in _PAGE])
+    return rows.join(newest, ["clli_query", *_PAGE], "left_semi").drop(*_PAGE)
 
 
-def resolved_table(spark: SparkSession, out_root: str) -> DataFrame:
-    """The latest committed resolved table of a streaming resolution."""
-    return BatchStore(spark, out_root).read("resolved", RESOLVED_SCHEMA)
+def raw_rows(spark: SparkSession, out_root: str) -> DataFrame:
+    """Listing rows extracted by every batch of a page stream run with ``keep_raw``."""
+    return _batches(spark, out_root, "raw", PARSED_SCHEMA).filter(F.col("row_no") > 0)

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from ratewise.operators import lookups
 from ratewise.operators.pages import resolve_pages
-from ratewise.operators.resolve import resolve_rate_centers
+from ratewise.operators.resolve import candidate_votes, resolve_rate_centers
 from ratewise.plans import pipeline
 from ratewise.sources.gazetteer_files import read_gazetteer_files, typed_gazetteer
 from ratewise.operators.pages import latest_usable_pages
 from ratewise.sources.html_rows import parse_pages
-from ratewise.streaming.resolution import raw_rows, resolved_table, start_page_resolution, start_prefix_resolution
+from ratewise.streaming.resolution import raw_rows, resolved_pages, resolved_prefixes, start_page_resolution, start_prefix_resolution, store_pages, store_votes
 
 RESOLVED = ["clli_query", "clli", "state", "rate_center", "resolution_method", "confidence", "n_prefixes"]
 
@@ -38,17 +38,17 @@ def test_prefix_stream_with_restart_equals_batch(spark, sf0001, scratch):
     rest = rows.filter(F.col("scraped_at") < "2026-04-01")
     first.repartition(3, "row_id").write.parquet(f"{src}/part=1")
     start_prefix_resolution(spark, src, out, ck, max_files_per_trigger=1).awaitTermination()
-    partial = resolved_table(spark, out)
+    partial = resolved_prefixes(spark, out)
     _same(partial, resolve_rate_centers(first), RESOLVED)
     # The job stops; more files land; a restart picks up only the new files.
     rest.repartition(2, "row_id").write.parquet(f"{src}/part=2")
     start_prefix_resolution(spark, src, out, ck, max_files_per_trigger=1).awaitTermination()
-    got, want = resolved_table(spark, out), resolve_rate_centers(rows)
+    got, want = resolved_prefixes(spark, out), resolve_rate_centers(rows)
     _same(got, want, RESOLVED)
     assert _fd(got) == _fd(want)
     # A rerun with nothing new changes nothing.
     start_prefix_resolution(spark, src, out, ck).awaitTermination()
-    _same(resolved_table(spark, out), want, RESOLVED)
+    _same(resolved_prefixes(spark, out), want, RESOLVED)
 
 
 def test_page_stream_late_pages_equal_batch(spark, sf0001, scratch):
@@ -60,7 +60,7 @@ def test_page_stream_late_pages_equal_batch(spark, sf0001, scratch):
     newest.write.parquet(f"{src}/landed=1")
     older.repartition(3).write.parquet(f"{src}/landed=2")
     start_page_resolution(spark, src, out, ck, max_files_per_trigger=1, keep_raw=True).awaitTermination()
-    _same(resolved_table(spark, out), resolve_pages(pages), RESOLVED)
+    _same(resolved_pages(spark, out), resolve_pages(pages), RESOLVED)
     # Raw rows hold every row of each query's final page (and of pages it replaced).
     kept = raw_rows(spark, out).select("page_id", "row_no")
     final = parse_pages(latest_usable_pages(pages)).select("page_id", "row_no")
@@ -165,45 +165,38 @@ def test_layered_enrichment_with_chosen_measures(spark, sf0001, scratch):
     assert wide.count() == resolved.count()
 
 
-def test_replayed_batch_overwrites_its_own_version(spark, sf0001, scratch):
-    from ratewise.streaming.batch_store import BatchStore
-    from ratewise.streaming.resolution import prefix_batch_upsert
+def test_replayed_batch_overwrites_its_own_votes(spark, sf0001, scratch):
     rows = spark.read.parquet(f"{sf0001}/prefix_rows.parquet")
-    store = BatchStore(spark, f"{scratch}/out")
-    upsert = prefix_batch_upsert(store)
-    first, second = rows.filter("row_id % 2 = 0"), rows.filter("row_id % 2 = 1")
-    upsert(first, 0)
-    upsert(second, 1)
-    upsert(second, 1)  # the same batch delivered again after a failure
-    _same(resolved_table(spark, f"{scratch}/out"), resolve_rate_centers(rows), RESOLVED)
-
-
-def test_a_batch_rewrites_only_the_buckets_it_touches(spark, sf0001, scratch):
-    from ratewise.streaming.batch_store import BatchStore
-    from ratewise.streaming.resolution import prefix_batch_upsert
+    first, whole = candidate_votes(rows.filter("row_id % 2 = 0")), candidate_votes(rows)
+    store_votes(scratch)(first, 0)
+    store_votes(scratch)(whole, 1)
+    store_votes(scratch)(whole, 1)  # the same batch delivered again after a failure
+    _same(resolved_prefixes(spark, scratch), resolve_rate_centers(rows), RESOLVED)
+
+
+def test_a_batch_writes_only_what_it_changes(spark, sf0001, scratch):
     rows = spark.read.parquet(f"{sf0001}/prefix_rows.parquet")
-    store = BatchStore(spark, f"{scratch}/out")
-    upsert = prefix_batch_upsert(store)
     one = rows.filter(F.col("clli_query") == rows.agg(F.min("clli_query")).first()[0])
-    upsert(rows, 0)
-    upsert(one, 1)
-    assert len(os.listdir(f"{scratch}/out/candidates/v=0")) > 10
-    for table in ("candidates", "resolved"):
-        assert len([d for d in os.listdir(f"{scratch}/out/{table}/v=1") if d.startswith("bucket=")]) == 1
-    _same(resolved_table(spark, f"{scratch}/out"), resolve_rate_centers(rows.unionByName(one)), RESOLVED)
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    rows.write.parquet(f"{src}/part=1")
+    start_prefix_resolution(spark, src, out, ck).awaitTermination()
+    before = spark.read.parquet(f"{out}/votes").count()
+    one.write.parquet(f"{src}/part=2")
+    start_prefix_resolution(spark, src, out, ck).awaitTermination()
+    assert before == candidate_votes(rows).count()
+    assert spark.read.parquet(f"{out}/votes").count() - before == candidate_votes(one).count()
+    _same(resolved_prefixes(spark, out), resolve_rate_centers(rows.unionByName(one)), RESOLVED)
 
 
 def test_page_batches_survive_replay_and_restart(spark, sf0001, scratch):
-    from ratewise.streaming.batch_store import BatchStore
-    from ratewise.streaming.resolution import page_batch_upsert
     pages = spark.read.parquet(f"{sf0001}/result_pages.parquet")
     first, second = pages.filter("page_id % 2 = 0"), pages.filter("page_id % 2 = 1")
-    page_batch_upsert(BatchStore(spark, f"{scratch}/out"))(first, 0)
-    again = page_batch_upsert(BatchStore(spark, f"{scratch}/out"))  # a new process after a stop
+    store_pages(scratch)(first, 0)
+    again = store_pages(scratch)  # a new process after a stop
     again(second, 1)
     again(second, 1)
     again(second.limit(0), 2)
-    _same(resolved_table(spark, f"{scratch}/out"), resolve_pages(pages), RESOLVED)
+    _same(resolved_pages(spark, scratch), resolve_pages(pages), RESOLVED)
 
 
 def test_plain_gazetteer_text_with_sniffed_delimiter(spark, scratch):
