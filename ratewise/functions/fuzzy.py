@@ -150,6 +150,28 @@ def weighted_ratio_col(a: Column, b: Column) -> Column:
     return _weighted_ratio_udf(a, b)
 
 
+def weighted_ratio_bound(a: Column, b: Column) -> Column:
+    """A score that ``weighted_ratio`` cannot exceed, from lengths, shared letters and shared words, on the JVM.
+
+    No common subsequence is longer than the number of letters that also
+    occur in the other name.  A window of the longer name scores best when
+    it holds those letters and nothing else.  A shared word can lift the
+    token ratios to 100, and a repeated word makes them judge shorter names.
+    """
+    la, lb = F.length(a), F.length(b)
+    shared = F.least(la - F.length(F.call_function("translate", a, b, F.lit(""))), lb - F.length(F.call_function("translate", b, a, F.lit(""))))
+    words_a, words_b = F.split(a, " "), F.split(b, " ")
+    repeats = (F.size(F.array_distinct(words_a)) < F.size(words_a)) | (F.size(F.array_distinct(words_b)) < F.size(words_b))
+    shorter, longer = F.least(la, lb), F.greatest(la, lb)
+    token = F.when(F.arrays_overlap(words_a, words_b), F.lit(95.0)).otherwise(F.lit(0.0))
+    scale = F.when(longer < 8 * shorter, F.lit(0.9)).otherwise(F.lit(0.6))
+    partial = F.greatest(200.0 * shared / (shorter + shared), token)
+    whole = 200.0 * shared / (la + lb)
+    return (F.when((shorter == 0) | repeats, F.lit(100.0))
+            .when(longer < 1.5 * shorter, F.greatest(whole, token))
+            .otherwise(F.greatest(whole, scale * partial)))
+
+
 def levenshtein_ratio_col(a: Column, b: Column) -> Column:
     """JVM-side alternative scorer: 100 * (1 - levenshtein / max length)."""
     longest = F.greatest(F.length(a), F.length(b))

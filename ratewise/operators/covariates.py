@@ -160,6 +160,25 @@ def point_covariates(rows: DataFrame, flood: DataFrame, soil: DataFrame, prism:
     return out.drop("_k5", "_k4")
 
 
+COVERED = ["fld_zone", "sfha_tf", "flood_risk_ord", "wtdepannmin_dom", "wtdepannmin_wavg", "drainage_class_dom", "n_soil_components", "prism_ppt_annual_mm"]
+
+
+def covariate_coverage(rows: DataFrame, high_hazard: int = 4) -> DataFrame:
+    """Filled count and share of every covariate that ``rows`` has, and its rows of high flood hazard."""
+    names = [c for c in COVERED if c in rows.columns]
+    filled = [F.count(c) for c in names]
+    if "flood_risk_ord" in names:
+        names, filled = [*names, "high_flood_risk"], [*filled, F.count_if(F.col("flood_risk_ord") >= high_hazard)]
+    entries = F.array(*[F.struct(F.lit(n).alias("covariate"), f.alias("filled")) for n, f in zip(names, filled)])
+    return rows.agg(F.count("*").alias("_all"), entries.alias("_e")).select("_all", F.explode("_e").alias("e")).select(
+        "e.covariate", "e.filled", F.try_divide("e.filled", "_all").alias("share"))
+
+
+def top_flood_zones(rows: DataFrame, k: int = 6) -> DataFrame:
+    """The k most frequent non-null flood zones, equal counts in the order of their names."""
+    return rows.filter(F.col("fld_zone").isNotNull()).groupBy("fld_zone").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "fld_zone").limit(k)
+
+
 def with_point(rows: DataFrame) -> DataFrame:
     """Rows that have both coordinates."""
     return rows.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())

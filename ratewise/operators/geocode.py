@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import non_place, rnd, strip_ws
-from ..functions.fuzzy import weighted_ratio_col
+from ..functions.fuzzy import weighted_ratio_bound, weighted_ratio_col
 from ..functions.joins import join_reference
 from .gazetteer import with_match_keys
 
@@ -94,16 +94,31 @@ def geocode_exact(centers: DataFrame, gaz: DataFrame) -> DataFrame:
     )
 
 
-def _scored_pairs(names: DataFrame, gaz: DataFrame, scorer) -> DataFrame:
-    """Distinct (state, expanded) keys with each candidate name of their state (``f_hit``) and its score.
+def _scored_pairs(names: DataFrame, gaz: DataFrame, scorer, best: int) -> DataFrame:
+    """Distinct (state, expanded) keys with candidate names of their state (``f_hit``) and their score.
 
     Candidates are the first-by-geoid row of every distinct normalized
-    name.  The pairs are scored where they are formed; callers reduce them
-    by key, so that only the best of each key leave the task.
+    name.  Few of them are scored: the ``best`` ones by an upper bound of
+    the score set a floor, and only candidates whose bound reaches it can
+    be among the best.  The pairs are scored where they are formed; callers
+    reduce them by key, so that only the best of each key leave the task.
     """
     cands = _first_by_key(gaz, "norm").select(F.col("state").alias("c_state"), F.col("hit").alias("f_hit"))
-    pairs = join_reference(names.select("state", "expanded").distinct(), cands, "state", "c_state", F.col("expanded"))
-    return pairs.drop("c_state").withColumn("f_score", scorer(F.col("expanded"), F.col("f_hit.norm")))
+    name, candidate = F.col("expanded"), F.col("f_hit.norm")
+
+    def pairs(keys: DataFrame) -> DataFrame:
+        return join_reference(keys, cands, "state", "c_state", name).drop("c_state")
+    keys = names.select("state", "expanded").distinct()
+    if scorer is not weighted_ratio_col:
+        return pairs(keys).withColumn("f_score", scorer(name, candidate))
+    promising = Window.partitionBy("state", "expanded").orderBy(F.desc("_bound"), "f_hit.geoid")
+    first = pairs(keys).withColumn("_bound", weighted_ratio_bound(name, candidate)).withColumn(
+        "_rank", F.row_number().over(promising)).filter(F.col("_rank") <= best)
+    floors = first.withColumn("_score", scorer(name, candidate)).groupBy("state", "expanded").agg(
+        F.when(F.count("*") == best, F.min("_score")).otherwise(F.lit(0.0)).alias("_floor"))
+    # The margin covers rounding in either figure.
+    possible = pairs(floors).filter(weighted_ratio_bound(name, candidate) >= F.col("_floor") - 1e-6).drop("_floor")
+    return possible.withColumn("f_score", scorer(name, candidate))
 
 
 def geocode(centers: DataFrame, gaz: DataFrame, min_score: float = 85.0, scorer=weighted_ratio_col) -> DataFrame:
@@ -117,7 +132,7 @@ def geocode(centers: DataFrame, gaz: DataFrame, min_score: float = 85.0, scorer=
     c = exact_cascade(centers, gaz)
     needs = F.col("geo_match_method") == "needs_fuzzy"
     order = F.struct((-F.col("f_score")).alias("s"), F.col("f_hit.geoid").alias("g"))
-    found = _scored_pairs(c.filter(needs), gaz, scorer).groupBy("state", "expanded").agg(
+    found = _scored_pairs(c.filter(needs), gaz, scorer, 1).groupBy("state", "expanded").agg(
         F.min_by(F.struct("f_hit", "f_score"), order).alias("f")).select(
         F.col("state").alias("f_state"), F.col("expanded").alias("f_expanded"), "f.*")
     best = c.join(found, needs & (c["state"] == found["f_state"]) & (c["expanded"] == found["f_expanded"]), "left")
@@ -160,7 +175,7 @@ def fuzzy_candidates_topk(centers: DataFrame, gaz: DataFrame, k: int = 3, scorer
     """
     c = exact_cascade(centers, gaz).filter(F.col("geo_match_method") == "needs_fuzzy")
     w = Window.partitionBy("state", "expanded").orderBy(F.desc("f_score"), F.col("f_hit.geoid"))
-    top = _scored_pairs(c, gaz, scorer).withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    top = _scored_pairs(c, gaz, scorer, k).withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     ranked = c.select("state", "rate_center", "expanded").join(top, ["state", "expanded"])
     return ranked.select(
         "state", "rate_center", "expanded", F.col("rank").cast("int").alias("rank"),

@@ -536,24 +536,12 @@ def job_date_fanout(spark: SparkSession, base: str) -> DataFrame:
 
 def top_flood_zones(spark: SparkSession, base: str, k: int = 6) -> DataFrame:
     """The k most frequent flood zones among enriched localities."""
-    pc = _point_covariates(Landing(spark, base))
-    return (pc.filter(F.col("fld_zone").isNotNull()).groupBy("fld_zone").agg(F.count(F.lit(1)).alias("n"))
-            .orderBy(F.desc("n"), "fld_zone").limit(k))
+    return cov.top_flood_zones(_point_covariates(Landing(spark, base)), k)
 
 
 def covariate_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Filled count and share per covariate, plus high-hazard localities."""
-    pc = _point_covariates(Landing(spark, base))
-    cols = ["fld_zone", "sfha_tf", "flood_risk_ord", "wtdepannmin_dom", "wtdepannmin_wavg",
-            "drainage_class_dom", "n_soil_components", "prism_ppt_annual_mm"]
-    aggs = [F.count(F.lit(1)).alias("_all")] + [F.count(c).alias(c) for c in cols] + [
-        F.count_if(F.col("flood_risk_ord") >= 4).alias("high_flood_risk")]
-    one = pc.agg(*aggs)
-    names = cols + ["high_flood_risk"]
-    stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("covariate"), F.col(c).cast("bigint").alias("filled")) for c in names]))
-    return one.select("_all", stacked.alias("s")).select(
-        "s.covariate", "s.filled", (F.col("s.filled") / F.col("_all")).alias("share")
-    )
+    return cov.covariate_coverage(_point_covariates(Landing(spark, base)))
 
 
 # ---------------------------------------------------------------------------

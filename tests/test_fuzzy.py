@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from ratewise.functions.fuzzy import weighted_ratio
+from ratewise.functions.fuzzy import weighted_ratio, weighted_ratio_bound
 from ratewise.operators import geocode as geo
 from ratewise.operators import gazetteer as gz
 from ratewise.operators.resolve import resolve_rate_centers
@@ -64,3 +64,13 @@ def test_topk_candidates_match_brute_force(spark, sf0001):
     got = {(r.state, r.rate_center, r.rank): (r.geoid, r.score)
            for r in geo.fuzzy_candidates_topk(centers, gaz, 3).collect()}
     assert got == want
+
+
+def test_bound_is_never_below_the_score(spark):
+    """Made-up names of one to four words from few letters, so that words and letters are often shared or repeated."""
+    rng = np.random.default_rng(4)
+    words = ["".join(rng.choice(list("ABCDEN"), rng.integers(1, 9))) for _ in range(60)]
+    names = [" ".join(rng.choice(words, rng.integers(1, 5))) for _ in range(4000)]
+    pairs = spark.createDataFrame(list(zip(names[::2], names[1::2])), "a string, b string")
+    for r in pairs.withColumn("bound", weighted_ratio_bound(F.col("a"), F.col("b"))).collect():
+        assert weighted_ratio(r.a, r.b) <= r.bound + 1e-6, r
