@@ -40,7 +40,7 @@ MIN_COUNT = 2
 #: Words with an id of their own, and the longest of them in bytes: both bound the broadcast vocabulary.
 VOCABULARY, LONGEST = 50_000, 64
 #: Pairs among this many commonest words are counted ahead.
-COMMON = 512
+COMMON = 1024
 _SHIFT = 32
 #: Stands for the neighbour that the first and the last word of a text lack.
 _EDGE = 1 << 31
