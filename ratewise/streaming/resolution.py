@@ -26,6 +26,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ..operators.pages import query_key, resolve_parsed_pages, usable_page
 from ..operators.resolve import CANDIDATE_KEY, candidate_votes, resolve_candidates
@@ -71,10 +72,10 @@ def _write_batch(rows: DataFrame, root: str, name: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}/batch={batch_id}")
 
 
-def _batches(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+def _batches(spark: SparkSession, root: str, name: str, schema: str | StructType) -> DataFrame:
     """Everything that the batches wrote; empty before the first one."""
     try:
-        return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}")
+        return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}").drop("batch")
     except AnalysisException:
         return spark.createDataFrame([], schema)
 

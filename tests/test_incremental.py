@@ -196,7 +196,9 @@ def test_page_batches_survive_replay_and_restart(spark, sf0001, scratch):
     again(second, 1)
     again(second, 1)
     again(second.limit(0), 2)
-    _same(resolved_pages(spark, scratch), resolve_pages(pages), RESOLVED)
+    found, want = resolved_pages(spark, scratch), resolve_pages(pages)
+    assert found.columns == want.columns
+    _same(found, want, RESOLVED)
 
 
 def test_plain_gazetteer_text_with_sniffed_delimiter(spark, scratch):
