@@ -137,12 +137,13 @@ def point_key(digits: int | None = None) -> Column:
     return F.struct(*[(F.col(c) if digits is None else rounded_coordinate(c, digits)).alias(f"k{c}") for c in ("lat", "lon")])
 
 
-def point_covariates(rows: DataFrame, flood: DataFrame, soil: DataFrame, prism: DataFrame) -> DataFrame:
+def point_covariates(rows: DataFrame, flood: DataFrame | None, soil: DataFrame | None, prism: DataFrame) -> DataFrame:
     """Attach flood, soil and annual precipitation by rounded coordinate.
 
     Flood and soil use 5 decimals, precipitation 4.  Each source is a
     left join on the numbers of the landed key, so a missing source nulls
-    only its own columns and rows without coordinates stay.
+    only its own columns and rows without coordinates stay.  Flood and soil
+    columns are left out when None is given.
     """
     def keyed(df: DataFrame, cols: list[str], name: str) -> DataFrame:
         k = df.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(point_key().alias(name), "request_key", *cols)
@@ -151,11 +152,13 @@ def point_covariates(rows: DataFrame, flood: DataFrame, soil: DataFrame, prism:
 
     flood_cols = ["fld_zone", "fld_zone_subty", "sfha_tf", "flood_risk_ord"]
     soil_cols = ["wtdepannmin_dom", "wtdepannmin_wavg", "drainage_class_dom", "n_soil_components"]
-    soil_k = soil.select("request_key", *_key_lat_lon(), *soil_cols)
     prism_k = prism.select("request_key", *_key_lat_lon(), "prism_ppt_annual_mm")
     out = rows.withColumn("_k5", point_key(5)).withColumn("_k4", point_key(4))
-    out = out.join(keyed(flood, flood_cols, "_f5"), F.col("_k5") == F.col("_f5"), "left").drop("_f5")
-    out = out.join(keyed(soil_k, soil_cols, "_s5"), F.col("_k5") == F.col("_s5"), "left").drop("_s5")
+    if flood is not None:
+        out = out.join(keyed(flood, flood_cols, "_f5"), F.col("_k5") == F.col("_f5"), "left").drop("_f5")
+    if soil is not None:
+        soil_k = soil.select("request_key", *_key_lat_lon(), *soil_cols)
+        out = out.join(keyed(soil_k, soil_cols, "_s5"), F.col("_k5") == F.col("_s5"), "left").drop("_s5")
     out = out.join(keyed(prism_k, ["prism_ppt_annual_mm"], "_p4"), F.col("_k4") == F.col("_p4"), "left").drop("_p4")
     return out.drop("_k5", "_k4")
 

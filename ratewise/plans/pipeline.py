@@ -85,19 +85,21 @@ class Stages:
 def locality_covariates(t: Landing, points: DataFrame, settings: RunSettings) -> DataFrame:
     """Flood, soil and annual precipitation of each locality from the chosen sources."""
     r = t.point_responses
-    out = cov.point_covariates(points, cov.parse_flood_responses(r), cov.parse_soil_responses(r), cov.parse_prism_responses(r))
+    flood = cov.parse_flood_responses(r) if settings.flood_source == "service" else None
+    soil = cov.parse_soil_responses(r) if settings.soil_source == "service" else None
+    out = cov.point_covariates(points, flood, soil, cov.parse_prism_responses(r))
     if settings.flood_source == "polygons":
         mapped = cov.flood_polygon_join(cov.with_point(points), t.flood_polygons).withColumnRenamed("zone_subty", "fld_zone_subty")
-        out = _replaced(out, mapped, SOIL_COLUMNS[:4])
+        out = _with_columns(out, mapped, SOIL_COLUMNS[:4])
     if settings.soil_source == "raster":
         keys = cov.raster_sample(cov.with_point(points), t.soil_raster_tiles)
-        out = _replaced(out, cov.soil_map_unit_attributes(keys, t.soil_map_units), SOIL_COLUMNS[4:] + MAPPED_SOIL_COLUMNS)
+        out = _with_columns(out, cov.soil_map_unit_attributes(keys, t.soil_map_units), SOIL_COLUMNS[4:] + MAPPED_SOIL_COLUMNS)
     return out.select(*rel.KEY, *settings.soil_columns, "prism_ppt_annual_mm")
 
 
-def _replaced(rows: DataFrame, values: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows with ``columns`` taken from another table of localities."""
-    return rows.drop(*columns).join(values.select(*rel.KEY, *columns), rel.KEY, "left")
+def _with_columns(rows: DataFrame, values: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows with ``columns`` of another table of localities."""
+    return rows.join(values.select(*rel.KEY, *columns), rel.KEY, "left")
 
 
 def build_stages(t: Landing, folder: str, reprocess: bool = True, resolved: DataFrame | None = None,
