@@ -8,7 +8,7 @@ functions on the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import flood_rank, is_json, rnd, rounded_coordinate, to_double
@@ -344,31 +344,50 @@ def soil_component_attributes(sampled: DataFrame, components: DataFrame, digits:
 # Dated precipitation
 # ---------------------------------------------------------------------------
 
-def trailing_precip(dated: DataFrame, daily: DataFrame, key: str = "entry_id", lag: int = 3,
-                    digits: int = 2, same_year_only: bool = False) -> DataFrame:
-    """Precipitation on the job day and summed over the ``lag`` days before it.
+def _rain_days(dated: DataFrame, daily: DataFrame, lag: int, digits: int, same_year_only: bool = False) -> DataFrame:
+    """Days of the series and days asked for by ``dated``: point, day, asked, prcp, day_mm and sum_mm.
 
-    ``dated`` carries a unique ``key``, ``lat``, ``lon`` and ``job_day``.  Each dated row is
-    fanned out to its lag + 1 days (a bounded interval), equi-joined to
-    the daily series on the 4-decimal point key and day, and summed.
+    A frame over the days of a point gives every sum, so a longer ``lag``
+    needs no more rows.  Job dates are reduced to distinct days first: a
+    point has as many rows as its calendar has days, however many jobs it has.
+    """
+    series = daily.select(point_key().alias("point"), "day", "prcp", F.lit(False).alias("asked"))
+    asked = dated.select(point_key(4).alias("point"), F.col("job_day").alias("day")).filter("point.klat IS NOT NULL AND point.klon IS NOT NULL AND day IS NOT NULL")
+    days = series.unionByName(asked.distinct().withColumns({"prcp": F.lit(None).cast("double"), "asked": F.lit(True)}))
+    group = ["point", F.year("day")] if same_year_only else ["point"]
+    by_day = Window.partitionBy(*group).orderBy(F.unix_date("day"))
+    return days.select("*", F.max("prcp").over(by_day.rangeBetween(0, 0)).alias("day_mm"),
+                       rnd(F.sum("prcp").over(by_day.rangeBetween(-lag, 0)), digits).alias("sum_mm"))
+
+
+def _join_days(dated: DataFrame, days: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """``dated`` with the columns of its point and day, null where there are none."""
+    found = days.filter("asked").select(F.col("point").alias("_p"), F.col("day").alias("_d"), *[F.col(c).alias(name) for c, name in columns.items()])
+    return dated.withColumn("_k", point_key(4)).join(found, (F.col("_k") == F.col("_p")) & (F.col("job_day") == F.col("_d")), "left").drop("_k", "_p", "_d")
+
+
+def trailing_precip(dated: DataFrame, daily: DataFrame, lag: int = 3, digits: int = 2, same_year_only: bool = False) -> DataFrame:
+    """Precipitation on the job day, and summed from ``lag`` days before it to that day.
+
+    ``dated`` carries ``lat``, ``lon`` and ``job_day``; points match the
+    series by their coordinates at 4 decimals.  Missing days are skipped.
     Days of the previous year count unless ``same_year_only``.
     """
-    d = dated.withColumn("_rid", F.col(key))
-    days = d.select(
-        "_rid", point_key(4).alias("_k"), "job_day",
-        F.explode(F.sequence(F.lit(0), F.lit(lag))).alias("_back"),
-    ).withColumn("_day", F.date_sub(F.col("job_day"), F.col("_back")))
-    if same_year_only:
-        days = days.filter(F.year("_day") == F.year("job_day"))
-    series = daily.select(point_key().alias("_dk"), F.col("day").alias("_dd"), "prcp")
-    j = days.filter(F.col("job_day").isNotNull()).join(
-        series, (F.col("_k") == F.col("_dk")) & (F.col("_day") == F.col("_dd")), "inner")
-    sums = j.groupBy("_rid").agg(
-        F.max(F.when(F.col("_back") == 0, F.col("prcp"))).alias("precip_jobday_mm"),
-        F.sum("prcp").alias("_sum"),
-        F.count("prcp").alias("_n"),
-    )
-    out = d.join(sums, "_rid", "left").drop("_rid")
-    return out.withColumn(
-        f"precip_{lag}d_sum_mm", F.when(F.col("_n") > 0, rnd(F.col("_sum"), digits))
-    ).drop("_sum", "_n")
+    days = _rain_days(dated, daily, lag, digits, same_year_only)
+    return _join_days(dated, days, {"day_mm": "precip_jobday_mm", "sum_mm": f"precip_{lag}d_sum_mm"})
+
+
+def rain_rank(dated: DataFrame, daily: DataFrame, lag: int = 3, digits: int = 2) -> DataFrame:
+    """Trailing precipitation of each job and its rank among all days of the same point.
+
+    ``n_days`` counts the days with data at the point, ``rain_rank`` is the
+    share of them whose own trailing sum is no larger: 1 means that no day
+    was wetter.  Jobs without data in their interval are left out.
+    """
+    at_point = Window.partitionBy("point")
+    up_to = at_point.orderBy("sum_mm").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    days = _rain_days(dated, daily, lag, digits).filter(F.col("sum_mm").isNotNull()).select(
+        "point", "day", "asked", "sum_mm", F.count("prcp").over(at_point).alias("n_days"), F.count("prcp").over(up_to).alias("_up_to"))
+    ranked = days.withColumn("rain_rank", F.col("_up_to") / F.col("n_days"))
+    total = f"precip_{lag}d_sum_mm"
+    return _join_days(dated, ranked, {"sum_mm": total, "n_days": "n_days", "rain_rank": "rain_rank"}).filter(F.col(total).isNotNull())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import vocab
 from ..functions.columns import state_fips
-from ..operators import carriers
+from ..operators import carriers, exposure
 from ..operators import covariates as cov
 from ..operators import gazetteer as gz
 from ..operators import geocode as geo
@@ -127,7 +127,7 @@ def _dated_points(t: Landing, geocoded: DataFrame) -> DataFrame:
 def _trailing(t: Landing, geocoded: DataFrame | None = None) -> DataFrame:
     dated = _dated_points(t, _geocoded_exact(t) if geocoded is None else geocoded)
     daily = cov.parse_daymet_responses(t.point_responses)
-    return cov.trailing_precip(dated, daily, key="entry_id", lag=LAG_DAYS)
+    return cov.trailing_precip(dated, daily, lag=LAG_DAYS)
 
 
 def _county_measures(t: Landing) -> DataFrame:
@@ -510,6 +510,13 @@ def raster_soil_components(spark: SparkSession, base: str) -> DataFrame:
                              "wtdepannmin_dom", "wtdepannmin_wavg")
 
 
+def areal_site_exposure(spark: SparkSession, base: str) -> DataFrame:
+    """Shares of each locality's land area in high flood hazard and on each drainage class."""
+    t = Landing(spark, base)
+    areas = exposure.areal_exposure(_geocoded_exact(t), t.flood_polygons, t.soil_raster_tiles, t.soil_map_units)
+    return areas.select("state", "rate_center", "land_area_sqkm", "high_hazard_share", "soil_known_share", "drainage_shares")
+
+
 def point_covariates(spark: SparkSession, base: str) -> DataFrame:
     """Flood, soil and annual precipitation per geocoded locality."""
     out = _point_covariates(Landing(spark, base))
@@ -527,6 +534,13 @@ def trailing_precip_sum(spark: SparkSession, base: str) -> DataFrame:
     return out.select("entry_id", "state", "rate_center", "job_date", "precip_jobday_mm", f"precip_{LAG_DAYS}d_sum_mm")
 
 
+def job_rain_rank(spark: SparkSession, base: str) -> DataFrame:
+    """How wet the days before each job were, ranked among all days at the same point."""
+    t = Landing(spark, base)
+    ranked = cov.rain_rank(_dated_points(t, _geocoded_exact(t)), cov.parse_daymet_responses(t.point_responses), lag=LAG_DAYS)
+    return ranked.select("entry_id", "state", "rate_center", "job_date", f"precip_{LAG_DAYS}d_sum_mm", "n_days", "rain_rank")
+
+
 def job_date_fanout(spark: SparkSession, base: str) -> DataFrame:
     """First geocoded row of each locality expanded to its job dates."""
     t = Landing(spark, base)

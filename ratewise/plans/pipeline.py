@@ -143,7 +143,7 @@ def build_stages(t: Landing, folder: str, reprocess: bool = True, resolved: Data
         jd = scan_job_dates(t.job_dates)
         on_points = jd.join(pts, (jd["state"] == pts["_ps"]) & (jd["rate_center"] == pts["_pr"]), "inner")
         dated = cov.trailing_precip(on_points.drop("_ps", "_pr"), cov.parse_daymet_responses(t.point_responses),
-                                    key="entry_id", lag=settings.lag_days)
+                                    lag=settings.lag_days)
         dated = materialize(dated.select(*rel.KEY, *settings.dated_columns), f"{folder}/dated")
     return Stages(resolved, loc, dated, has_survey, has_cov, measures, settings)
 
