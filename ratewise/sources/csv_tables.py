@@ -5,7 +5,8 @@ CSV with a header row.  Every column is read as a string (so identifiers
 keep their leading zeros) and typed once with lenient casts.  An empty
 field is null; any other text survives a round trip unchanged, with its
 commas, quotes, line breaks and outer white space.  Because a value may
-hold line breaks, a file is read by one task; Spark writes many files.
+hold line breaks, a file is read by one task; files are therefore written
+with a bounded number of rows.
 Required columns are checked against the header before any data is read.
 """
 
@@ -24,6 +25,8 @@ RESOLVED_COLUMNS = ["clli_query", "clli", "state", "rate_center", "rate_center_f
 
 
 _FORMAT = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: Rows of one written file, which one task reads later: tens of MB for listings.
+ROWS_PER_FILE = 200_000
 
 
 def read_csv(spark: SparkSession, path: str, required: list[str] = ()) -> DataFrame:
@@ -43,7 +46,7 @@ def write_csv(df: DataFrame, path: str) -> None:
             largest_first = F.array_sort(F.transform(F.map_entries(c), lambda e: F.struct((-e["value"]).alias("n"), e["key"].alias("key"), e["value"].alias("value"))))
             return F.to_json(F.map_from_entries(F.transform(largest_first, lambda e: F.struct(e["key"], e["value"])))).alias(c)
         return F.to_json(c).alias(c) if isinstance(kind, (ArrayType, StructType)) else F.col(c)
-    df.select(*[text(c) for c in df.columns]).write.mode("overwrite").options(**_FORMAT, quoteAll=True).csv(path)
+    df.select(*[text(c) for c in df.columns]).write.mode("overwrite").options(**_FORMAT, quoteAll=True, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratewise.operators import carriers
 from ratewise.operators.medians import exact_medians
@@ -79,6 +80,14 @@ def test_csv_keeps_every_text(spark, scratch):
         csv_tables.read_resolved(spark, f"{scratch}/t")
 
 
+def test_csv_files_have_bounded_rows(spark, scratch):
+    """A partition with more rows than one file takes is written as several files, so that no task reads them all."""
+    n = csv_tables.ROWS_PER_FILE + 1
+    csv_tables.write_csv(spark.range(n).coalesce(1), f"{scratch}/many")
+    rows = csv_tables.read_csv(spark, f"{scratch}/many").groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in rows) == [1, n - 1]
+
+
 def listings(spark, rows):
     """Listings given as (row_id, clli, npa_nxx, ocn, company, day)."""
     full = [(i, "Q1", c, n, o, name, dt.datetime(2026, 1, day)) for i, c, n, o, name, day in rows]
