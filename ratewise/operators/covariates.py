@@ -114,22 +114,22 @@ def parse_daymet_responses(responses: DataFrame) -> DataFrame:
     Lines with at least 3 fields whose first three parse as numbers give
     (year, yday, prcp); the last line wins for a repeated (point, day).
     """
-    u = usable_responses(responses, "daymet").filter(F.col("body").isNotNull())
-    lines = u.select(
-        "request_key", *_key_lat_lon(),
-        F.posexplode(F.split(F.col("body"), r"\r?\n|\r")).alias("ln_no", "ln"),
-    )
-    p = F.split(F.col("ln"), ",")
-    y, d, v = to_double(p.getItem(0)), to_double(p.getItem(1)), to_double(p.getItem(2))
-    rows = lines.filter((F.size(p) >= 3) & y.isNotNull() & d.isNotNull() & v.isNotNull()).select(
-        "lat", "lon", "ln_no", "request_key",
+    u = usable_responses(responses, "daymet").filter(F.col("body").isNotNull()).select("request_key", *_key_lat_lon(), "body")
+    # Keys of one point are numbered before their lines are spread, so that days are compared by a number, not by texts.
+    keys = Window.partitionBy("lat", "lon").orderBy("request_key")
+    numbered = u.withColumn("key_no", F.row_number().over(keys).cast("bigint"))
+
+    def line(fields: Column, ln_no: Column) -> Column:
+        return F.struct(ln_no.alias("ln_no"), *[to_double(F.get(fields, F.lit(i))).alias(c) for i, c in enumerate(("y", "d", "prcp"))])
+    fields = F.transform(F.split("body", r"\r?\n|\r"), lambda ln: F.split(ln, ","))
+    lines = F.filter(F.transform(fields, line), lambda r: r["y"].isNotNull() & r["d"].isNotNull() & r["prcp"].isNotNull())
+    y, d = F.col("y"), F.col("d")
+    rows = numbered.select("lat", "lon", "key_no", F.inline(lines)).select(
+        "lat", "lon", "prcp", (F.col("key_no") * F.lit(2**32) + F.col("ln_no")).alias("position"),
         F.when((y >= 1) & (y < 10000) & (F.abs(d) < 4000000),
                F.date_add(F.make_date(y.cast("int"), F.lit(1), F.lit(1)), d.cast("int") - 1)).alias("day"),
-        v.alias("prcp"),
     ).filter(F.col("day").isNotNull())
-    return rows.groupBy("lat", "lon", "day").agg(
-        F.max_by("prcp", F.struct("request_key", "ln_no")).alias("prcp")
-    )
+    return rows.groupBy("lat", "lon", "day").agg(F.max_by("prcp", "position").alias("prcp"))
 
 
 def point_key(digits: int | None = None) -> Column:

@@ -180,3 +180,13 @@ def test_coverage_and_zones_of_any_frame(spark):
     assert {r["covariate"]: (r["filled"], r["share"]) for r in covariates.covariate_coverage(rows).collect()} == {
         "fld_zone": (5, pytest.approx(5 / 6)), "flood_risk_ord": (1, pytest.approx(1 / 6)), "high_flood_risk": (1, pytest.approx(1 / 6))}
     assert [tuple(r) for r in covariates.top_flood_zones(rows, 3).collect()] == [("X", 2), ("A", 1), ("AE", 1)]
+
+
+def test_days_are_collected_without_sorting_lines(spark):
+    """Two keys that write one point: the value of the larger key wins, and days are collected by hashing."""
+    body = "year,yday,prcp\n2023,{},{}\n2023,2,{}"
+    rows = [("daymet", "1.0,2|2023", body.format(1, 5, 6), None), ("daymet", "1,2|2023", body.format(3, 7, 8), None)]
+    days = covariates.parse_daymet_responses(responses(spark, rows))
+    assert {(r["day"].day, r["prcp"]) for r in days.collect()} == {(1, 5.0), (2, 6.0), (3, 7.0)}
+    after_lines = days._jdf.queryExecution().sparkPlan().toString().split("Generate")[0]
+    assert "HashAggregate" in after_lines and "SortAggregate" not in after_lines
