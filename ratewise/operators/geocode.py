@@ -17,16 +17,20 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import non_place, rnd, strip_ws
-from ..functions.fuzzy import weighted_ratio_bound, weighted_ratio_col
+from ..functions.fuzzy import best_candidates, weighted_ratio_col
 from ..functions.joins import join_reference
 from .gazetteer import with_match_keys
 
 GEO_COLUMNS = ["lat", "lon", "place_name", "geoid", "land_area_sqkm"]
 HIT_FIELDS = ["geoid", "place_name", "lat", "lon", "land_area_sqkm", "norm"]
+#: Names and candidates that are compared in one group.
+NAMES_IN_BLOCK = 1000
+CANDIDATES_IN_BLOCK = 10_000
+BLOCK = ["state", "_name_part", "_candidate_part"]
 
 
 def _first_by_key(gaz: DataFrame, key: str) -> DataFrame:
@@ -94,31 +98,49 @@ def geocode_exact(centers: DataFrame, gaz: DataFrame) -> DataFrame:
     )
 
 
+def _in_blocks(names: DataFrame, cands: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Names and candidates dealt into blocks, so that every name meets each candidate of its state in one of them.
+
+    The number of blocks follows the number of rows: no block grows with
+    the tables, and a large state is spread over many tasks.
+    """
+    def parts(rows: DataFrame, size: int, name: str) -> DataFrame:
+        return rows.groupBy("state").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
+
+    def every(parts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+    def dealt(key: str, parts: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.col(parts)).cast("int")
+    sizes = F.broadcast(parts(names, NAMES_IN_BLOCK, "_n").join(parts(cands, CANDIDATES_IN_BLOCK, "_c"), "state"))
+    # The rows are few but expensive to pair: a given number of partitions keeps them apart.
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tuple(rows.repartition(tasks, *BLOCK) for rows in (
+        names.join(sizes, "state").select("state", "expanded", dealt("expanded", "_n").alias("_name_part"), every("_c").alias("_candidate_part")),
+        cands.join(sizes, "state").select("state", "geoid", "norm", every("_n").alias("_name_part"), dealt("norm", "_c").alias("_candidate_part"))))
+
+
 def _scored_pairs(names: DataFrame, gaz: DataFrame, scorer, best: int) -> DataFrame:
     """Distinct (state, expanded) keys with candidate names of their state (``f_hit``) and their score.
 
     Candidates are the first-by-geoid row of every distinct normalized
-    name.  Few of them are scored: the ``best`` ones by an upper bound of
-    the score set a floor, and only candidates whose bound reaches it can
-    be among the best.  The pairs are scored where they are formed; callers
-    reduce them by key, so that only the best of each key leave the task.
+    name.  By weighted ratio, each block of candidates gives only its
+    ``best`` ones of every key; callers reduce them by key.
     """
     cands = _first_by_key(gaz, "norm").select(F.col("state").alias("c_state"), F.col("hit").alias("f_hit"))
-    name, candidate = F.col("expanded"), F.col("f_hit.norm")
-
-    def pairs(keys: DataFrame) -> DataFrame:
-        return join_reference(keys, cands, "state", "c_state", name).drop("c_state")
     keys = names.select("state", "expanded").distinct()
     if scorer is not weighted_ratio_col:
-        return pairs(keys).withColumn("f_score", scorer(name, candidate))
-    promising = Window.partitionBy("state", "expanded").orderBy(F.desc("_bound"), "f_hit.geoid")
-    first = pairs(keys).withColumn("_bound", weighted_ratio_bound(name, candidate)).withColumn(
-        "_rank", F.row_number().over(promising)).filter(F.col("_rank") <= best)
-    floors = first.withColumn("_score", scorer(name, candidate)).groupBy("state", "expanded").agg(
-        F.when(F.count("*") == best, F.min("_score")).otherwise(F.lit(0.0)).alias("_floor"))
-    # The margin covers rounding in either figure.
-    possible = pairs(floors).filter(weighted_ratio_bound(name, candidate) >= F.col("_floor") - 1e-6).drop("_floor")
-    return possible.withColumn("f_score", scorer(name, candidate))
+        pairs = join_reference(keys, cands, "state", "c_state", F.col("expanded")).drop("c_state")
+        return pairs.withColumn("f_score", scorer(F.col("expanded"), F.col("f_hit.norm")))
+    named = cands.filter(F.col("f_hit.norm").isNotNull())
+    left, right = _in_blocks(keys, named.select(F.col("c_state").alias("state"), "f_hit.geoid", "f_hit.norm"))
+
+    def best_of_block(names, candidates):
+        return best_candidates(names, candidates, best)
+    found = left.groupBy(*BLOCK).cogroup(right.groupBy(*BLOCK)).applyInPandas(
+        best_of_block, "state string, expanded string, norm string, f_score double")
+    return found.join(named, (found["state"] == named["c_state"]) & (found["norm"] == named["f_hit.norm"])).select(
+        "state", "expanded", "f_hit", "f_score")
 
 
 def geocode(centers: DataFrame, gaz: DataFrame, min_score: float = 85.0, scorer=weighted_ratio_col) -> DataFrame:
