@@ -119,19 +119,20 @@ def resolve_rate_centers(rows: DataFrame, confidence_digits: int = 3, order_col:
 
 def resolve_candidates(cand: DataFrame, confidence_digits: int = 3) -> DataFrame:
     """One voted locality per pair from a candidate table (``candidate_votes``)."""
-    pool = pools_from_candidates(cand)
-    eligible = F.col("is_tied") & ((F.col("n_prefix_tied") == 0) | F.col("is_prefix"))
-    fd_entries = F.array_sort(
-        F.collect_list(F.struct((-F.col("votes")).alias("k"), F.col("rate_center").alias("rc"), "votes")),
-    )
-    agg = pool.groupBy("clli_query", "clli").agg(
-        F.min_by("rate_center", F.when(eligible, F.col("best_row"))).alias("rate_center"),
-        F.first("in_state").alias("in_state"),
-        F.first("n_tied").alias("n_tied"),
-        F.first("n_prefix_tied").alias("n_prefix_tied"),
-        F.first("top").alias("top"),
-        F.first("pool_size").alias("pool_size"),
-        fd_entries.alias("fd"),
+    # The candidates of a pair are few: one array of them, largest votes first, answers every question about its pool.
+    entry = F.struct((-F.col("votes")).alias("k"), F.col("rate_center").alias("rc"), "votes", "in_code_state", "best_row")
+    pairs = cand.groupBy("clli_query", "clli").agg(F.collect_list(entry).alias("all"), F.max("in_code_state").alias("in_state"))
+    pool = pairs.select("clli_query", "clli", "in_state", F.array_sort(
+        F.filter("all", lambda e: e["in_code_state"] == F.col("in_state"))).alias("fd"))
+    tied = pool.withColumn("top", F.col("fd")[0]["votes"]).withColumn("tied", F.filter("fd", lambda e: e["votes"] == F.col("top")))
+    prefix = F.upper(F.substring("clli", 1, 3))
+    named = tied.withColumn("prefix_tied", F.filter("tied", lambda e: F.upper(e["rc"]).startswith(prefix)))
+    eligible = F.when(F.size("prefix_tied") > 0, F.col("prefix_tied")).otherwise(F.col("tied"))
+    agg = named.select(
+        "clli_query", "clli", "in_state", "top", "fd",
+        F.array_min(F.transform(eligible, lambda e: F.struct(e["best_row"].alias("row"), e["rc"].alias("rc"))))["rc"].alias("rate_center"),
+        F.size("tied").alias("n_tied"), F.size("prefix_tied").alias("n_prefix_tied"),
+        F.aggregate("fd", F.lit(0).cast("bigint"), lambda n, e: n + e["votes"]).alias("pool_size"),
     )
     method = (
         F.when(F.col("n_tied") == 1, F.when(F.col("in_state"), "state_filtered").otherwise("majority"))

@@ -301,3 +301,9 @@ def test_job_date_csv_requires_columns_and_parses_strictly(spark, scratch):
     assert len({r.entry_id for r in rows}) == 4
     with pytest.raises(ValueError, match="job_date"):
         read_job_dates_csv(spark, bad)
+
+
+def test_pools_are_resolved_without_windows(spark, sf001):
+    """One aggregation by pair is enough; windows would sort the votes of all pairs several times."""
+    resolved = res.resolve_rate_centers(spark.read.parquet(f"{sf001}/prefix_rows.parquet"))
+    assert "Window" not in resolved._jdf.queryExecution().optimizedPlan().toString()
