@@ -97,7 +97,13 @@ def npa_key(npa_nxx: str | Column) -> Column:
         return F.struct(F.length(digits).alias("length"), digits.alias("digits"))
     runs = F.regexp_extract_all(F.coalesce(col_of(npa_nxx), F.lit("")), F.lit(r"(\d+)"), 1)
     nums = F.transform(runs, lambda x: integer(F.regexp_replace(x, "^0+(?=.)", "")))
-    return F.when(F.size(nums) > 0, nums).otherwise(F.array(integer(F.lit("9999"))))
+    # Nearly all prefixes are written 214-200 or 214-200-0XXX; their digits stand at known places.
+    c = col_of(npa_nxx)
+    area, exchange, block = (integer(F.substring(c, at, n)) for at, n in ((1, 3), (5, 3), (9, 1)))
+    plain = "^[1-9][0-9]{2}-[1-9][0-9]{2}"
+    return (F.when(c.rlike(plain + r"\z"), F.array(area, exchange))
+            .when(c.rlike(plain + r"-[0-9]X*\z"), F.array(area, exchange, block))
+            .when(F.size(nums) > 0, nums).otherwise(F.array(integer(F.lit("9999")))))
 
 
 _SUFFIX_RE = r" +(" + "|".join(re.escape(s) for s in vocab.PLACE_SUFFIXES) + r")$"

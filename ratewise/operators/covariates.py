@@ -118,13 +118,14 @@ def parse_daymet_responses(responses: DataFrame) -> DataFrame:
     # Keys of one point are numbered before their lines are spread, so that days are compared by a number, not by texts.
     keys = Window.partitionBy("lat", "lon").orderBy("request_key")
     numbered = u.withColumn("key_no", F.row_number().over(keys).cast("bigint"))
-
-    def line(fields: Column, ln_no: Column) -> Column:
-        return F.struct(ln_no.alias("ln_no"), *[to_double(F.get(fields, F.lit(i))).alias(c) for i, c in enumerate(("y", "d", "prcp"))])
-    fields = F.transform(F.split("body", r"\r?\n|\r"), lambda ln: F.split(ln, ","))
-    lines = F.filter(F.transform(fields, line), lambda r: r["y"].isNotNull() & r["d"].isNotNull() & r["prcp"].isNotNull())
+    # Lines become rows before their numbers are read, as compiled expressions are faster than array functions.
+    # The numbers come from a generator of one row, so that the filter and the day do not parse them again.
+    split_lines = F.transform(F.split("body", r"\r?\n|\r"), lambda ln: F.split(ln, ","))
+    lines = numbered.select("lat", "lon", "key_no", F.posexplode(split_lines).alias("ln_no", "fields"))
+    numbers = F.struct(*[to_double(F.get("fields", F.lit(i))).alias(c) for i, c in enumerate(("y", "d", "prcp"))])
     y, d = F.col("y"), F.col("d")
-    rows = numbered.select("lat", "lon", "key_no", F.inline(lines)).select(
+    rows = lines.select("lat", "lon", "key_no", "ln_no", F.inline(F.array(numbers))).filter(
+        y.isNotNull() & d.isNotNull() & F.col("prcp").isNotNull()).select(
         "lat", "lon", "prcp", (F.col("key_no") * F.lit(2**32) + F.col("ln_no")).alias("position"),
         F.when((y >= 1) & (y < 10000) & (F.abs(d) < 4000000),
                F.date_add(F.make_date(y.cast("int"), F.lit(1), F.lit(1)), d.cast("int") - 1)).alias("day"),

@@ -27,16 +27,25 @@ def representative_order(order_cols: list[str] = WIDE_ORDER) -> Column:
     )
 
 
-def representatives(wide: DataFrame, columns: list[str], order_cols: list[str] = WIDE_ORDER) -> DataFrame:
+def representatives(wide: DataFrame, columns: list[str], order_cols: list[str] = WIDE_ORDER,
+                    localities: DataFrame | None = None) -> DataFrame:
     """First non-null value of each column per locality, in representative order.
 
-    One output row may mix values of several input rows.
+    One output row may mix values of several input rows.  Columns that
+    ``wide`` lacks come from ``localities``, whose values hold for all rows
+    of a locality: they need no order and are not repeated for every row.
     """
     keyed = wide.filter(F.col("state").isNotNull() & F.col("rate_center").isNotNull())
     order = representative_order(order_cols)
-    return keyed.groupBy(*KEY).agg(
-        *[F.min_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c) for c in columns]
+    own = columns if localities is None else [c for c in columns if c in wide.columns]
+    reps = keyed.groupBy(*KEY).agg(
+        *[F.min_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c) for c in own]
     )
+    shared = [c for c in columns if c not in own]
+    if not shared:
+        return reps
+    values = localities.groupBy(*KEY).agg(*[F.first(c, ignorenulls=True).alias(c) for c in shared])
+    return reps.join(values, KEY, "left").select(*KEY, *columns)
 
 
 def representative_rows(wide: DataFrame, columns: list[str], order_cols: list[str] = WIDE_ORDER) -> DataFrame:

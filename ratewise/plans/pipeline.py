@@ -80,6 +80,7 @@ class Stages:
     has_covariates: bool
     measures: list[str]
     settings: RunSettings
+    survey: DataFrame | None = None    # clean survey measures, if the survey layer ran
 
 
 def locality_covariates(t: Landing, points: DataFrame, settings: RunSettings) -> DataFrame:
@@ -127,8 +128,9 @@ def build_stages(t: Landing, folder: str, reprocess: bool = True, resolved: Data
     if counties:
         loc = pl.attach_state_fips(pl.nearest_county(loc, t.counties))
     has_survey = survey and t.exists("survey_responses")
+    clean = None
     if has_survey:
-        clean = sv.clean_survey_measures(sv.parse_survey_responses(t.survey_responses))
+        clean = materialize(sv.clean_survey_measures(sv.parse_survey_responses(t.survey_responses)), f"{folder}/survey")
         loc = sv.attach_survey_tiers(loc, clean, measures, settings.survey_year, county_fallback=counties)
     has_cov = covariates and t.exists("point_responses")
     dated = None
@@ -145,7 +147,7 @@ def build_stages(t: Landing, folder: str, reprocess: bool = True, resolved: Data
         dated = cov.trailing_precip(on_points.drop("_ps", "_pr"), cov.parse_daymet_responses(t.point_responses),
                                     lag=settings.lag_days)
         dated = materialize(dated.select(*rel.KEY, *settings.dated_columns), f"{folder}/dated")
-    return Stages(resolved, loc, dated, has_survey, has_cov, measures, settings)
+    return Stages(resolved, loc, dated, has_survey, has_cov, measures, settings, clean)
 
 
 def wide_frame(stages: Stages) -> DataFrame:
@@ -158,14 +160,14 @@ def wide_frame(stages: Stages) -> DataFrame:
 def split_from(stages: Stages, folder: str, counties: DataFrame | None,
                survey_responses: DataFrame | None) -> dict[str, DataFrame]:
     """The keyed tables of one run, from representatives computed once."""
-    wide = wide_frame(stages)
+    resolved = stages.resolved
     measure_cols = sv.measure_columns(stages.measures) if stages.has_survey else []
-    rep_cols = rel.present(wide, _unique(DIMENSION_COLUMNS + GEOGRAPHY_COLUMNS + measure_cols
-                                         + (stages.settings.soil_columns if stages.has_covariates else [])))
-    reps = materialize(rel.representatives(wide, rep_cols), f"{folder}/representatives")
+    soil_cols = stages.settings.soil_columns if stages.has_covariates else []
+    rep_cols = rel.present(wide_frame(stages), _unique(DIMENSION_COLUMNS + GEOGRAPHY_COLUMNS + measure_cols + soil_cols))
+    reps = materialize(rel.representatives(resolved, rep_cols, localities=stages.localities), f"{folder}/representatives")
     tables = {
-        "rate_center": rel.rate_center_dimension(wide, reps),
-        "clli_resolution": rel.clli_resolution(stages.resolved),
+        "rate_center": rel.rate_center_dimension(resolved, reps),
+        "clli_resolution": rel.clli_resolution(resolved),
         "enrich_gazetteer": reps.select(*rel.KEY, *rel.present(reps, GEOGRAPHY_COLUMNS + measure_cols)),
     }
     if stages.has_covariates:
@@ -177,8 +179,10 @@ def split_from(stages: Stages, folder: str, counties: DataFrame | None,
             dated = stages.localities.limit(0).select(*rel.KEY, *[F.lit(None).cast(kind).alias(c) for c, kind in types])
         tables["enrich_weather"] = rel.weather_table(dated, reps.select(*rel.KEY), normals)
     if counties is not None and survey_responses is not None:
-        clean = sv.clean_survey_measures(sv.parse_survey_responses(survey_responses))
-        present_states = stages.resolved.select(state_fips("state").alias("state_geoid"))
+        clean = stages.survey
+        if clean is None:
+            clean = sv.clean_survey_measures(sv.parse_survey_responses(survey_responses))
+        present_states = resolved.select("state").distinct().select(state_fips("state").alias("state_geoid"))
         cm = sv.county_measures(clean, present_states, stages.measures, stages.settings.survey_year)
         tables["enrich_county"] = sv.county_dimension(sv.county_land_area(cm, counties))
     return tables

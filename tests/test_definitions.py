@@ -25,6 +25,14 @@ def test_prefixes_of_any_length_compare_as_integers(spark):
     assert [r[0] for r in ordered] == ["0009-5", "9-5-1", "10-1", "none", "9" * 45]
 
 
+def test_usual_prefixes_have_the_key_of_their_digits(spark):
+    """A leading space keeps a prefix from being read by place."""
+    usual = ["214-200", "214-200-0XXX", "781-324-6XXX", "781-324-6"]
+    other = ["014-200", "214-020", "214-200-12XX", "214-2001", "214-200\n"]
+    keys = spark.createDataFrame([(p, " " + p) for p in usual + other], "p string, spaced string").select(npa_key("p"), npa_key("spaced")).collect()
+    assert all(at == spaced for at, spaced in keys)
+
+
 def test_damaged_survey_body_does_not_displace_an_older_one(spark):
     rows = [(1, "2026-01-01", '[["NAME"],["a"]]'), (2, "2026-01-02", '[["NAME"],["b"]] cut')]
     frame = spark.createDataFrame(rows, "response_id long, fetched_at string, body string").selectExpr(

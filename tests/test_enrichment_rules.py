@@ -153,6 +153,21 @@ def test_locality_dimension_and_weather(spark):
     assert rows == {("PLANO", 1, "2024-01-01", 900.0, 2.0, 3.0), ("PLANO", 2, "2024-01-01", 900.0, 2.0, 3.0), ("WACO", None, None, 800.0, None, None)}
 
 
+def test_representatives_take_shared_values_from_the_localities(spark):
+    """Values that hold for a whole locality need not be repeated on its rows, nor be unique; the result is that of the wide table."""
+    pairs = spark.createDataFrame(
+        [("TX", "PLANO", "Q1", "A", None, 5), ("TX", "PLANO", "Q2", "B", 0.5, 9), ("TX", "WACO", "Q3", None, None, None), ("TX", "GONE", "Q4", "C", 1.0, 1), ("TX", None, "Q5", "D", 1.0, 1)],
+        KEY + ", clli_query string, clli string, confidence double, n_prefixes long")
+    localities = spark.createDataFrame([("TX", "PLANO", 33.0, "g"), ("TX", "PLANO", 33.0, "g"), ("TX", "WACO", None, "h"), ("TX", None, 1.0, "i")], KEY + ", lat double, geoid string")
+    columns = ["clli", "lat", "confidence", "geoid"]
+    found = relational.representatives(pairs, columns, localities=localities)
+    assert found.columns == ["state", "rate_center", *columns]
+    rows = {tuple(r) for r in found.collect()}
+    assert rows == {("TX", "PLANO", "B", 33.0, 0.5, "g"), ("TX", "WACO", None, None, None, "h"), ("TX", "GONE", "C", None, 1.0, None)}
+    wide = pairs.join(localities, ["state", "rate_center"], "left")
+    assert rows == {tuple(r) for r in relational.representatives(wide, columns).collect()}
+
+
 def test_audits_find_what_is_wrong(spark):
     """PLANO disagrees on its point and soil; the audited table repeats a key twice and names a locality that does not exist."""
     wide = spark.createDataFrame([("TX", "PLANO", 33.0, "g", "Well"), ("TX", "PLANO", 34.0, None, "Poor"), ("TX", "PLANO", None, "g", None), ("TX", "WACO", 1.0, "h", "Well"),
